@@ -35,6 +35,7 @@ from classbook.functions import (
     parse_iso_date,
 )
 from classbook.operators.keys import block_of, dense_ids, nulls_last_bucket
+from classbook.plans.model_sql import over_model
 from classbook.schema import GRADES, HEADER_REPAIRS, LOAD_ORDER
 from classbook.sources.tables import Inputs, read_inputs
 
@@ -114,32 +115,41 @@ def number_roster_lines(stacked: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
-def unpivot_grades(keyed: DataFrame, id_col: str = "id_alumno") -> DataFrame:
-    """One row per non-null grade cell: (id, nombre_proyecto, cell).
+def valid_grades(
+    keyed: DataFrame, projects: DataFrame, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Valid grades of catalogued projects: (id_alumno, *carry, id_proyecto, ...).
 
-    ``DataFrame.unpivot`` plans as an ``Expand`` in the scan's stage, and the
-    null filter right after it keeps empty cells from travelling further.
+    ``carry`` names columns of the keyed roster (such as the student's name
+    or cohort) to keep on every grade row. Taking them along while
+    unpivoting means reports never join grades back to students.
     """
+    catalog = F.broadcast(
+        projects.select(
+            "nombre_proyecto", "id_proyecto",
+            F.col("id_especialidad").alias("id_especialidad_proyecto"),
+        )
+    )
     cols = grade_columns(keyed)
+    ids = ["id_alumno", *carry]
     if not cols:
-        schema = f"{id_col} bigint, nombre_proyecto string, cell string"
-        return keyed.sparkSession.createDataFrame([], schema)
+        cells = keyed.select(*ids, F.lit(None).cast("string").alias("nombre_proyecto"),
+                             F.lit(None).cast("string").alias("cell")).limit(0)
+    else:
+        cells = keyed.select(*ids, *cols).unpivot(ids, cols, "nombre_proyecto", "cell")
     return (
-        keyed.select(id_col, *cols)
-        .unpivot([id_col], cols, "nombre_proyecto", "cell")
-        .filter(F.col("cell").isNotNull())
+        cells.filter(F.col("cell").isin(*GRADES))
+        .join(catalog, "nombre_proyecto")
+        .select(
+            *ids, "id_proyecto", "nombre_proyecto", "id_especialidad_proyecto",
+            F.col("cell").alias("resultado_final"),
+        )
     )
 
 
 def build_grades(keyed: DataFrame, projects: DataFrame) -> DataFrame:
-    """Valid grades with catalog ids, numbered by project then student."""
-    catalog = F.broadcast(projects.select("nombre_proyecto", "id_proyecto"))
-    graded = (
-        unpivot_grades(keyed)
-        .filter(F.col("cell").isin(*GRADES))
-        .join(catalog, "nombre_proyecto")
-        .select("id_alumno", "id_proyecto", F.col("cell").alias("resultado_final"))
-    )
+    """The grade table: valid grades with catalog ids, numbered by project then student."""
+    graded = valid_grades(keyed, projects).select("id_alumno", "id_proyecto", "resultado_final")
     return dense_ids(
         graded,
         "id_resultado",
@@ -279,6 +289,15 @@ class RosterModel:
     def resultados(self) -> DataFrame:
         return build_grades(self.roster_lines, self.proyectos)
 
+    @cached_property
+    def grades(self) -> DataFrame:
+        """Valid grades with their student's name and cohort, without grade ids."""
+        return valid_grades(
+            self.roster_lines.withColumnRenamed("Nombre", "nombre_alumno"),
+            self.proyectos,
+            carry=("nombre_alumno", "id_promocion"),
+        )
+
     @cached_property
     def profesores(self) -> DataFrame:
         return self.staff_lines.select(
@@ -335,3 +354,21 @@ def build_profesor_promocion(spark: SparkSession, folder: str) -> DataFrame:
 def build_promocion(spark: SparkSession, folder: str) -> DataFrame:
     """The cohort table with typed start dates."""
     return RosterModel.from_folder(spark, folder).promocion
+
+
+# --- the build queries in SQL, over the model CTEs --------------------------
+
+BUILD_ALUMNOS_SQL = over_model("SELECT * FROM alumnos")
+BUILD_RESULTADOS_SQL = over_model("SELECT * FROM resultados")
+BUILD_PROFESORES_SQL = over_model("SELECT * FROM profesores")
+BUILD_PROFESOR_PROMOCION_SQL = over_model("SELECT * FROM profesor_promocion")
+BUILD_PROMOCION_SQL = over_model("SELECT * FROM promocion")
+ROSTERS_STACKED_SQL = over_model(
+    "SELECT id_alumno, id_promocion, source_file, line_no, Nombre, Email, Promocion, "
+    "Fecha_inicio, Campus, Proyecto_HLF, Proyecto_EDA, Proyecto_BBDD, Proyecto_ML, "
+    "Proyecto_Deployment, Proyecto_WebDev, Proyecto_FrontEnd, Proyecto_Backend, "
+    "Proyecto_React, Proyecto_FullStack, Proyecto_Extra, received_at FROM keyed"
+)
+STAFF_CLEAN_SQL = over_model(
+    "SELECT source_file, line_no, Nombre, Rol, Curso, Promocion, Campus, Modalidad FROM staff"
+)
