@@ -311,6 +311,13 @@ class RosterModel:
     def profesor_promocion(self) -> DataFrame:
         return build_bridge(self.staff_lines, self.inputs.cohort_catalog)
 
+    @cached_property
+    def staff_links(self) -> DataFrame:
+        """Distinct (staff name, cohort) links: every id of the name holds each one."""
+        return staff_cohort_links(self.staff_lines, self.inputs.cohort_catalog).select(
+            F.col("Nombre").alias("nombre_profesor"), "id_promocion"
+        )
+
     def tables(self) -> dict[str, DataFrame]:
         """All eight tables, parents first (load order)."""
         return {name: getattr(self, name) for name in LOAD_ORDER}
