@@ -235,27 +235,38 @@ class RosterModel:
     """The eight model tables, and the keyed intermediate frames they share.
 
     Properties are lazy and memoized per instance, so several reports built
-    from one instance share plan fragments, and Spark reuses their shuffles.
+    from one instance share plan fragments.
+
+    With ``materialize=True`` the keyed frames that many branches read (the
+    numbered roster and staff lines, the grade table and the bridge) are
+    written once to the session's checkpoint folder. Jobs with many
+    consumers of the model (all constraint checks, all table counts) then
+    read those files instead of recomputing each shuffle per branch, and the
+    written files also cut the lineage a lost executor would have to replay.
     """
 
-    def __init__(self, inputs: Inputs):
+    def __init__(self, inputs: Inputs, materialize: bool = False):
         self.inputs = inputs
+        self.materialize = materialize
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> RosterModel:
-        return cls(read_inputs(spark, folder))
+    def from_folder(cls, spark: SparkSession, folder: str, materialize: bool = False) -> RosterModel:
+        return cls(read_inputs(spark, folder), materialize)
+
+    def _kept(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if self.materialize else df
 
     # --- keyed intermediates -------------------------------------------
     @cached_property
     def roster_lines(self) -> DataFrame:
         """Distinct cleaned roster lines with id_alumno, id_promocion and layout."""
         stacked = stack_rosters(self.inputs.roster_ds, self.inputs.roster_fs)
-        return number_roster_lines(stacked, self.inputs.roster_manifest)
+        return self._kept(number_roster_lines(stacked, self.inputs.roster_manifest))
 
     @cached_property
     def staff_lines(self) -> DataFrame:
         """Distinct cleaned staff lines with id_profesor."""
-        return number_staff_lines(self.inputs.staff_roster)
+        return self._kept(number_staff_lines(self.inputs.staff_roster))
 
     # --- the eight tables ----------------------------------------------
     @cached_property
@@ -287,7 +298,7 @@ class RosterModel:
 
     @cached_property
     def resultados(self) -> DataFrame:
-        return build_grades(self.roster_lines, self.proyectos)
+        return self._kept(build_grades(self.roster_lines, self.proyectos))
 
     @cached_property
     def grades(self) -> DataFrame:
@@ -309,7 +320,7 @@ class RosterModel:
 
     @cached_property
     def profesor_promocion(self) -> DataFrame:
-        return build_bridge(self.staff_lines, self.inputs.cohort_catalog)
+        return self._kept(build_bridge(self.staff_lines, self.inputs.cohort_catalog))
 
     @cached_property
     def staff_links(self) -> DataFrame:
