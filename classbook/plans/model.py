@@ -19,6 +19,7 @@ falls back to a sort-merge join with skew splitting.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,7 @@ from classbook.functions import (
 from classbook.operators.keys import block_of, dense_ids, nulls_last_bucket
 from classbook.plans.model_sql import over_model
 from classbook.schema import GRADES, HEADER_REPAIRS, LOAD_ORDER
+from classbook.sources import storage
 from classbook.sources.tables import Inputs, read_inputs
 
 # Columns that describe where a line came from; never cleaned.
@@ -239,10 +241,11 @@ class RosterModel:
 
     With ``materialize=True`` the keyed frames that many branches read (the
     numbered roster and staff lines, the grade table and the bridge) are
-    written once to the session's checkpoint folder. Jobs with many
-    consumers of the model (all constraint checks, all table counts) then
-    read those files instead of recomputing each shuffle per branch, and the
-    written files also cut the lineage a lost executor would have to replay.
+    written once as Parquet under the session's shared folder and read back.
+    Jobs with many consumers of the model (all constraint checks, all table
+    counts) then scan those columnar files, pruned to the columns each branch
+    needs, instead of recomputing each shuffle per branch; the written files
+    also cut the lineage a lost executor would have to replay.
     """
 
     def __init__(self, inputs: Inputs, materialize: bool = False):
@@ -254,7 +257,11 @@ class RosterModel:
         return cls(read_inputs(spark, folder), materialize)
 
     def _kept(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if self.materialize else df
+        if not self.materialize:
+            return df
+        path = storage.job_dir(df.sparkSession, "materialized", uuid.uuid4().hex)
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
 
     # --- keyed intermediates -------------------------------------------
     @cached_property
