@@ -343,9 +343,15 @@ class RosterModel:
 
 # --- queries over a data folder --------------------------------------------
 
+def as_timestamp(c: str) -> F.Column:
+    """A stored wall-clock time as a session-zone timestamp with the same clock reading."""
+    return F.col(c).cast("timestamp").alias(c)
+
+
 def rosters_stacked(spark: SparkSession, folder: str) -> DataFrame:
     """One cleaned wide row per distinct roster line, keyed by student id."""
-    return RosterModel.from_folder(spark, folder).roster_lines.select(*STACKED_COLUMNS)
+    lines = RosterModel.from_folder(spark, folder).roster_lines
+    return lines.select(*[as_timestamp(c) if c == "received_at" else c for c in STACKED_COLUMNS])
 
 
 def staff_clean(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classbook.plans.model import RosterModel, cohort_key, grade_columns
+from classbook.plans.model import RosterModel, as_timestamp, cohort_key, grade_columns
 from classbook.plans.model_sql import over_model
 from classbook.schema import GRADES, LAYOUT_TRACK
 
@@ -127,7 +127,7 @@ def late_roster_lines_of(model: RosterModel) -> DataFrame:
         .join(starts, "id_promocion")
         .filter(F.col("received_at") > F.col("fecha_comienzo").cast("timestamp_ntz"))
         .select(
-            "source_file", "line_no", "id_promocion", "received_at",
+            "source_file", "line_no", "id_promocion", as_timestamp("received_at"),
             F.datediff(F.to_date("received_at"), F.col("fecha_comienzo")).cast("long").alias("days_late"),
         )
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,7 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for job state: ``spark.checkpoint.dir``.
 
     Falls back to the checkpoint folder set on the SparkContext. A cluster
-    deployment sets one of the two; there is no machine-local default.
+    deployment must name one; only a single-machine ``local`` session that
+    names none gets a fresh temporary folder (set as its checkpoint folder).
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -31,6 +33,10 @@ def shared_dir(spark: SparkSession) -> str:
     ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="classbook-state-")
+        spark.sparkContext.setCheckpointDir(folder)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise NoSharedFolder(
         "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder all executors share"
     )

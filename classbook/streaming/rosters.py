@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from classbook.plans.model import clean, grade_columns
+from classbook.plans.model import as_timestamp, clean, grade_columns
 from classbook.plans.model_sql import over_model
 from classbook.schema import GRADES, INPUT_SCHEMAS
 from classbook.sources import storage
@@ -58,7 +58,7 @@ def staged_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     return lines.join(manifest.select("source_file", "id_promocion"), "source_file", "left").select(
         "source_file", "line_no", "layout", "id_promocion",
         F.col("Nombre").alias("nombre_alumno"), F.col("Email").alias("email_alumno"),
-        "received_at",
+        as_timestamp("received_at"),
     )
 
 
