@@ -132,8 +132,8 @@ def valid_grades(
             F.col("id_especialidad").alias("id_especialidad_proyecto"),
         )
     )
-    cols = grade_columns(keyed)
     ids = ["id_alumno", *carry]
+    cols = [c for c in grade_columns(keyed) if c not in ids]
     if not cols:
         cells = keyed.select(*ids, F.lit(None).cast("string").alias("nombre_proyecto"),
                              F.lit(None).cast("string").alias("cell")).limit(0)
@@ -177,14 +177,16 @@ def cohort_key(track: str = "Curso", month: str = "Promocion") -> F.Column:
 
 
 def staff_cohort_links(keyed_staff: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """(Nombre, id_promocion, first_file, first_line) per staff name and matched cohort.
+    """(Nombre, id_promocion, first_line) per staff name and matched cohort.
 
     Matching is by exact cohort name; names are not unique, so one key may
-    match several cohorts. The aggregate keeps, per name and cohort, the
-    earliest staff line that produced the match.
+    match several cohorts. ``first_line`` is the id of the earliest staff
+    line that produced the match: line ids follow (file, line) order, so a
+    minimum over a long replaces a minimum over (file, line) pairs and the
+    aggregate stays a hash aggregate with map-side partial results.
     """
     lines = keyed_staff.select(
-        "Nombre", "source_file", "line_no", cohort_key().alias("cohort_key")
+        "Nombre", F.col("id_profesor").alias("line_id"), cohort_key().alias("cohort_key")
     ).filter(F.col("Nombre").isNotNull() & F.col("cohort_key").isNotNull())
     names = cohorts.select(
         F.col("nombre_promocion").alias("cohort_key"), "id_promocion"
@@ -192,12 +194,7 @@ def staff_cohort_links(keyed_staff: DataFrame, cohorts: DataFrame) -> DataFrame:
     return (
         lines.join(names, "cohort_key")
         .groupBy("Nombre", "id_promocion")
-        .agg(F.min(F.struct("source_file", "line_no")).alias("first"))
-        .select(
-            "Nombre", "id_promocion",
-            F.col("first.source_file").alias("first_file"),
-            F.col("first.line_no").alias("first_line"),
-        )
+        .agg(F.min("line_id").alias("first_line"))
     )
 
 
@@ -211,13 +208,13 @@ def build_bridge(keyed_staff: DataFrame, cohorts: DataFrame) -> DataFrame:
     """
     ids = keyed_staff.select("Nombre", "id_profesor").filter(F.col("Nombre").isNotNull())
     pairs = staff_cohort_links(keyed_staff, cohorts).join(ids, "Nombre").select(
-        "id_profesor", "id_promocion", "first_file", "first_line"
+        "id_profesor", "id_promocion", "first_line"
     )
     numbered = dense_ids(
         pairs,
         "id_profesor_promocion",
-        order_by=["first_file", "first_line", "id_profesor", "id_promocion"],
-        bucket_by=[F.col("first_file"), block_of("first_line")],
+        order_by=["first_line", "id_profesor", "id_promocion"],
+        bucket_by=[block_of("first_line")],
     )
     return numbered.select("id_profesor_promocion", "id_profesor", "id_promocion")
 
