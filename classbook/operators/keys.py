@@ -96,16 +96,3 @@ def dense_ids(
         (F.col("__base") + F.col("__pos") + F.lit(first - 1)).cast("long").alias(id_col),
         *out_cols,
     )
-
-
-def first_occurrence(
-    df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], name: str = "first"
-) -> DataFrame:
-    """One row per distinct ``keys`` with the smallest ``order_cols`` tuple as ``name``.
-
-    A partial (map-side) aggregate: each task reduces its rows before the
-    shuffle, so a key repeated many times costs one row per task.
-    """
-    return df.groupBy(*keys).agg(
-        F.min(F.struct(*[F.col(c) for c in order_cols])).alias(name)
-    )

@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classbook.operators.reshape import union_all
 from classbook.plans.model import RosterModel
 from classbook.schema import INPUT_SCHEMAS, LOAD_ORDER
 from classbook.sources import jdbc, storage
@@ -80,12 +81,14 @@ def load_model_jdbc(
                 )
             finally:
                 conn.close()
-    built = None
-    for i, name in enumerate(LOAD_ORDER, start=1):
-        part = tables[name].agg(F.count(F.lit(1)).alias("rows_built")).select(
-            F.lit(i).cast("long").alias("load_order"), F.lit(name).alias("table_name"), "rows_built"
-        )
-        built = part if built is None else built.unionAll(part)
+    built = union_all(
+        [
+            tables[name].agg(F.count(F.lit(1)).alias("rows_built")).select(
+                F.lit(i).cast("long").alias("load_order"), F.lit(name).alias("table_name"), "rows_built"
+            )
+            for i, name in enumerate(LOAD_ORDER, start=1)
+        ]
+    )
     return (
         built.join(_db_counts(spark, url, properties), "table_name")
         .select(
