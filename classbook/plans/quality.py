@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classbook.functions import MONTH_SHORT, map_values
 from classbook.plans.model import RosterModel, as_timestamp, cohort_key, grade_columns
 from classbook.plans.model_sql import over_model
 from classbook.schema import GRADES, LAYOUT_TRACK
@@ -133,6 +134,65 @@ def late_roster_lines_of(model: RosterModel) -> DataFrame:
     )
 
 
+def parse_day_month_year(c: str) -> F.Column:
+    """``dd/MM/yyyy`` text (two-digit day and month) as a date; anything else is null."""
+    pattern = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
+    iso = F.concat_ws(
+        "-", F.regexp_extract(c, pattern, 3), F.regexp_extract(c, pattern, 2),
+        F.regexp_extract(c, pattern, 1),
+    )
+    return F.when(F.col(c).rlike(pattern), F.try_to_date(iso, "yyyy-MM-dd"))
+
+
+def roster_cohort_drift_of(model: RosterModel) -> DataFrame:
+    """Roster cells that disagree with the cohort their file is filed under.
+
+    The load takes a student's cohort from the manifest and ignores the
+    line's own month, campus and start-date cells; this lists every non-null
+    such cell that contradicts the cohort (month: the cohort label after the
+    track must start with the line's month, with Septiembre/Febrero in their
+    short form; campus: the cohort's campus name; start date: the cohort's
+    start date). Lines of unlisted files or unknown cohorts are left out.
+    One pass over the lines after small joins; no shuffle of its own.
+    """
+    cohorts = model.promocion.join(F.broadcast(model.campus), "id_campus", "left").select(
+        "id_promocion",
+        F.regexp_extract("nombre_promocion", r"^[^_]*_(.*)$", 1).alias("__label"),
+        F.col("nombre_campus").alias("__campus"),
+        F.col("fecha_comienzo").alias("__start"),
+    )
+    lines = model.roster_lines.select(
+        "source_file", "line_no", "id_promocion", "Promocion", "Campus", "Fecha_inicio"
+    ).join(cohorts, "id_promocion")
+    month = map_values(F.col("Promocion"), MONTH_SHORT)
+    checks = [
+        ("Promocion", F.col("Promocion"), F.col("__label"),
+         F.col("__label").startswith(month)),
+        ("Campus", F.col("Campus"), F.col("__campus"),
+         F.col("Campus") == F.col("__campus")),
+        ("Fecha_inicio", F.col("Fecha_inicio"), F.col("__start").cast("string"),
+         parse_day_month_year("Fecha_inicio") == F.col("__start")),
+    ]
+    flagged = F.array_compact(
+        F.array(
+            *[
+                F.when(
+                    value.isNotNull() & ~F.coalesce(agrees, F.lit(False)),
+                    F.struct(F.lit(name).alias("field"), value.alias("line_value"),
+                             expected.alias("cohort_value")),
+                )
+                for name, value, expected, agrees in checks
+            ]
+        )
+    )
+    return (
+        lines.select("source_file", "line_no", "id_promocion", flagged.alias("d"))
+        .filter(F.size("d") > 0)
+        .select("source_file", "line_no", "id_promocion", F.explode("d").alias("d"))
+        .select("source_file", "line_no", "id_promocion", "d.field", "d.line_value", "d.cohort_value")
+    )
+
+
 # --- queries over a data folder --------------------------------------------
 
 def _model(spark: SparkSession, folder: str) -> RosterModel:
@@ -169,6 +229,11 @@ def late_roster_lines(spark: SparkSession, folder: str) -> DataFrame:
     return late_roster_lines_of(_model(spark, folder))
 
 
+def roster_cohort_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Month, campus and start-date cells that contradict the line's manifest cohort."""
+    return roster_cohort_drift_of(_model(spark, folder))
+
+
 # --- the same listings in SQL, over the model CTEs --------------------------
 
 INVALID_GRADE_CELLS_SQL = over_model("""
@@ -222,3 +287,29 @@ SELECT k.source_file, k.line_no, k.id_promocion, k.received_at,
 FROM keyed k JOIN promocion p ON p.id_promocion = k.id_promocion
 WHERE p.fecha_comienzo IS NOT NULL AND k.received_at > CAST(p.fecha_comienzo AS TIMESTAMP)
 """)
+
+ROSTER_COHORT_DRIFT_SQL = over_model("""
+, cohort_facts AS (
+    SELECT p.id_promocion, regexp_extract(p.nombre_promocion, '^[^_]*_(.*)$', 1) AS cohort_label,
+           c.nombre_campus AS cohort_campus, p.fecha_comienzo AS cohort_start
+    FROM promocion p LEFT JOIN campus c ON c.id_campus = p.id_campus
+),
+drift_lines AS (
+    SELECT k.source_file, k.line_no, k.id_promocion, k.Promocion, k.Campus, k.Fecha_inicio,
+           f.cohort_label, f.cohort_campus, f.cohort_start,
+           CASE WHEN regexp_matches(k.Fecha_inicio, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$')
+                THEN TRY_CAST(substr(k.Fecha_inicio, 7, 4) || '-' || substr(k.Fecha_inicio, 4, 2) || '-'
+                              || substr(k.Fecha_inicio, 1, 2) AS DATE) END AS line_start
+    FROM keyed k JOIN cohort_facts f ON f.id_promocion = k.id_promocion
+)
+SELECT source_file, line_no, id_promocion, 'Promocion' AS field, Promocion AS line_value, cohort_label AS cohort_value
+FROM drift_lines
+WHERE Promocion IS NOT NULL AND NOT COALESCE(starts_with(cohort_label,
+      CASE Promocion WHEN 'Septiembre' THEN 'Sept' WHEN 'Febrero' THEN 'Feb' ELSE Promocion END), FALSE)
+UNION ALL
+SELECT source_file, line_no, id_promocion, 'Campus', Campus, cohort_campus FROM drift_lines
+WHERE Campus IS NOT NULL AND NOT COALESCE(Campus = cohort_campus, FALSE)
+UNION ALL
+SELECT source_file, line_no, id_promocion, 'Fecha_inicio', Fecha_inicio, CAST(cohort_start AS VARCHAR) FROM drift_lines
+WHERE Fecha_inicio IS NOT NULL AND NOT COALESCE(line_start = cohort_start, FALSE)
+""")
