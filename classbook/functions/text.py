@@ -49,10 +49,23 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_text(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def null_read(c: Column | str, tokens: tuple[str, ...] = NA_TOKENS) -> Column:
-    """Null when the cell is null or exactly one of ``tokens``; else unchanged."""
-    c = _as_col(c)
-    return F.when(c.isin(*tokens), F.lit(None).cast("string")).otherwise(c)
+    """Null when the cell is null or exactly one of ``tokens``; else unchanged.
+
+    For a column name the rule is one SQL expression (one call to build,
+    planned as a hash-set lookup), which keeps wide frames cheap to declare.
+    """
+    listed = ", ".join(_sql_text(t) for t in tokens)
+    if isinstance(c, str):
+        name = "`" + c.replace("`", "``") + "`"
+        return F.expr(f"CASE WHEN {name} IN ({listed}) THEN NULL ELSE {name} END")
+    return F.when(
+        F.array_contains(F.expr(f"array({listed})"), c), F.lit(None).cast("string")
+    ).otherwise(c)
 
 
 def normalize_email(

@@ -7,25 +7,45 @@ filters into the Parquet scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from classbook.schema import INPUT_SCHEMAS
 
 
-@dataclass(frozen=True)
 class Inputs:
-    """The eight raw tables of one roster load."""
-
-    track_catalog: DataFrame
-    campus_catalog: DataFrame
-    project_catalog: DataFrame
-    cohort_catalog: DataFrame
-    roster_manifest: DataFrame
-    roster_ds: DataFrame
-    roster_fs: DataFrame
-    staff_roster: DataFrame
+    """The eight raw tables of one roster load, each read on first use.
+
+    Build it from DataFrames (``Inputs(roster_ds=..., ...)``, all eight) or
+    from a loader of table names; a query that touches two tables then never
+    resolves the other six.
+    """
+
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **frames: DataFrame):
+        unknown = set(frames) - set(INPUT_SCHEMAS)
+        if unknown:
+            raise TypeError(f"unknown input tables {sorted(unknown)}")
+        if loader is None and set(frames) != set(INPUT_SCHEMAS):
+            raise TypeError(f"missing input tables {sorted(set(INPUT_SCHEMAS) - set(frames))}")
+        self._loader = loader
+        self._frames = dict(frames)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in INPUT_SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._frames:
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
+
+    def replace(self, **frames: DataFrame) -> Inputs:
+        """The same inputs with some tables swapped."""
+        return Inputs(self._loader, **{**self._frames, **frames}) if self._loader else Inputs(
+            **{**self._frames, **frames}
+        )
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in INPUT_SCHEMAS}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,5 +54,5 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_inputs(spark: SparkSession, folder: str) -> Inputs:
-    """All eight input tables of ``folder``."""
-    return Inputs(**{name: read_table(spark, folder, name) for name in INPUT_SCHEMAS})
+    """The eight input tables of ``folder``, read lazily."""
+    return Inputs(lambda name: read_table(spark, folder, name))

@@ -12,7 +12,7 @@ from tests.builders import clean_inputs
 
 def write_inputs(spark, inputs) -> str:
     folder = tempfile.mkdtemp(prefix="classbook-inputs-")
-    for name, df in inputs.__dict__.items():
+    for name, df in inputs.tables().items():
         df.write.parquet(os.path.join(folder, f"{name}.parquet"))
     return folder
 
