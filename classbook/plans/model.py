@@ -263,9 +263,18 @@ class RosterModel:
     # --- keyed intermediates -------------------------------------------
     @cached_property
     def roster_lines(self) -> DataFrame:
-        """Distinct cleaned roster lines with id_alumno, id_promocion and layout."""
+        """Distinct cleaned roster lines with id_alumno, id_promocion and layout.
+
+        When materialized, only the columns the model tables and reports read
+        are written: the student, the cohort and the grade cells.
+        """
         stacked = stack_rosters(self.inputs.roster_ds, self.inputs.roster_fs)
-        return self._kept(number_roster_lines(stacked, self.inputs.roster_manifest))
+        lines = number_roster_lines(stacked, self.inputs.roster_manifest)
+        if self.materialize:
+            lines = lines.select(
+                "id_alumno", "id_promocion", "Nombre", "Email", "layout", *grade_columns(lines)
+            )
+        return self._kept(lines)
 
     @cached_property
     def staff_lines(self) -> DataFrame:
