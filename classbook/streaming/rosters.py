@@ -45,12 +45,27 @@ def roster_stream(
     return reader.parquet(folder)
 
 
-def distinct_lines(ds: DataFrame, fs: DataFrame) -> DataFrame:
-    """Cleaned lines of both layouts, stacked by name, each line once."""
+def distinct_lines(ds: DataFrame, fs: DataFrame, copy_delay: str | None = None) -> DataFrame:
+    """Cleaned lines of both layouts, stacked by name, each line once.
+
+    By default the dedup state keeps every line key forever, so a copy is
+    dropped however late it comes. When copies are known to arrive within
+    ``copy_delay`` of the original (for example ``"2 days"``), a watermark
+    on ``received_at`` lets the state forget older keys; lines themselves are
+    still never dropped for being late.
+    """
     stacked = clean(ds).withColumn("layout", F.lit("DS")).unionByName(
         clean(fs).withColumn("layout", F.lit("FS")), allowMissingColumns=True
     )
-    return stacked.dropDuplicates(["source_file", "line_no"])
+    if copy_delay is None:
+        return stacked.dropDuplicates(["source_file", "line_no"])
+    # Watermarks run on session-zone timestamps; the stored clock reading is kept.
+    return (
+        stacked.withColumn("__event_time", F.col("received_at").cast("timestamp"))
+        .withWatermark("__event_time", copy_delay)
+        .dropDuplicatesWithinWatermark(["source_file", "line_no"])
+        .drop("__event_time")
+    )
 
 
 def staged_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:

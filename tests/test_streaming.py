@@ -6,6 +6,8 @@ import os
 import shutil
 import tempfile
 
+import pytest
+
 from classbook.schema import INPUT_SCHEMAS
 from classbook.sources.tables import read_table
 from classbook.streaming.rosters import (
@@ -27,11 +29,11 @@ def land(spark, inputs, folder, name, rows, table="roster_ds"):
     shutil.copy(os.path.join(scratch, part), os.path.join(folder, f"{name}.parquet"))
 
 
-def run_ingest(spark, landing, manifest_dir, out, ckpt):
+def run_ingest(spark, landing, manifest_dir, out, ckpt, copy_delay=None):
     ds = roster_stream(spark, os.path.join(landing, "ds"), "DS", file_glob="*.parquet")
     fs = roster_stream(spark, os.path.join(landing, "fs"), "FS", file_glob="*.parquet")
     manifest = read_table(spark, manifest_dir, "roster_manifest")
-    q = start_append(staged_lines(distinct_lines(ds, fs), manifest), out, ckpt)
+    q = start_append(staged_lines(distinct_lines(ds, fs, copy_delay), manifest), out, ckpt)
     q.awaitTermination()
     daily = start_snapshot(arrivals_per_day(distinct_lines(
         roster_stream(spark, os.path.join(landing, "ds"), "DS", file_glob="*.parquet"),
@@ -40,7 +42,8 @@ def run_ingest(spark, landing, manifest_dir, out, ckpt):
     daily.awaitTermination()
 
 
-def test_copies_in_later_batches_and_restarts_count_once(spark):
+@pytest.mark.parametrize("copy_delay", [None, "3650 days"])
+def test_copies_in_later_batches_and_restarts_count_once(spark, copy_delay):
     root = tempfile.mkdtemp(prefix="classbook-stream-")
     landing, out, ckpt = (os.path.join(root, p) for p in ("landing", "out", "ckpt"))
     inputs = clean_inputs(spark)
@@ -52,10 +55,10 @@ def test_copies_in_later_batches_and_restarts_count_once(spark):
     second = [first[1], ds_row("clase_1.csv", 4, "Alumno 4", "a4@example.org", ["No Apto"] * 5)]
     os.makedirs(os.path.join(landing, "ds"))
     land(spark, inputs, os.path.join(landing, "ds"), "b1", [r[:-1] + (None,) for r in first])
-    run_ingest(spark, landing, os.path.join(root, "manifest"), out, ckpt)
+    run_ingest(spark, landing, os.path.join(root, "manifest"), out, ckpt, copy_delay)
     land(spark, inputs, os.path.join(landing, "ds"), "b2", [r[:-1] + (None,) for r in second])
-    run_ingest(spark, landing, os.path.join(root, "manifest"), out, ckpt)
-    run_ingest(spark, landing, os.path.join(root, "manifest"), out, ckpt)  # restart, nothing new
+    run_ingest(spark, landing, os.path.join(root, "manifest"), out, ckpt, copy_delay)
+    run_ingest(spark, landing, os.path.join(root, "manifest"), out, ckpt, copy_delay)  # restart
     got = sorted((r["line_no"], r["id_promocion"]) for r in spark.read.parquet(out).collect())
     assert got == [(2, 1), (3, 1), (4, 1)]
     assert sum(r["lines"] for r in spark.read.parquet(out + "_daily").collect()) == 3
