@@ -10,7 +10,8 @@ Flow (every step a lazy DataFrame; nothing is collected):
     cohort_catalog ─ parse dates ─ promocion;   track/campus/project catalogs ─ as they are
 
 Shuffles: one to number roster lines (it also collapses captured copies), one
-to number grades, one each for staff lines and pairs. Catalog joins are
+to number grades, one each for staff lines and pairs; each numbering adds a
+narrow shuffle of keys for its bucket sizes. Catalog joins are
 broadcast because catalogs have a fixed size; tables that grow with the data
 (manifest, cohort catalog) are left to adaptive execution, which broadcasts
 them only when their measured size is under the threshold and otherwise
@@ -239,10 +240,11 @@ class RosterModel:
     With ``materialize=True`` the keyed frames that many branches read (the
     numbered roster and staff lines, the grade table and the bridge) are
     written once as Parquet under the session's shared folder and read back.
-    Jobs with many consumers of the model (all constraint checks, all table
-    counts) then scan those columnar files, pruned to the columns each branch
-    needs, instead of recomputing each shuffle per branch; the written files
-    also cut the lineage a lost executor would have to replay.
+    Jobs with many consumers of the model (the validation summary, the run of
+    all reports) then scan those columnar files, pruned to the columns each
+    branch needs, instead of recomputing each shuffle per branch; the written
+    files also cut the lineage a lost executor would have to replay. Jobs
+    that read each table once are faster without it.
     """
 
     def __init__(self, inputs: Inputs, materialize: bool = False):
