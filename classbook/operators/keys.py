@@ -80,7 +80,10 @@ def dense_ids(
     else:
         ranked = with_buckets.withColumn("__pos", F.row_number().over(local))
 
-    sizes = ranked.groupBy(*part_cols).agg(F.count(F.lit(1)).alias("__size"))
+    # Bucket sizes: without copies, a partial count of the input (each task
+    # sends one row per bucket); with copies, the distinct keys the window kept.
+    counted = ranked if collapse_copies else with_buckets
+    sizes = counted.groupBy(*part_cols).agg(F.count(F.lit(1)).alias("__size"))
     running = (
         Window.partitionBy(*restart_by)
         .orderBy(*[F.col(b).asc() for b in bnames])
