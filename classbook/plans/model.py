@@ -348,6 +348,61 @@ class RosterModel:
         """All eight tables, parents first (load order)."""
         return {name: getattr(self, name) for name in LOAD_ORDER}
 
+    def row_counts(self) -> dict[str, DataFrame]:
+        """One single-row ``n`` frame per table: how many rows it holds.
+
+        Ids are a one-to-one numbering, so counting needs no ids: lines are
+        counted as distinct (file, line) keys, grades as distinct keys of
+        valid catalogued cells, and links as the sum over staff names of
+        (lines with the name) x (cohorts the name matches). Each count is a
+        partial aggregate over key columns only. A materialized model counts
+        its written tables instead.
+        """
+        if self.materialize:
+            return {n: df.agg(F.count(F.lit(1)).alias("n")) for n, df in self.tables().items()}
+        stacked = stack_rosters(self.inputs.roster_ds, self.inputs.roster_fs)
+        line_keys = stacked.select("source_file", "line_no").distinct()
+        cols = grade_columns(stacked)
+        catalog = F.broadcast(self.proyectos.select("nombre_proyecto"))
+        cells = (
+            stacked.select("source_file", "line_no", *cols)
+            .unpivot(["source_file", "line_no"], cols, "nombre_proyecto", "cell")
+            .filter(F.col("cell").isin(*GRADES))
+            .join(catalog, "nombre_proyecto", "left_semi")
+            .select("source_file", "line_no", "nombre_proyecto")
+            .distinct()
+        )
+        staff = clean(self.inputs.staff_roster).select(
+            "source_file", "line_no", "Nombre", cohort_key().alias("cohort_key")
+        ).distinct()
+        lines_per_name = (
+            staff.filter(F.col("Nombre").isNotNull())
+            .groupBy("Nombre").agg(F.count(F.lit(1)).alias("ids"))
+        )
+        cohorts_per_name = (
+            staff.filter(F.col("Nombre").isNotNull())
+            .join(self.inputs.cohort_catalog.select(
+                F.col("nombre_promocion").alias("cohort_key"), "id_promocion"), "cohort_key")
+            .select("Nombre", "id_promocion").distinct()
+            .groupBy("Nombre").agg(F.count(F.lit(1)).alias("cohorts"))
+        )
+        links = cohorts_per_name.join(lines_per_name, "Nombre").agg(
+            F.coalesce(F.sum(F.col("cohorts") * F.col("ids")), F.lit(0)).alias("n")
+        )
+        def count(df: DataFrame) -> DataFrame:
+            return df.agg(F.count(F.lit(1)).alias("n"))
+
+        return {
+            "especialidad": count(self.especialidad),
+            "campus": count(self.campus),
+            "profesores": count(staff.select("source_file", "line_no")),
+            "promocion": count(self.promocion),
+            "proyectos": count(self.proyectos),
+            "alumnos": count(line_keys),
+            "profesor_promocion": links,
+            "resultados": count(cells),
+        }
+
 
 # --- queries over a data folder --------------------------------------------
 
