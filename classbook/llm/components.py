@@ -16,7 +16,13 @@ def components(links: DataFrame, left: str, right: str) -> DataFrame:
     round whatever the shape of the graph. Only aggregates and equi-joins are
     used, and each round is checkpointed.
     """
-    pair = links.select(F.col(left).cast("long").alias("p"), F.col(right).cast("long").alias("q")).filter("p != q")
+    # Written once: nodes and edges both come from it, and it may be costly to find.
+    pair = (
+        links.select(F.col(left).cast("long").alias("p"), F.col(right).cast("long").alias("q"))
+        .filter("p != q")
+        .distinct()
+        .checkpoint()
+    )
     ids = (
         pair.select(F.explode(F.array("p", "q")).alias("id")).distinct().select("id", F.xxhash64("id").alias("node")).checkpoint()
     )

@@ -1,12 +1,15 @@
 """Groups of documents whose word n-gram sets have a high Jaccard similarity, exactly.
 
-Shingles are dealt into numbered groups by their hash. Two similar sets differ
-in few shingles, so with more groups than that, some group must hold the very
-same shingles in both: hashing the content of each group finds every candidate
-without comparing all pairs. Candidates that hang together form a cell. Inside
-a cell, each document is a point of its group counts in an R-tree; the summed
-minima of two count vectors bound the overlap of the sets, so whole branches
-drop out, and the pairs that remain are verified on the full sets.
+Each set is a point: its shingles are dealt into ``COUNTS`` groups by their hash
+and counted. The summed minima of two points bound the overlap of the sets, so
+an R-tree over the points drops whole branches that cannot be similar.
+
+Points meet in buckets. Under any fixed order of all shingles, two similar sets
+share one among their first few, so a set enters one bucket for each of those.
+The order puts shingles that a sample shows to be common last, which keeps
+stock phrases from filling buckets; the result does not depend on it. Pairs
+that pass the bound hang together in small cells, and inside a cell the full
+sets are compared.
 """
 
 from __future__ import annotations
@@ -22,50 +25,33 @@ from classbook.llm.components import components
 from classbook.llm.embedding_links import roots
 from classbook.llm.texts import buffers, large_text, mix, shingles, slices, words
 
-COUNTS = 48  # coordinates of a point in the tree
+COUNTS = 256  # coordinates of a point in the tree; fewer would not tell long texts apart
 FANOUT = 16
+STEP_ROWS = 1 << 12
 BLOCK_ROWS = 256
-CLASS_GROWTH = 1.4
 COLUMNS = 8192
+SAMPLE_ROWS = 4000  # documents that show which shingles are common
+COMMON_ROWS = 5  # texts of the sample that a common shingle stands in, at least
 
 
-def size_classes(n: int, percent: int) -> list[tuple[int, int, int]]:
-    """(class, groups, spare groups) under which a set of ``n`` shingles is filed.
+def leading(sets: list[np.ndarray], common: np.ndarray, percent: int) -> list[np.ndarray]:
+    """The shingles of each set of which every similar set has one among its own."""
+    every = np.concatenate(sets)
+    last = common[np.minimum(np.searchsorted(common, every), len(common) - 1)] == every if len(common) else every < every
+    out, end = [], 0
+    for own in sets:
+        start, end = end, end + len(own)
+        ordered = np.concatenate([own[~last[start:end]], own[last[start:end]]])
+        out.append(ordered[: len(own) - -(-percent * len(own) // 100) + 1] if len(own) else own)
+    return out
 
-    A set is filed under its own size class, and under the next if a set there
-    can be similar to it. Similar sets of a class differ in fewer shingles than
-    it has groups, by ``spare`` + 1 at least.
-    """
-    number, low = 0, 1
-    while (high := max(low + 1, int(low * CLASS_GROWTH))) <= n:
-        number, low = number + 1, high
-    found = []
-    for _ in range(2):
-        differing = 2 * (high - 1) * (100 - percent) // (100 + percent)
-        if differing:  # else only equal sets are similar
-            spare = 1 + differing // 8
-            found.append((number, differing + 1 + spare, spare))
-        if 100 * n < percent * high:
-            break
-        number, low, high = number + 1, high, max(high + 1, int(high * CLASS_GROWTH))
-    return found
-
-
-def group_marks(own: np.ndarray, filed: list[tuple[int, int, int]]) -> np.ndarray:
-    """Hashes of the groups of a sorted set, one for each group that must be looked up.
-
-    Groups of one shingle or none are common to many texts. They are needed
-    only if the set has more of them than spare groups.
-    """
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(own))])
-    out = []
-    for number, groups, spare in filed:
-        group = (own >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)  # ascends with the hash
-        ends = np.searchsorted(group, np.arange(groups + 1, dtype=np.uint64))
-        size = np.diff(ends)
-        marks = mix(mix(sums[ends[1:]] - sums[ends[:-1]]) + (np.arange(groups) + (number << 32)).astype(np.uint64))
-        out.append(marks[size > 1] if (size <= 1).sum() <= spare else marks)
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+
+def points(sets: list[np.ndarray]) -> np.ndarray:
+    """The count vector of each set."""
+    n = len(sets)
+    owner = np.repeat(np.arange(n), [len(s) for s in sets])
+    place = (np.concatenate(sets) % np.uint64(COUNTS)).astype(np.int64) if n else owner
+    return np.bincount(owner * COUNTS + place, minlength=n * COUNTS).reshape(n, COUNTS).astype(np.int32)
 
 
 class CountTree:
@@ -73,11 +59,13 @@ class CountTree:
 
     def __init__(self, counts: np.ndarray):
         self.order = np.lexsort((counts.argmax(axis=1), counts.sum(axis=1)))
-        self.levels = [(counts[self.order], counts[self.order].sum(axis=1))]
+        size = counts[self.order].sum(axis=1)
+        self.levels = [(counts[self.order], size, size)]
         while len(self.levels[-1][0]) > FANOUT:
-            top, least = self.levels[-1]
+            top, least, most = self.levels[-1]
             cuts = np.arange(0, len(top), FANOUT)
-            self.levels.append((np.maximum.reduceat(top, cuts), np.minimum.reduceat(least, cuts)))
+            boxes = np.maximum.reduceat(top, cuts), np.minimum.reduceat(least, cuts), np.maximum.reduceat(most, cuts)
+            self.levels.append(boxes)
 
     def candidates(self, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
         """(query row, point) of all pairs whose bound on the overlap allows ``percent``."""
@@ -85,12 +73,14 @@ class CountTree:
         rows = np.repeat(np.arange(len(counts)), len(self.levels[-1][0]))
         nodes = np.tile(np.arange(len(self.levels[-1][0])), len(counts))
         for depth in range(len(self.levels) - 1, -1, -1):
-            top, least = self.levels[depth]
+            top, least, most = self.levels[depth]
+            near = 100 * np.minimum(total[rows], most[nodes]) >= percent * np.maximum(total[rows], least[nodes])
+            rows, nodes = rows[near], nodes[near]
             keep = np.zeros(len(rows), bool)
-            for at in range(0, len(rows), 1 << 16):
-                r, n = rows[at : at + (1 << 16)], nodes[at : at + (1 << 16)]
+            for at in range(0, len(rows), STEP_ROWS):
+                r, n = rows[at : at + STEP_ROWS], nodes[at : at + STEP_ROWS]
                 overlap = np.minimum(counts[r], top[n]).sum(axis=1)
-                keep[at : at + (1 << 16)] = (100 + percent) * overlap >= percent * (total[r] + least[n])
+                keep[at : at + STEP_ROWS] = (100 + percent) * overlap >= percent * (total[r] + least[n])
             rows, nodes = rows[keep], nodes[keep]
             if depth:
                 width = len(self.levels[depth - 1][0])
@@ -106,9 +96,7 @@ def similar_pairs(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.
     size = np.array([len(s) for s in sets], np.int64)
     owner = np.repeat(np.arange(n), size)
     every = np.concatenate(sets) if n else np.zeros(0, np.uint64)
-    place = (every % np.uint64(COUNTS)).astype(np.int64)
-    counts = np.bincount(owner * COUNTS + place, minlength=n * COUNTS).reshape(n, COUNTS).astype(np.int32)
-    i, j = CountTree(counts).candidates(counts, percent) if n else (owner, owner)
+    i, j = CountTree(points(sets)).candidates(points(sets), percent) if n else (owner, owner)
     i, j = i[i < j], j[i < j]
     if not len(i):
         return i, j
@@ -140,6 +128,35 @@ def text_sets(texts: pa.Array, k: int) -> list[np.ndarray]:
     return [np.unique(found[a:b]) for a, b in zip(at[:-1], at[1:])]
 
 
+def set_hashes(sets: list[np.ndarray]) -> np.ndarray:
+    return np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
+
+
+def links_of(ids: np.ndarray, i: np.ndarray, j: np.ndarray) -> pa.Table:
+    """(id, root) of each linked row; rows of one component have one root."""
+    i, j = i[i != j], j[i != j]
+    linked = np.unique(np.concatenate([i, j]))
+    return pa.table({"id": ids[linked], "root": ids[roots(i, j, len(ids))[linked]]})
+
+
+def _deal(rows: DataFrame, total: int, cells: DataFrame | None = None) -> DataFrame:
+    """Rows of cells dealt to tasks such that any two rows of a cell meet in one.
+
+    Small cells share a task. A large cell is cut into blocks, and every pair of
+    blocks is a task, so that no task holds more than two blocks.
+    """
+    sizes = (rows if cells is None else cells).groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
+    bundle = F.pmod(F.xxhash64("cell"), F.lit(max(1, total // BLOCK_ROWS)))
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    dealt = (
+        rows.join(sizes, "cell")
+        .withColumn("block", block)
+        .withColumn("cell", F.when(F.col("blocks") == 1, bundle).otherwise(F.col("cell")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int"))))
+    )
+    return dealt.withColumns({"a": F.least("block", "other"), "b": F.greatest("block", "other")}).drop("block", "other")
+
+
 def jaccard_groups(
     df: DataFrame, *, key: str = "doc_id", text: str = "text", k: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -158,48 +175,80 @@ def jaccard_groups(
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = text_sets(large_text(part.column("text")), k)
-                sums = [np.array([f(s).sum(dtype=np.uint64) for s in sets]).astype(np.uint64).view(np.int64) for f in (mix, lambda s: mix(~s))]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, sums)],
-                    names=["id", "n", "h", "g"],
+                    [
+                        part.column("id"),
+                        pa.array([len(s) for s in sets], pa.int64()),
+                        pa.array(set_hashes(sets)),
+                        pa.array(set_hashes([~s for s in sets])),
+                        pa.array([p.astype("<i4").tobytes() for p in points(sets)], pa.binary()),
+                    ],
+                    names=["id", "n", "h", "g", "point"],
                 )
 
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found = np.concatenate(text_sets(large_text(part.column("text")), k))
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["shingle"])
+
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = text_sets(large_text(part.column("text")), k)
-                marks = [group_marks(s, size_classes(len(s), percent)) for s in sets]
-                own = np.array([mix(s).sum(dtype=np.uint64) for s in sets]).astype(np.uint64).view(np.int64)
+                first = leading(sets, common.value, percent)
+                own = np.repeat(set_hashes(sets), [len(f) for f in first])
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate(marks).view(np.int64)),
-                        pa.array(np.repeat(own, [len(m) for m in marks])),
-                    ],
-                    names=["mark", "h"],
+                    [pa.array(np.concatenate(first).view(np.int64)), pa.array(own)], names=["shingle", "h"]
                 )
 
-    base = source.mapInArrow(describe, "id long, n long, h long, g long").checkpoint()
+    base = source.mapInArrow(describe, "id long, n long, h long, g long, point binary").checkpoint()
+    share = SAMPLE_ROWS / max(base.count(), SAMPLE_ROWS)
+    chosen = source.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    often = chosen.mapInArrow(sample, "shingle long").groupBy("shingle").count().filter(F.col("count") >= COMMON_ROWS)
+    found = often.select("shingle").toArrow()["shingle"].to_numpy()  # bounded by the sample
+    common = df.sparkSession.sparkContext.broadcast(np.sort(found.astype(np.int64).view(np.uint64)))
+
     # Equal sets are one class, which its smallest key stands for.
-    classes = base.filter("n > 0 and id is not null").groupBy("h", "g").agg(F.min("id").alias("member"))
-
-    filed = source.filter("id is not null").mapInArrow(file, "mark long, h long")
-    met = filed.groupBy("mark").agg(F.min("h").alias("to"), F.max(F.hash("h")).alias("x"), F.min(F.hash("h")).alias("y"))
-    candidates = filed.join(met.filter("x != y").select("mark", "to"), "mark").filter("h != to").select("h", "to").distinct()
-    cells = components(candidates, "h", "to").select(F.col("id").alias("h"), F.col("component").alias("cell"))
-    members = classes.join(cells, "h").select("member", "cell").checkpoint()
-
-    sizes = members.groupBy("cell").agg(F.count("member").alias("rows")).filter("rows > 1")
-    blocks = F.ceil(F.col("rows") / BLOCK_ROWS)
-    bundles = max(1, members.count() // BLOCK_ROWS)
-    block = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
-    dealt = (
-        members.join(sizes, "cell")
-        .withColumn("blocks", blocks)
-        .withColumn("block", block)
-        # Small cells share a task; a large one is cut into blocks that meet in pairs.
-        .withColumn("cell", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cell"), F.lit(bundles))).otherwise(F.col("cell")))
-        .select("member", "cell", "blocks", "block")
+    named = base.filter("n > 0 and id is not null")
+    classes = named.groupBy("h", "g").agg(F.min("id").alias("member"))
+
+    filed = source.filter("id is not null").mapInArrow(file, "shingle long, h long")
+    met = (
+        filed.groupBy("shingle")
+        .agg(F.count("h").alias("n"), F.min("h").alias("low"), F.max("h").alias("high"), F.sum(F.col("h").bitwiseAND(0xFFFFFFFF)).alias("sum"))
+        .filter("low != high")
+        # Shingles of one passage bring the same sets together; one of them is enough.
+        .groupBy("n", "low", "high", "sum")
+        .agg(F.min("shingle").alias("shingle"))
+        .select("shingle")
+    )
+    buckets = filed.join(met, "shingle").distinct().select(F.col("shingle").alias("cell"), "h").checkpoint()
+    vectors = base.join(classes.select("member"), F.col("id") == F.col("member")).select("h", "member", "point")
+
+    def bound(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks().sort_by([("bucket", "ascending"), ("id", "ascending")])
+        ids, bucket = group["id"].to_numpy(), group["bucket"].to_numpy()
+        counts = np.frombuffer(b"".join(group["point"].to_pylist()), "<i4").reshape(-1, COUNTS)
+        cuts = np.flatnonzero(np.diff(bucket, prepend=bucket[0] - 1, append=bucket[-1] + 1))
+        found = []
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            i, j = CountTree(counts[start:end]).candidates(counts[start:end], percent)
+            found.append((i + start, j + start))
+        return links_of(ids, *map(np.concatenate, zip(*found)))
+
+    # Large buckets are groups of near copies, whose sets meet in one cell anyway.
+    held = buckets.join(vectors, "h").select("cell", F.col("cell").alias("bucket"), F.col("member").alias("id"), "point")
+    sizes = buckets.groupBy("cell").agg(F.count("h").alias("rows"), F.min("h").alias("h"))
+    large = sizes.filter(F.col("rows") > BLOCK_ROWS).join(classes, "h").select("cell", F.col("member").alias("root"))
+    small = sizes.filter(F.col("rows") <= BLOCK_ROWS).select("cell")
+    near = (
+        _deal(held.join(small, "cell"), buckets.count())
+        .groupBy("cell", "blocks", "a", "b")
+        .applyInArrow(bound, "id long, root long")
+        .union(held.join(large, "cell").select("id", "root"))
     )
+    members = components(near, "id", "root").select(F.col("id").alias("member"), F.col("component").alias("cell")).checkpoint()
 
     def keep_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,30 +256,23 @@ def jaccard_groups(
                 sets = text_sets(large_text(part.column("text")), k)
                 at = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
                 held = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(c) for c in ("id", "cell", "blocks", "block")] + [held],
-                    names=["id", "cell", "blocks", "block", "shingles"],
-                )
+                yield pa.RecordBatch.from_arrays([part.column("cell"), part.column("id"), held], names=["cell", "id", "shingles"])
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks().sort_by("id")
-        ids, held = group["id"].to_numpy(), group["shingles"].combine_chunks()
+        held = group["shingles"].combine_chunks()
         flat, at = held.flatten().to_numpy().view(np.uint64), np.concatenate([[0], np.cumsum(held.value_lengths().to_numpy())])
-        i, j = similar_pairs([flat[a:b] for a, b in zip(at[:-1], at[1:])], percent)
-        linked = np.unique(np.concatenate([i, j]))
-        return pa.table({"id": ids[linked], "root": ids[roots(i, j, len(ids))[linked]]})
+        return links_of(group["id"].to_numpy(), *similar_pairs([flat[a:b] for a, b in zip(at[:-1], at[1:])], percent))
 
     with_sets = (
-        source.join(dealt, F.col("id") == F.col("member"))
-        .select("id", "text", "cell", "blocks", "block")
-        .mapInArrow(keep_sets, "id long, cell long, blocks long, block int, shingles array<long>")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int"))))
-        .select("id", "shingles", "cell", "blocks", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
+        source.join(members, F.col("id") == F.col("member"))
+        .select("cell", "id", "text")
+        .mapInArrow(keep_sets, "cell long, id long, shingles array<long>")
     )
-    links = with_sets.groupBy("cell", "blocks", "a", "b").applyInArrow(compare, "id long, root long").checkpoint()
+    links = _deal(with_sets, members.count(), members).groupBy("cell", "blocks", "a", "b").applyInArrow(compare, "id long, root long")
     groups = components(links, "id", "root").select(F.col("id").alias("member"), "component")
-    named = classes.join(groups, "member", "left").select("h", "g", F.coalesce("component", "member").alias("component"))
-    return base.join(named, ["h", "g"], "left").select(
+    grouped = classes.join(groups, "member", "left").select("h", "g", F.coalesce("component", "member").alias("component"))
+    return base.join(grouped, ["h", "g"], "left").select(
         F.col("id").alias(key),
         F.col("n").alias("n_shingles"),
         F.when((F.col("n") > 0) & F.col("id").isNotNull(), F.col("component")).otherwise(F.col("id")).alias("component_id"),
