@@ -107,7 +107,7 @@ def parse_iso_date(c: Column | str) -> Column:
     instead of failing the job.
     """
     c = _as_col(c)
-    pattern = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+    pattern = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
     padded = F.concat_ws(
         "-",
         F.regexp_extract(c, pattern, 1),

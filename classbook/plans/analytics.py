@@ -107,7 +107,7 @@ def _rate(num: str, den: str) -> Column:
 
 
 def project_difficulty_rank_of(model: RosterModel) -> DataFrame:
-    tracks = F.broadcast(
+    tracks = (
         model.especialidad.select(
             F.col("id_especialidad").alias("id_especialidad_proyecto"), "nombre_especialidad"
         )
@@ -158,7 +158,7 @@ def approx_distinct_students_by_campus_of(model: RosterModel, lg_k: int = 14) ->
         .groupBy("id_promocion")
         .agg(F.hll_sketch_agg("email_alumno", lg_k).alias("sketch"))
     )
-    campuses = F.broadcast(model.campus)
+    campuses = model.campus
     return (
         sketches.join(model.promocion.select("id_promocion", "id_campus"), "id_promocion")
         .join(campuses, "id_campus")
@@ -199,8 +199,8 @@ def pass_rate_by_campus_track_of(model: RosterModel) -> DataFrame:
     return (
         cohort_grade_totals(model)
         .join(model.promocion.select("id_promocion", "id_campus", "id_especialidad"), "id_promocion")
-        .join(F.broadcast(model.campus), "id_campus")
-        .join(F.broadcast(model.especialidad), "id_especialidad")
+        .join(model.campus, "id_campus")
+        .join(model.especialidad, "id_especialidad")
         .groupBy("nombre_campus", "nombre_especialidad")
         .agg(F.sum("total_resultados").alias("total_resultados"), F.sum("total_aptos").alias("total_aptos"))
         .filter(F.col("total_resultados") > 0)
@@ -315,8 +315,8 @@ def role_mix_per_cohort_of(model: RosterModel) -> DataFrame:
 def cohort_start_calendar_of(model: RosterModel) -> DataFrame:
     return (
         model.promocion.join(cohort_head_counts(model), "id_promocion", "left")
-        .join(F.broadcast(model.campus), "id_campus", "left")
-        .join(F.broadcast(model.especialidad), "id_especialidad", "left")
+        .join(model.campus, "id_campus", "left")
+        .join(model.especialidad, "id_especialidad", "left")
         .groupBy(
             F.date_format("fecha_comienzo", "yyyy-MM").alias("start_month"),
             "nombre_campus",

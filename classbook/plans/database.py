@@ -1,9 +1,4 @@
-"""Model loads into, and report reads from, a relational database over JDBC.
-
-The functions of (spark, folder) use an embedded in-memory Derby database
-private to this JVM (no server, no port); pass a PostgreSQL URL and its
-driver to ``load_model_jdbc`` and ``read_report`` for a real deployment.
-"""
+"""Model loads into a relational database over JDBC."""
 
 from __future__ import annotations
 
@@ -14,15 +9,8 @@ from pyspark.sql import functions as F
 
 from classbook.operators.reshape import union_all
 from classbook.plans.model import RosterModel
-from classbook.schema import INPUT_SCHEMAS, LOAD_ORDER
-from classbook.sources import jdbc, storage
-
-DERBY_DRIVER = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
-
-
-def embedded_url(name: str) -> str:
-    return f"jdbc:derby:memory:{name};create=true"
-
+from classbook.schema import LOAD_ORDER
+from classbook.sources import jdbc
 
 def _ensure_journal(spark: SparkSession, url: str, properties: Mapping[str, str]) -> None:
     conn = jdbc._connection(spark, url, properties)
@@ -72,15 +60,9 @@ def load_model_jdbc(
     if _journaled(spark, url, properties, run_id):
         loaded, error = True, None
     else:
-        loaded, error = jdbc.load_model_transaction(spark, tables, url, properties, run_id)
-        if loaded:
-            conn = jdbc._connection(spark, url, properties)
-            try:
-                conn.createStatement().executeUpdate(
-                    f"INSERT INTO load_journal (run_id) VALUES ('{run_id}')"
-                )
-            finally:
-                conn.close()
+        # The journal row commits with the data, so a rerun never repeats a load.
+        journal = f"INSERT INTO load_journal (run_id) VALUES ('{run_id}')"
+        loaded, error = jdbc.load_model_transaction(spark, tables, url, properties, run_id, also=journal)
     built = union_all(
         [
             tables[name].agg(F.count(F.lit(1)).alias("rows_built")).select(
@@ -97,53 +79,3 @@ def load_model_jdbc(
         )
         .orderBy("load_order")
     )
-
-
-# resumen_resultados in portable SQL over plain model tables; text columns
-# are cast to their declared VARCHAR sizes so every database can group them.
-RESULT_SUMMARY_IN_DATABASE = """
-SELECT CAST(p."nombre_proyecto" AS VARCHAR(100)) AS "nombre_proyecto",
-       CAST(COUNT(*) AS BIGINT) AS "total_resultados",
-       CAST(SUM(CASE WHEN CAST(r."resultado_final" AS VARCHAR(20)) = 'Apto' THEN 1 ELSE 0 END) AS BIGINT)
-           AS "total_aptos",
-       CAST(SUM(CASE WHEN CAST(r."resultado_final" AS VARCHAR(20)) = 'No Apto' THEN 1 ELSE 0 END) AS BIGINT)
-           AS "total_no_aptos"
-FROM {prefix}resultados r JOIN {prefix}proyectos p ON p."id_proyecto" = r."id_proyecto"
-GROUP BY CAST(p."nombre_proyecto" AS VARCHAR(100))
-"""
-
-
-def read_report(
-    spark: SparkSession, url: str, properties: Mapping[str, str], sql: str
-) -> DataFrame:
-    """A report computed by the database holding the model."""
-    return jdbc.read_query(spark, url, sql, properties)
-
-
-# --- queries over a data folder --------------------------------------------
-
-def _fingerprint(spark: SparkSession, folder: str) -> str:
-    return storage.input_fingerprint(
-        spark, [f"{folder.rstrip('/')}/{n}.parquet" for n in INPUT_SCHEMAS]
-    )
-
-
-def jdbc_model_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the eight tables into an embedded database in one transaction, parents first."""
-    fp = _fingerprint(spark, folder)
-    url = embedded_url(f"classbook_{fp}")
-    return load_model_jdbc(spark, RosterModel.from_folder(spark, folder), url, DERBY_DRIVER, run_id=fp)
-
-
-def jdbc_report_read(spark: SparkSession, folder: str) -> DataFrame:
-    """Pass and fail totals per project, computed by the database holding the model.
-
-    The model is written as plain tables (no constraints), as a reporting
-    copy, and the report's SQL runs inside the database.
-    """
-    fp = _fingerprint(spark, folder)
-    url = embedded_url(f"classbook_reporting_{fp}")
-    tables = RosterModel.from_folder(spark, folder).tables()
-    jdbc.write_plain(tables, url, DERBY_DRIVER, prefix="rpt_")
-    sql = RESULT_SUMMARY_IN_DATABASE.format(prefix="rpt_")
-    return read_report(spark, url, DERBY_DRIVER, sql).orderBy("nombre_proyecto")

@@ -127,7 +127,7 @@ def valid_grades(
     or cohort) to keep on every grade row. Taking them along while
     unpivoting means reports never join grades back to students.
     """
-    catalog = F.broadcast(
+    catalog = (
         projects.select(
             "nombre_proyecto", "id_proyecto",
             F.col("id_especialidad").alias("id_especialidad_proyecto"),
@@ -363,7 +363,7 @@ class RosterModel:
         stacked = stack_rosters(self.inputs.roster_ds, self.inputs.roster_fs)
         line_keys = stacked.select("source_file", "line_no").distinct()
         cols = grade_columns(stacked)
-        catalog = F.broadcast(self.proyectos.select("nombre_proyecto"))
+        catalog = self.proyectos.select("nombre_proyecto")
         cells = (
             stacked.select("source_file", "line_no", *cols)
             .unpivot(["source_file", "line_no"], cols, "nombre_proyecto", "cell")

@@ -20,7 +20,7 @@ def invalid_grade_cells_of(model: RosterModel) -> DataFrame:
     """(nombre_proyecto, raw_value, cells) for non-null cells that are not a valid grade."""
     lines = model.roster_lines
     cols = grade_columns(lines)
-    catalog = F.broadcast(model.proyectos.select("nombre_proyecto"))
+    catalog = model.proyectos.select("nombre_proyecto")
     return (
         lines.select("id_alumno", *cols)
         .unpivot(["id_alumno"], cols, "nombre_proyecto", "raw_value")
@@ -136,7 +136,7 @@ def late_roster_lines_of(model: RosterModel) -> DataFrame:
 
 def parse_day_month_year(c: str) -> F.Column:
     """``dd/MM/yyyy`` text (two-digit day and month) as a date; anything else is null."""
-    pattern = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
+    pattern = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
     iso = F.concat_ws(
         "-", F.regexp_extract(c, pattern, 3), F.regexp_extract(c, pattern, 2),
         F.regexp_extract(c, pattern, 1),
@@ -155,7 +155,7 @@ def roster_cohort_drift_of(model: RosterModel) -> DataFrame:
     start date). Lines of unlisted files or unknown cohorts are left out.
     One pass over the lines after small joins; no shuffle of its own.
     """
-    cohorts = model.promocion.join(F.broadcast(model.campus), "id_campus", "left").select(
+    cohorts = model.promocion.join(model.campus, "id_campus", "left").select(
         "id_promocion",
         F.regexp_extract("nombre_promocion", r"^[^_]*_(.*)$", 1).alias("__label"),
         F.col("nombre_campus").alias("__campus"),

@@ -32,11 +32,15 @@ def read_delimited(
     columns: Sequence[str],
     sep: str = ";",
     carry: Sequence[str] = (),
+    quoted_breaks: bool = True,
 ) -> DataFrame:
     """Text cells of ``columns`` plus ``file_path`` and ``line_in_file`` (1 = first data line).
 
-    Fails on a file whose header differs from ``columns``. A doubled quote
-    inside a quoted cell reads as one quote; surrounding spaces are kept.
+    Fails on a file whose header differs from ``columns`` and on a line with
+    more or fewer cells, so no cell is lost. A doubled quote inside a quoted
+    cell reads as one quote; surrounding spaces are kept. Quoted cells may hold
+    line breaks; such files cannot be split, so pass ``quoted_breaks=False`` for
+    very large files that are known to have none.
     ``carry`` names partition columns (from ``name=value`` folders) to keep.
     """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
@@ -47,7 +51,9 @@ def read_delimited(
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
-        .option("mode", "PERMISSIVE")
+        .option("mode", "FAILFAST")
+        .option("columnPruning", False)  # else short and long lines pass unseen
+        .option("multiLine", quoted_breaks)
         .option("encoding", "UTF-8")
         .csv(list(paths) if not isinstance(paths, str) else paths)
     )

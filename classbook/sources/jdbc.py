@@ -50,16 +50,20 @@ def create_table_sql(spec: TableSpec, name: str | None = None) -> str:
     return f"CREATE TABLE {name or spec.name} ({', '.join(cols + cons)})"
 
 
+STAGED_TEXT = 32_000
+
+
 def staged_column(spec: TableSpec, column: str) -> str:
-    """A staged column in SQL, text cast to its declared size.
+    """A staged column in SQL, with text as VARCHAR.
 
     Spark creates text columns with the dialect's default text type (a large
-    object in some databases, which cannot be compared or grouped), so text
-    is cast to VARCHAR(n) whenever it is read back inside the database.
+    object in some databases, which cannot be compared), so text is cast on
+    its way into the target. The cast is far wider than any declared size: a
+    narrower one would cut text silently, while the target refuses long text.
     """
     t = dict(spec.columns)[column]
     if isinstance(t, T.StringType):
-        return f'CAST("{column}" AS VARCHAR({spec.lengths.get(column, 255)}))'
+        return f'CAST("{column}" AS VARCHAR({STAGED_TEXT}))'
     return f'"{column}"'
 
 
@@ -67,7 +71,7 @@ def error_text(exc: Exception) -> str:
     """The database's own message for a failed statement."""
     java = getattr(exc, "java_exception", None)
     msg = str(java.getMessage()) if java is not None else str(exc)
-    return msg.splitlines()[0][:500] if msg else type(exc).__name__
+    return msg or type(exc).__name__
 
 
 def _connection(spark: SparkSession, url: str, properties: Mapping[str, str]):
@@ -98,8 +102,9 @@ def load_model_transaction(
     run_id: str,
     num_partitions: int = 8,
     batch_size: int = 10000,
+    also: str | None = None,
 ) -> tuple[bool, str | None]:
-    """Load the eight tables in one transaction; (loaded, error message)."""
+    """Load the eight tables, and run the statement ``also``, in one transaction; (loaded, error message)."""
     staging = {name: f"stg_{run_id}_{name}" for name in LOAD_ORDER}
     for name in LOAD_ORDER:
         (
@@ -125,6 +130,8 @@ def load_model_transaction(
                 st.executeUpdate(
                     f"INSERT INTO {name} ({', '.join(cols)}) SELECT {quoted} FROM {staging[name]}"
                 )
+            if also:
+                st.executeUpdate(also)
             conn.commit()
         except Exception as exc:
             conn.rollback()

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import tempfile
 import uuid
 
@@ -33,7 +34,7 @@ def shared_dir(spark: SparkSession) -> str:
     ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         folder = tempfile.mkdtemp(prefix="classbook-state-")
         spark.sparkContext.setCheckpointDir(folder)
         return spark.sparkContext.getCheckpointDir().rstrip("/")
@@ -131,4 +132,4 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
             entries.append(f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}")
         for e in sorted(entries):
             digest.update(e.encode())
-    return digest.hexdigest()[:24]
+    return digest.hexdigest()

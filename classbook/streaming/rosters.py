@@ -21,6 +21,8 @@ catalog is fixed-size and broadcast.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,10 +41,11 @@ def roster_stream(
 ) -> DataFrame:
     """Streaming rows of one roster layout landing in ``folder``."""
     table = LAYOUT_TABLES[layout]
-    reader = spark.readStream.schema(INPUT_SCHEMAS[table]).option(
-        "pathGlobFilter", file_glob or f"{table}.parquet"
-    )
-    return reader.parquet(folder)
+    reader = spark.readStream.schema(INPUT_SCHEMAS[table])
+    if file_glob:
+        return reader.option("pathGlobFilter", file_glob).parquet(folder)
+    # The pattern matches the table whether it is one file or a folder of part files.
+    return reader.parquet(f"{folder.rstrip('/')}/{table}.parquet*")
 
 
 def distinct_lines(ds: DataFrame, fs: DataFrame, copy_delay: str | None = None) -> DataFrame:
@@ -93,7 +96,7 @@ def students_per_manifest_cohort(lines: DataFrame, manifest: DataFrame) -> DataF
 
 def project_totals(lines: DataFrame, projects: DataFrame) -> DataFrame:
     cols = grade_columns(lines)
-    catalog = F.broadcast(projects.select("nombre_proyecto"))
+    catalog = projects.select("nombre_proyecto")
     cells = (
         lines.select("source_file", "line_no", *cols)
         .unpivot(["source_file", "line_no"], cols, "nombre_proyecto", "cell")
@@ -133,11 +136,9 @@ def start_snapshot(stream: DataFrame, path: str, checkpoint: str, once: bool = T
 
 # --- queries over a data folder --------------------------------------------
 
-def _job(spark: SparkSession, name: str, folder: str) -> str:
-    fp = storage.input_fingerprint(
-        spark, [f"{folder.rstrip('/')}/{t}.parquet" for t in ("roster_ds", "roster_fs", "roster_manifest", "project_catalog")]
-    )
-    return storage.job_dir(spark, "streams", name, fp)
+def _job(spark: SparkSession, name: str) -> str:
+    """A fresh folder, so that a query never returns what an earlier version stored."""
+    return storage.job_dir(spark, "streams", name, uuid.uuid4().hex)
 
 
 def _streams(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,7 +153,7 @@ def _run(query: StreamingQuery) -> None:
 
 def roster_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest both roster streams into a cleaned staging table, exactly once."""
-    job = _job(spark, "roster_stream_ingest", folder)
+    job = _job(spark, "roster_stream_ingest")
     manifest = read_table(spark, folder, "roster_manifest")
     _run(start_append(staged_lines(_streams(spark, folder), manifest), f"{job}/table", f"{job}/_checkpoint"))
     return spark.read.parquet(f"{job}/table")
@@ -160,14 +161,14 @@ def roster_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def roster_arrivals_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct roster lines received per day and layout, late lines included."""
-    job = _job(spark, "roster_arrivals_daily", folder)
+    job = _job(spark, "roster_arrivals_daily")
     _run(start_snapshot(arrivals_per_day(_streams(spark, folder)), f"{job}/table", f"{job}/_checkpoint"))
     return spark.read.parquet(f"{job}/table")
 
 
 def stream_students_per_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """Running head count per manifest cohort (null cohort included)."""
-    job = _job(spark, "stream_students_per_cohort", folder)
+    job = _job(spark, "stream_students_per_cohort")
     manifest = read_table(spark, folder, "roster_manifest")
     stream = students_per_manifest_cohort(_streams(spark, folder), manifest)
     _run(start_snapshot(stream, f"{job}/table", f"{job}/_checkpoint"))
@@ -176,7 +177,7 @@ def stream_students_per_cohort(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_result_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Running pass and fail totals per project."""
-    job = _job(spark, "stream_result_summary", folder)
+    job = _job(spark, "stream_result_summary")
     projects = read_table(spark, folder, "project_catalog")
     stream = project_totals(_streams(spark, folder), projects)
     _run(start_snapshot(stream, f"{job}/table", f"{job}/_checkpoint"))

@@ -65,3 +65,18 @@ def test_layouts_stack_by_name(spark):
     )
     got = sorted((r["layout"], r["Nombre"], r["X"], r["Y"]) for r in df.collect())
     assert got == [("A", "ana", "1", None), ("B", "bea", None, "2")]
+
+
+@pytest.mark.parametrize("line", ["a;b;c;lost", "a;b"])
+def test_line_of_wrong_width_fails(spark, line):
+    folder = tempfile.mkdtemp(prefix="classbook-csv-")
+    write(folder, "a.csv", f"Nombre;Email;Nota\n{line}\n")  # an invented broken line
+    with pytest.raises(Exception):
+        read_delimited(spark, folder, HEADER).collect()
+
+
+def test_quoted_line_break_stays_in_its_cell(spark):
+    folder = tempfile.mkdtemp(prefix="classbook-csv-")
+    write(folder, "a.csv", 'Nombre;Email;Nota\n"Ana\nUno";a@x;Apto\nBea;b@x;Apto\n')
+    got = sorted((r["line_in_file"], r["Nombre"]) for r in read_delimited(spark, folder, HEADER).collect())
+    assert got == [(1, "Ana\nUno"), (2, "Bea")]

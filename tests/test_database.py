@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import uuid
 
-from classbook.plans.database import DERBY_DRIVER, embedded_url, load_model_jdbc, read_report
-from classbook.plans.database import RESULT_SUMMARY_IN_DATABASE
+from classbook.plans.database import load_model_jdbc
 from classbook.plans.model import RosterModel
-from classbook.plans.reports import result_summary_report
-from classbook.sources import jdbc
 from tests.builders import clean_inputs, ds_row, make_inputs, staff_row
 
+DERBY_DRIVER = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+
+def embedded_url(name):
+    return f"jdbc:derby:memory:{name};create=true"
+
 
 def rows(df):
     return [(r["table_name"], r["rows_built"], r["rows_in_database"], r["loaded"]) for r in df.collect()]
@@ -36,10 +39,10 @@ def test_invalid_model_rolls_back_every_table(spark):
     assert "NULL" in out[0]["error"].upper()
 
 
-def test_report_computed_by_the_database(spark):
+def test_overlong_text_is_refused_not_cut(spark):
     url = embedded_url(f"t{uuid.uuid4().hex}")
-    model = RosterModel(clean_inputs(spark))
-    jdbc.write_plain(model.tables(), url, DERBY_DRIVER, prefix="rpt_")
-    got = sorted(tuple(r) for r in read_report(spark, url, DERBY_DRIVER, RESULT_SUMMARY_IN_DATABASE.format(prefix="rpt_")).collect())
-    want = sorted(tuple(r) for r in result_summary_report(model).collect())
-    assert got == want
+    # Made-up row: the name is longer than the column.
+    ds = [ds_row("clase_1.csv", 2, "A" * 150, "ana@example.org", ["Apto"] * 5)]
+    staff = [staff_row("claustro.csv", 2, "Profe", "LI", "DS", "Septiembre", "Online")]
+    out = load_model_jdbc(spark, RosterModel(make_inputs(spark, ds, [], staff)), url, DERBY_DRIVER, "long").collect()
+    assert all(not r["loaded"] and r["rows_in_database"] == 0 for r in out)
