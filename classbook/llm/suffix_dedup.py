@@ -32,7 +32,7 @@ from classbook.llm.texts import buffers, byte_codes, large_text, mix, rolling, s
 LENGTH = 200
 GRAM = 64
 REACH = LENGTH - GRAM + 1  # grams in a window
-WORDS = LENGTH // 8
+STRIP = 16
 _SIDE = np.uint64(0xFFFFFFFF)
 
 
@@ -106,12 +106,12 @@ def common_prefix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(same.all(axis=1), a.shape[1], same.argmin(axis=1))
 
 
-def compare_bucket(held: pa.Table) -> dict[str, np.ndarray]:
+def compare_bucket(held: pa.Table) -> dict[str, np.ndarray | pa.Array]:
     """Which windows of a bucket repeat.
 
     Rows with ``last`` >= 0 say that windows ``first``..``last`` of a context
-    repeat. The others hold the hash of a window that may have partners in
-    other buckets, how often it stands in this one, and, if once, whose it is.
+    repeat. The others hold windows that may have partners in other buckets:
+    their hashes, places and how often each stands in this bucket.
     """
     data, offsets = buffers(held["around_text"].cast(pa.large_binary()).combine_chunks())
     lead, times = held["lead"].to_numpy().astype(np.int64), held["times"].to_numpy()
@@ -138,7 +138,8 @@ def compare_bucket(held: pa.Table) -> dict[str, np.ndarray]:
     wanted = (best[row] >= right) | outer
     row, window, outer = row[wanted], window[wanted], outer[wanted]
     at = start[row] + window
-    marks = mix(span_hash(rolling(data, byte_codes(False)), at, at + LENGTH))
+    sums = rolling(data, byte_codes(False))
+    marks = mix(span_hash(sums, at, at + LENGTH))
     _, one, code = np.unique(marks, return_index=True, return_inverse=True)
     count = np.bincount(code, times[row]).astype(np.int64) if len(code) else np.zeros(0, np.int64)
 
@@ -148,15 +149,28 @@ def compare_bucket(held: pa.Table) -> dict[str, np.ndarray]:
     new[1:] = (r[1:] != r[:-1]) | (w[1:] != w[:-1] + 1)
     firsts = np.flatnonzero(new)
     lasts = np.append(firsts[1:], len(r))[: len(firsts)] - 1
-    asked = one[outer[one]]
-    owner = np.concatenate([order[r[firsts]], order[row[asked]]]).astype(np.int64)
+    # Windows to look up elsewhere go out in strips of neighbours, by the string that all
+    # windows of a strip hold: only if that repeats can one of them.
+    asked = np.sort(one[outer[one]])
+    left = lead[row[asked]] - window[asked]
+    strip = np.flatnonzero(np.diff(row[asked] * LENGTH + left // STRIP, prepend=-1))
+    core = at[asked][strip] + left[strip] % STRIP
+    cores = mix(span_hash(sums, core, core + LENGTH - STRIP + 1)) if len(strip) else marks[:0]
+    owner = np.concatenate([order[r[firsts]], order[row[asked[strip]]]]).astype(np.int64)
+    ends = np.append(strip, len(asked))
+
+    def listed(values: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([np.zeros(len(firsts), np.int64), ends]), pa.int32()), pa.array(values))
+
     return {
         "gram": held["gram"].to_numpy()[owner],
         "around": held["around"].to_numpy()[owner],
-        "first": np.concatenate([w[firsts], window[asked]]).astype(np.int32),
-        "last": np.concatenate([w[lasts], np.full(len(asked), -1)]).astype(np.int32),
-        "mark": np.concatenate([np.zeros(len(firsts), np.uint64), marks[asked]]).view(np.int64),
-        "times": np.concatenate([np.zeros(len(firsts), np.int64), count[code[asked]]]),
+        "first": np.concatenate([w[firsts], np.zeros(len(strip), np.int64)]).astype(np.int32),
+        "last": np.concatenate([w[lasts], np.full(len(strip), -1)]).astype(np.int32),
+        "core": np.concatenate([np.zeros(len(firsts), np.uint64), cores]).view(np.int64),
+        "marks": listed(marks[asked].view(np.int64)),
+        "places": listed(window[asked].astype(np.int32)),
+        "times": listed(count[code[asked]]),
     }
 
 
@@ -269,15 +283,21 @@ def remove_repeated_strings(
     suffix = F.expr(f"substring(around_text, lead + 1, {LENGTH})")
     found = (
         contexts.repartitionByRange(suffix, F.col("around"))
-        .mapInArrow(sort_bucket, "gram long, around long, first int, last int, mark long, times long")
+        .mapInArrow(sort_bucket, "gram long, around long, first int, last int, core long, marks array<long>, places array<int>, times array<long>")
         .checkpoint()
     )
+    strips = found.filter("last < 0")
+    shared = strips.groupBy("core").count().filter("count > 1").select("core")
+    asked = (
+        strips.join(shared, "core")
+        .select("gram", "around", F.explode(F.arrays_zip("marks", "places", "times")).alias("w"))
+        .select("gram", "around", F.col("w.marks").alias("mark"), F.col("w.places").alias("first"), F.col("w.times").alias("times"))
+    )
     across = (
-        found.filter("last < 0")
-        .groupBy("mark")
+        asked.groupBy("mark")
         .agg(F.sum("times").alias("n"))
         .filter("n > 1")
-        .join(found.filter("last < 0 and times = 1"), "mark")
+        .join(asked.filter("times = 1"), "mark")
         .select("gram", "around", "first", F.col("first").alias("last"))
     )
     windows = found.filter("last >= 0").select("gram", "around", "first", "last").union(across)
