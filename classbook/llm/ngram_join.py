@@ -54,6 +54,15 @@ def points(sets: list[np.ndarray]) -> np.ndarray:
     return np.bincount(owner * COUNTS + place, minlength=n * COUNTS).reshape(n, COUNTS).astype(np.int32)
 
 
+def packed(point: np.ndarray) -> bytes:
+    """A count vector in the narrowest numbers that hold it."""
+    return point.astype("<u1" if point.max() < 1 << 8 else "<u2" if point.max() < 1 << 16 else "<u4").tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"<u{len(data) // COUNTS}").astype(np.int32)
+
+
 class CountTree:
     """An R-tree over count vectors, packed by size and then by count."""
 
@@ -181,7 +190,7 @@ def jaccard_groups(
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(set_hashes(sets)),
                         pa.array(set_hashes([~s for s in sets])),
-                        pa.array([p.astype("<i4").tobytes() for p in points(sets)], pa.binary()),
+                        pa.array(map(packed, points(sets)), pa.binary()),
                     ],
                     names=["id", "n", "h", "g", "point"],
                 )
@@ -229,7 +238,7 @@ def jaccard_groups(
     def bound(group: pa.Table) -> pa.Table:
         group = group.combine_chunks().sort_by([("bucket", "ascending"), ("id", "ascending")])
         ids, bucket = group["id"].to_numpy(), group["bucket"].to_numpy()
-        counts = np.frombuffer(b"".join(group["point"].to_pylist()), "<i4").reshape(-1, COUNTS)
+        counts = np.stack([unpacked(p) for p in group["point"].to_pylist()])
         cuts = np.flatnonzero(np.diff(bucket, prepend=bucket[0] - 1, append=bucket[-1] + 1))
         found = []
         for start, end in zip(cuts[:-1], cuts[1:]):
