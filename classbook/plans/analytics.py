@@ -31,7 +31,7 @@ class GradeColumn:
 
 def catalogued_columns(model: RosterModel) -> list[GradeColumn]:
     """Catalogued projects that are grade columns of the rosters, in id order."""
-    present = set(grade_columns(model.roster_lines))
+    present = set(grade_columns(model.distinct_lines))
     rows = model.proyectos.collect()
     return sorted(
         (
@@ -51,8 +51,8 @@ def _count_equal(cols: list[GradeColumn], value: str) -> Column:
     ).cast("long")
 
 
-def student_tallies(model: RosterModel) -> DataFrame:
-    """Per distinct roster line: graded, aptos, no_aptos and per-track completion.
+def tallies(model: RosterModel) -> list[Column]:
+    """Columns over a roster line: graded, aptos, no_aptos and per-track completion.
 
     ``complete_<track>`` is true when the line holds 'Apto' in every
     catalogued project of that track.
@@ -66,24 +66,34 @@ def student_tallies(model: RosterModel) -> DataFrame:
         == F.lit(sum(1 for g in cols if g.id_especialidad == t))
         for t in tracks
     }
+    return [
+        (aptos + no_aptos).alias("graded"),
+        aptos.alias("aptos"),
+        no_aptos.alias("no_aptos"),
+        *[v.alias(k) for k, v in complete.items()],
+    ]
+
+
+def student_tallies(model: RosterModel) -> DataFrame:
+    """The tallies of each numbered student."""
     return model.roster_lines.select(
         "id_alumno",
         F.col("Nombre").alias("nombre_alumno"),
         F.col("Email").alias("email_alumno"),
         "id_promocion",
-        "source_file",
-        (aptos + no_aptos).alias("graded"),
-        aptos.alias("aptos"),
-        no_aptos.alias("no_aptos"),
-        *[v.alias(k) for k, v in complete.items()],
+        *tallies(model),
     )
 
 
+def placed_tallies(model: RosterModel) -> DataFrame:
+    """The cohort and tallies of each student with a cohort, without ids."""
+    return model.distinct_lines.filter(F.col("id_promocion").isNotNull()).select("id_promocion", *tallies(model))
+
+
 def cohort_grade_totals(model: RosterModel) -> DataFrame:
     """(id_promocion, students, total_resultados, total_aptos) per non-null cohort id."""
     return (
-        student_tallies(model)
-        .filter(F.col("id_promocion").isNotNull())
+        placed_tallies(model)
         .groupBy("id_promocion")
         .agg(
             F.count(F.lit(1)).alias("students"),
@@ -96,7 +106,7 @@ def cohort_grade_totals(model: RosterModel) -> DataFrame:
 def cohort_head_counts(model: RosterModel) -> DataFrame:
     """(id_promocion, students) per non-null cohort id of the student table."""
     return (
-        model.alumnos.filter(F.col("id_promocion").isNotNull())
+        model.distinct_lines.filter(F.col("id_promocion").isNotNull())
         .groupBy("id_promocion")
         .agg(F.count(F.lit(1)).alias("students"))
     )
@@ -112,7 +122,7 @@ def project_difficulty_rank_of(model: RosterModel) -> DataFrame:
             F.col("id_especialidad").alias("id_especialidad_proyecto"), "nombre_especialidad"
         )
     )
-    per_project = model.grades.groupBy("nombre_proyecto", "id_especialidad_proyecto").agg(
+    per_project = model.anonymous_grades.groupBy("nombre_proyecto", "id_especialidad_proyecto").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("resultado_final") == "No Apto").alias("no_aptos"),
     )
@@ -154,9 +164,9 @@ def approx_distinct_students_by_campus_of(model: RosterModel, lg_k: int = 14) ->
     one sketch per task. lg_k = 14 gives about 0.8 % standard error.
     """
     sketches = (
-        model.alumnos.filter(F.col("id_promocion").isNotNull())
+        model.distinct_lines.filter(F.col("id_promocion").isNotNull())
         .groupBy("id_promocion")
-        .agg(F.hll_sketch_agg("email_alumno", lg_k).alias("sketch"))
+        .agg(F.hll_sketch_agg("Email", lg_k).alias("sketch"))
     )
     campuses = model.campus
     return (
@@ -214,7 +224,7 @@ def pass_rate_by_campus_track_of(model: RosterModel) -> DataFrame:
 def pass_rate_by_staff_of(model: RosterModel) -> DataFrame:
     totals = cohort_grade_totals(model)
     return (
-        model.profesor_promocion.join(totals, "id_promocion", "left")
+        model.staff_pairs.join(totals, "id_promocion", "left")
         .groupBy("id_profesor")
         .agg(
             F.count(F.lit(1)).alias("cohorts"),
@@ -246,10 +256,10 @@ def students_without_results_of(model: RosterModel) -> DataFrame:
 
 
 def cohort_completion_of(model: RosterModel) -> DataFrame:
-    tallies = student_tallies(model)
-    flags = [c for c in tallies.columns if c.startswith("complete_")]
+    students = placed_tallies(model)
+    flags = [c for c in students.columns if c.startswith("complete_")]
     per_cohort = (
-        tallies.filter(F.col("id_promocion").isNotNull())
+        students
         .groupBy("id_promocion")
         .agg(
             F.count(F.lit(1)).alias("students"),
@@ -272,7 +282,7 @@ def cohort_completion_of(model: RosterModel) -> DataFrame:
 
 
 def cohorts_without_staff_of(model: RosterModel) -> DataFrame:
-    staffed = model.profesor_promocion.select("id_promocion")
+    staffed = model.staff_links.select("id_promocion")
     return (
         model.promocion.join(staffed, "id_promocion", "left_anti")
         .join(cohort_head_counts(model), "id_promocion", "left")
@@ -285,7 +295,7 @@ def cohorts_without_staff_of(model: RosterModel) -> DataFrame:
 
 def staff_load_of(model: RosterModel) -> DataFrame:
     per_staff = (
-        model.profesor_promocion.join(cohort_head_counts(model), "id_promocion", "left")
+        model.staff_pairs.join(cohort_head_counts(model), "id_promocion", "left")
         .groupBy("id_profesor")
         .agg(
             F.count(F.lit(1)).alias("cohorts"),
@@ -302,7 +312,7 @@ def staff_load_of(model: RosterModel) -> DataFrame:
 def role_mix_per_cohort_of(model: RosterModel) -> DataFrame:
     role = F.col("rol_profesor")
     return (
-        model.profesor_promocion.join(model.profesores.select("id_profesor", "rol_profesor"), "id_profesor")
+        model.staff_pairs.join(model.profesores.select("id_profesor", "rol_profesor"), "id_profesor")
         .groupBy("id_promocion")
         .agg(
             F.count_if(role == "LI").alias("li_staff"),

@@ -97,16 +97,19 @@ def stack_rosters(ds: DataFrame, fs: DataFrame) -> DataFrame:
     )
 
 
+def with_cohort(stacked: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Each line with the cohort that the manifest gives its file, null if none."""
+    return stacked.join(manifest.select("source_file", "id_promocion"), "source_file", "left")
+
+
 def number_roster_lines(stacked: DataFrame, manifest: DataFrame) -> DataFrame:
     """Attach each line's manifest cohort and number distinct lines 1..N.
 
     Order: cohort (nulls last), file, line. Captured copies of a line are
     collapsed in the same shuffle that numbers them.
     """
-    cohorts = manifest.select("source_file", "id_promocion")
-    with_cohort = stacked.join(cohorts, "source_file", "left")
     return dense_ids(
-        with_cohort,
+        with_cohort(stacked, manifest),
         "id_alumno",
         order_by=["id_promocion", "source_file", "line_no"],
         bucket_by=[
@@ -119,11 +122,11 @@ def number_roster_lines(stacked: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def valid_grades(
-    keyed: DataFrame, projects: DataFrame, carry: tuple[str, ...] = ()
+    lines: DataFrame, projects: DataFrame, carry: tuple[str, ...] = ("id_alumno",)
 ) -> DataFrame:
-    """Valid grades of catalogued projects: (id_alumno, *carry, id_proyecto, ...).
+    """Valid grades of catalogued projects: (*carry, id_proyecto, ...).
 
-    ``carry`` names columns of the keyed roster (such as the student's name
+    ``carry`` names columns of the roster lines (such as the student's id, name
     or cohort) to keep on every grade row. Taking them along while
     unpivoting means reports never join grades back to students.
     """
@@ -133,13 +136,13 @@ def valid_grades(
             F.col("id_especialidad").alias("id_especialidad_proyecto"),
         )
     )
-    ids = ["id_alumno", *carry]
-    cols = [c for c in grade_columns(keyed) if c not in ids]
+    ids = list(carry)
+    cols = [c for c in grade_columns(lines) if c not in ids]
     if not cols:
-        cells = keyed.select(*ids, F.lit(None).cast("string").alias("nombre_proyecto"),
+        cells = lines.select(*ids, F.lit(None).cast("string").alias("nombre_proyecto"),
                              F.lit(None).cast("string").alias("cell")).limit(0)
     else:
-        cells = keyed.select(*ids, *cols).unpivot(ids, cols, "nombre_proyecto", "cell")
+        cells = lines.select(*ids, *cols).unpivot(ids, cols, "nombre_proyecto", "cell")
     return (
         cells.filter(F.col("cell").isin(*GRADES))
         .join(catalog, "nombre_proyecto")
@@ -199,8 +202,8 @@ def staff_cohort_links(keyed_staff: DataFrame, cohorts: DataFrame) -> DataFrame:
     )
 
 
-def build_bridge(keyed_staff: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """Distinct (staff id, cohort) pairs numbered by first occurrence.
+def staff_cohort_pairs(keyed_staff: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Distinct (id_profesor, id_promocion, first_line).
 
     Every id of a name links to every cohort any line of that name matches.
     The join runs name-level cohort sets against name-level ids, so it
@@ -208,14 +211,22 @@ def build_bridge(keyed_staff: DataFrame, cohorts: DataFrame) -> DataFrame:
     product of a repeated name.
     """
     ids = keyed_staff.select("Nombre", "id_profesor").filter(F.col("Nombre").isNotNull())
-    pairs = staff_cohort_links(keyed_staff, cohorts).join(ids, "Nombre").select(
+    return staff_cohort_links(keyed_staff, cohorts).join(ids, "Nombre").select(
         "id_profesor", "id_promocion", "first_line"
     )
+
+
+def build_bridge(keyed_staff: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """The staff-to-cohort pairs numbered by first occurrence.
+
+    Each first line is a bucket of its own, cut further by staff id, so a name
+    on many lines is numbered by many tasks.
+    """
     numbered = dense_ids(
-        pairs,
+        staff_cohort_pairs(keyed_staff, cohorts),
         "id_profesor_promocion",
         order_by=["first_line", "id_profesor", "id_promocion"],
-        bucket_by=[block_of("first_line")],
+        bucket_by=[F.col("first_line"), block_of("id_profesor")],
     )
     return numbered.select("id_profesor_promocion", "id_profesor", "id_promocion")
 
@@ -278,6 +289,19 @@ class RosterModel:
             )
         return self._kept(lines)
 
+    @cached_property
+    def distinct_lines(self) -> DataFrame:
+        """Distinct cleaned roster lines with id_promocion and layout, without ids.
+
+        Counts and totals need no numbering: captured copies collapse in one
+        aggregate, which reads only the columns that a report uses.
+        """
+        if self.materialize:
+            return self.roster_lines
+        stacked = stack_rosters(self.inputs.roster_ds, self.inputs.roster_fs)
+        lines = with_cohort(stacked, self.inputs.roster_manifest)
+        return lines.dropDuplicates(["id_promocion", "source_file", "line_no"])
+
     @cached_property
     def staff_lines(self) -> DataFrame:
         """Distinct cleaned staff lines with id_profesor."""
@@ -321,9 +345,14 @@ class RosterModel:
         return valid_grades(
             self.roster_lines.withColumnRenamed("Nombre", "nombre_alumno"),
             self.proyectos,
-            carry=("nombre_alumno", "id_promocion"),
+            carry=("id_alumno", "nombre_alumno", "id_promocion"),
         )
 
+    @cached_property
+    def anonymous_grades(self) -> DataFrame:
+        """Valid grades with their student's cohort only, for totals."""
+        return valid_grades(self.distinct_lines, self.proyectos, carry=("id_promocion",))
+
     @cached_property
     def profesores(self) -> DataFrame:
         return self.staff_lines.select(
@@ -337,6 +366,13 @@ class RosterModel:
     def profesor_promocion(self) -> DataFrame:
         return self._kept(build_bridge(self.staff_lines, self.inputs.cohort_catalog))
 
+    @cached_property
+    def staff_pairs(self) -> DataFrame:
+        """(id_profesor, id_promocion) of the bridge, without its ids."""
+        if self.materialize:
+            return self.profesor_promocion.select("id_profesor", "id_promocion")
+        return staff_cohort_pairs(self.staff_lines, self.inputs.cohort_catalog).drop("first_line")
+
     @cached_property
     def staff_links(self) -> DataFrame:
         """Distinct (staff name, cohort) links: every id of the name holds each one."""

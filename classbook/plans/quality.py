@@ -18,12 +18,12 @@ from classbook.schema import GRADES, LAYOUT_TRACK
 
 def invalid_grade_cells_of(model: RosterModel) -> DataFrame:
     """(nombre_proyecto, raw_value, cells) for non-null cells that are not a valid grade."""
-    lines = model.roster_lines
+    lines = model.distinct_lines
     cols = grade_columns(lines)
     catalog = model.proyectos.select("nombre_proyecto")
     return (
-        lines.select("id_alumno", *cols)
-        .unpivot(["id_alumno"], cols, "nombre_proyecto", "raw_value")
+        lines.select(*cols)
+        .unpivot([], cols, "nombre_proyecto", "raw_value")
         .filter(F.col("raw_value").isNotNull() & ~F.col("raw_value").isin(*GRADES))
         .join(catalog, "nombre_proyecto", "left_semi")
         .groupBy("nombre_proyecto", "raw_value")
@@ -74,7 +74,7 @@ def repeated_staff_names_of(model: RosterModel) -> DataFrame:
         F.col("staff_ids") >= 2
     )
     links = (
-        model.profesor_promocion.join(named.select("id_profesor", "nombre_profesor"), "id_profesor")
+        model.staff_pairs.join(named.select("id_profesor", "nombre_profesor"), "id_profesor")
         .groupBy("nombre_profesor")
         .agg(
             F.count_distinct("id_promocion").alias("cohorts"),
@@ -94,7 +94,7 @@ def unmapped_roster_files_of(model: RosterModel) -> DataFrame:
     Lines are counted per file first, so every later join works on one row
     per file.
     """
-    files = model.roster_lines.groupBy("source_file", "layout").agg(
+    files = model.distinct_lines.groupBy("source_file", "layout").agg(
         F.count(F.lit(1)).alias("lines")
     )
     listed = model.inputs.roster_manifest.select(
@@ -124,7 +124,7 @@ def late_roster_lines_of(model: RosterModel) -> DataFrame:
         "id_promocion", "fecha_comienzo"
     )
     return (
-        model.roster_lines.select("source_file", "line_no", "id_promocion", "received_at")
+        model.distinct_lines.select("source_file", "line_no", "id_promocion", "received_at")
         .join(starts, "id_promocion")
         .filter(F.col("received_at") > F.col("fecha_comienzo").cast("timestamp_ntz"))
         .select(
@@ -161,7 +161,7 @@ def roster_cohort_drift_of(model: RosterModel) -> DataFrame:
         F.col("nombre_campus").alias("__campus"),
         F.col("fecha_comienzo").alias("__start"),
     )
-    lines = model.roster_lines.select(
+    lines = model.distinct_lines.select(
         "source_file", "line_no", "id_promocion", "Promocion", "Campus", "Fecha_inicio"
     ).join(cohorts, "id_promocion")
     month = map_values(F.col("Promocion"), MONTH_SHORT)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from classbook.plans import reports
+from classbook.plans import analytics, reports
 from classbook.plans.model import RosterModel
 from tests.builders import clean_inputs
 
@@ -34,3 +34,12 @@ def test_table_counts(model):
 def test_no_student_is_orphaned_or_on_a_wrong_track(model):
     assert reports.orphan_students_report(model).count() == 0
     assert reports.track_mismatches_report(model).count() == 0
+
+
+@pytest.mark.parametrize(
+    "report", [reports.result_summary_report, reports.students_per_cohort_report, analytics.pass_rate_by_cohort_of]
+)
+def test_totals_read_each_roster_once_and_number_nothing(spark, small_dir, report):
+    plan = report(RosterModel.from_folder(spark, small_dir))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan
+    assert plan.count("Union") == 1
