@@ -257,6 +257,16 @@ def jaccard_groups(
         .applyInArrow(bound, "id long, root long")
         .union(held.join(large, "cell").select("id", "root"))
     )
+    return verified_groups(source, base, classes, near, k=k, percent=percent).toDF(key, "n_shingles", "component_id")
+
+
+def verified_groups(source: DataFrame, base: DataFrame, classes: DataFrame, near: DataFrame, *, k: int, percent: int) -> DataFrame:
+    """(id, n, component) of every row of ``base``, by links between sets that are compared in full.
+
+    ``source`` holds (id, text), ``base`` the size ``n`` and hashes ``h`` and ``g`` of each set, and
+    ``classes`` the ``member`` that stands for all equal sets. ``near`` links (id, root) members
+    that may be similar; only what hangs together in it is compared.
+    """
     members = components(near, "id", "root").select(F.col("id").alias("member"), F.col("component").alias("cell")).checkpoint()
 
     def keep_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -282,7 +292,5 @@ def jaccard_groups(
     groups = components(links, "id", "root").select(F.col("id").alias("member"), "component")
     grouped = classes.join(groups, "member", "left").select("h", "g", F.coalesce("component", "member").alias("component"))
     return base.join(grouped, ["h", "g"], "left").select(
-        F.col("id").alias(key),
-        F.col("n").alias("n_shingles"),
-        F.when((F.col("n") > 0) & F.col("id").isNotNull(), F.col("component")).otherwise(F.col("id")).alias("component_id"),
+        "id", "n", F.when((F.col("n") > 0) & F.col("id").isNotNull(), F.col("component")).otherwise(F.col("id")).alias("component")
     )

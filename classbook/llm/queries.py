@@ -16,6 +16,7 @@ from classbook.llm import (
     embedding_links,
     licenses,
     merge_dropout,
+    minhash,
     ngram_join,
     packing,
     sentence_spans,
@@ -65,6 +66,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_join.jaccard_groups(_table(spark, folder, "documents"), k=3, percent=90)
 
 
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near copies among the documents, found by fingerprint bands."""
+    return minhash.near_copies(_table(spark, folder, "documents"))
+
+
 def clean_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without passages that an earlier document holds."""
     return sentence_spans.remove_repeated_spans(_table(spark, folder, "documents"))

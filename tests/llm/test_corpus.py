@@ -105,8 +105,12 @@ def test_multikey_order_sorts_rows():
     assert words[suffix_dedup.multikey_order(words)].tolist() == sorted(words.tolist())
 
 
-@pytest.mark.parametrize("k, percent", [(3, 90), (5, 80)])
-def test_jaccard_groups_match_brute_force(docs, no_docs, k, percent):
+@pytest.mark.parametrize("find, k, percent", [
+    (lambda df: ngram_join.jaccard_groups(df, k=3, percent=90), 3, 90),
+    (lambda df: ngram_join.jaccard_groups(df, k=5, percent=80), 5, 80),
+    (minhash.near_copies, 5, 80),
+])
+def test_similar_documents_match_brute_force(docs, no_docs, find, k, percent):
     def shingles(text):
         words = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").split()
         return {tuple(words[i : i + k]) for i in range(max(1, len(words) - k + 1))} if words else set()
@@ -116,9 +120,9 @@ def test_jaccard_groups_match_brute_force(docs, no_docs, k, percent):
         (a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
     want = groups_of(pairs, sets)
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in ngram_join.jaccard_groups(docs, k=k, percent=percent).collect()}
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in find(docs).collect()}
     assert got == {i: (len(s), want[i]) for i, s in sets.items()}
-    assert ngram_join.jaccard_groups(no_docs).count() == 0
+    assert find(no_docs).count() == 0
 
 
 def test_embedding_links_match_brute_force(spark):
