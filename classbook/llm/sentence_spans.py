@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from classbook.llm.hot_keys import look_up
 from classbook.llm.texts import large_text
 
 MIN_SENTENCES = 3
@@ -105,10 +106,13 @@ def remove_repeated_spans(df: DataFrame, *, key: str = "doc_id", text: str = "te
     spans = source.mapInArrow(find, f"key {kind}, mark long, start int, end int")
     place = F.struct(F.col("key").alias("k"), F.col("start").alias("s"))
     repeated = (
-        spans.groupBy("mark").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last")
+        spans.groupBy("mark")
+        .agg(F.count("mark").alias("n"), F.min(place).alias("first"), F.max(place).alias("last"))
+        .filter("first != last")
+        .drop("last")
     )
     later = (
-        spans.join(repeated.select("mark", "first"), "mark")
+        look_up(spans, repeated, "mark", count="n", spread=F.xxhash64("key", "start", "mark"))
         .filter(place != F.col("first"))
         .groupBy("key")
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))

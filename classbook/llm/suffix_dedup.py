@@ -27,13 +27,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from classbook.llm.hot_keys import look_up
 from classbook.llm.texts import buffers, byte_codes, large_text, mix, rolling, slices, span_hash
 
 LENGTH = 200
 GRAM = 64
 REACH = LENGTH - GRAM + 1  # grams in a window
 STRIP = 16
-HOT_GRAMS = 512  # at most so many grams are looked up by broadcast
 _SIDE = np.uint64(0xFFFFFFFF)
 
 
@@ -223,19 +223,9 @@ def remove_repeated_strings(
         .agg(F.count("gram").alias("n"), F.min("around").alias("low"), F.max("around").alias("high"))
         .filter("n > 1")
         .select("gram", "n", (F.col("low") != F.col("high")).alias("mixed"))
-        .checkpoint()
     )
-    # Grams with more than 1/HOT_GRAMS of all places are fewer than HOT_GRAMS. Their places stay
-    # spread over the tasks: they look for the hash of their row, which is no gram.
-    total = repeated.agg(F.sum("n")).first()[0] or 0
-    hot = repeated.filter(F.col("n") > total // HOT_GRAMS).select("gram", F.col("mixed").alias("hot"))
     own = (
-        elected.select("row", "gram")
-        .join(F.broadcast(hot), "gram", "left")
-        .withColumn("sought", F.when(F.col("hot").isNull(), F.col("gram")).otherwise(F.col("row")))
-        .join(repeated.select(F.col("gram").alias("sought"), "mixed"), "sought", "left")
-        .select("row", "gram", F.coalesce("hot", "mixed").alias("mixed"))
-        .filter("mixed is not null")
+        look_up(elected.select("row", "gram"), repeated, "gram", count="n", spread=F.col("row"))
         .groupBy("row")
         .agg(F.collect_set(F.when(F.col("mixed"), F.col("gram"))).alias("mixed"), F.collect_set(F.when(~F.col("mixed"), F.col("gram"))).alias("same"))
         .checkpoint()
