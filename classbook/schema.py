@@ -29,6 +29,13 @@ FS_GRADE_HEADERS = [
     "Proyecto_FullSatck",
 ]
 
+# Headers of the text files that rosters and staff are delivered in.
+CSV_HEADERS = {
+    "roster_ds": [*ROSTER_COMMON, *[c for c in DS_GRADE_HEADERS if c != "Proyecto_Extra"]],
+    "roster_fs": [*ROSTER_COMMON, *FS_GRADE_HEADERS],
+    "staff_roster": ["Nombre", "Rol", "Vertical", "Promocion", "Campus", "Modalidad"],
+}
+
 # Header repairs applied wherever the header is present.
 HEADER_REPAIRS = {"Proyecto_FullSatck": "Proyecto_FullStack", "Vertical": "Curso"}
 

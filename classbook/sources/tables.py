@@ -10,8 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from classbook.schema import INPUT_SCHEMAS
+from classbook.schema import CSV_HEADERS, INPUT_SCHEMAS
+from classbook.sources.delimited import read_delimited
 
 
 class Inputs:
@@ -56,3 +58,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_inputs(spark: SparkSession, folder: str) -> Inputs:
     """The eight input tables of ``folder``, read lazily."""
     return Inputs(lambda name: read_table(spark, folder, name))
+
+
+def read_csv_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The ``;``-separated files under ``{folder}/{name}/`` as the input table ``name``.
+
+    ``source_file`` is the name of a line's file and ``line_no`` its line, the
+    header being line 1. Columns that the files do not have are null.
+    """
+    header = CSV_HEADERS[name]
+    lines = read_delimited(spark, f"{folder.rstrip('/')}/{name}", header)
+    known = {
+        "source_file": F.url_decode(F.element_at(F.split("file_path", "/"), -1)),
+        "line_no": F.col("line_in_file") + 1,
+        **{c: F.col(c) for c in header},
+    }
+    return lines.select(
+        *[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in INPUT_SCHEMAS[name].fields]
+    )
+
+
+def read_csv_inputs(spark: SparkSession, csv_folder: str, folder: str) -> Inputs:
+    """Rosters and staff from text files, the catalogs and the manifest from ``folder``."""
+    return Inputs(
+        lambda name: read_csv_table(spark, csv_folder, name) if name in CSV_HEADERS else read_table(spark, folder, name)
+    )

@@ -31,3 +31,27 @@ def test_report_jobs_write_parquet(spark, small_dir):
     assert spark.read.parquet(os.path.join(out, "conteo_tablas")).count() == 8
     assert run(spark, ["checks", "--input", small_dir, "--out", os.path.join(out, "checks")]) == 0
     assert spark.read.parquet(os.path.join(out, "checks")).count() > 0
+
+
+def test_load_job_reads_text_files(spark):
+    folder, files = write_inputs(spark, clean_inputs(spark)), tempfile.mkdtemp(prefix="classbook-files-")
+    # Invented students and staff, in both roster layouts.
+    common = "Nombre;Email;Promocion;Fecha_inicio;Campus;"
+    texts = {
+        "roster_ds/clase_1.csv": common + "Proyecto_HLF;Proyecto_EDA;Proyecto_BBDD;Proyecto_ML;Proyecto_Deployment\n"
+        "Ana Uno;Ana_Uno@example.org;Septiembre;18/09/2023;Madrid;Apto;No Apto;Apto;NA;Apto\n"
+        "Bea Dos;bea@example.org;Septiembre;18/09/2023;Madrid;Apto;;;;\n",
+        "roster_fs/clase_3.csv": common + "Proyecto_WebDev;Proyecto_FrontEnd;Proyecto_Backend;Proyecto_React;Proyecto_FullSatck\n"
+        "Dani Tres;dani@example.org;Septiembre;18/09/2023;Madrid;Apto;Apto;Apto;Apto;No Apto\n",
+        "staff_roster/claustro.csv": "Nombre;Rol;Vertical;Promocion;Campus;Modalidad\nProfe Uno;TA;DS;Septiembre;Madrid;Online\n",
+    }
+    for name, text in texts.items():
+        os.makedirs(os.path.dirname(os.path.join(files, name)), exist_ok=True)
+        with open(os.path.join(files, name), "w", encoding="utf-8") as out:
+            out.write(text)
+    target = tempfile.mkdtemp(prefix="classbook-target-")
+    assert run(spark, ["load", "--input", folder, "--csv", files, "--target", target]) == 0
+    model = published_model(spark, target)
+    students = [tuple(r) for r in model["alumnos"].orderBy("id_alumno").collect()]
+    assert students == [(1, "Ana Uno", "ana_uno@example.org", 1), (2, "Bea Dos", "bea@example.org", 1), (3, "Dani Tres", "dani@example.org", 3)]
+    assert model["resultados"].count() == 10 and model["profesor_promocion"].count() == 1
