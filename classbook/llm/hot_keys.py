@@ -2,29 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEYS = 512
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, *, count: str, spread: Column) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, key: str, *, count: str) -> DataFrame:
     """The rows whose ``key`` is in ``table``, with the other columns of the table.
 
     The table has one row per key, and in ``count`` how many rows hold it. Keys on
     more than 1/``HOT_KEYS`` of the counted rows are fewer than ``HOT_KEYS``, so
-    those are broadcast; their rows travel by ``spread``, a hash that no key
-    equals, and no task gets them all.
+    those are broadcast and their rows stay where they are; only the others are
+    shuffled. The table is written once, the rows are read twice.
     """
     table = table.checkpoint()
     total = table.agg(F.sum(count)).first()[0] or 0
-    values = F.struct(*[c for c in table.columns if c not in (key, count)])
-    hot = table.filter(F.col(count) > total // HOT_KEYS).select(key, values.alias("hot"))
-    return (
-        rows.join(F.broadcast(hot), key, "left")
-        .withColumn("sought", F.when(F.col("hot").isNull(), F.col(key)).otherwise(spread))
-        .join(table.select(F.col(key).alias("sought"), values.alias("found")), "sought", "left")
-        .withColumn("found", F.coalesce("hot", "found"))
-        .filter("found is not null")
-        .select(*rows.columns, "found.*")
-    )
+    hot = table.filter(F.col(count) > total // HOT_KEYS).drop(count)
+    rest = rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(table.drop(count), key)
+    return rest.unionByName(rows.join(F.broadcast(hot), key))

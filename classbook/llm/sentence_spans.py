@@ -112,7 +112,7 @@ def remove_repeated_spans(df: DataFrame, *, key: str = "doc_id", text: str = "te
         .drop("last")
     )
     later = (
-        look_up(spans, repeated, "mark", count="n", spread=F.xxhash64("key", "start", "mark"))
+        look_up(spans, repeated, "mark", count="n")
         .filter(place != F.col("first"))
         .groupBy("key")
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))

@@ -225,7 +225,7 @@ def remove_repeated_strings(
         .select("gram", "n", (F.col("low") != F.col("high")).alias("mixed"))
     )
     own = (
-        look_up(elected.select("row", "gram"), repeated, "gram", count="n", spread=F.col("row"))
+        look_up(elected.select("row", "gram"), repeated, "gram", count="n")
         .groupBy("row")
         .agg(F.collect_set(F.when(F.col("mixed"), F.col("gram"))).alias("mixed"), F.collect_set(F.when(~F.col("mixed"), F.col("gram"))).alias("same"))
         .checkpoint()
