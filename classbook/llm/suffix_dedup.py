@@ -230,7 +230,6 @@ def remove_repeated_strings(
         .agg(F.collect_set(F.when(F.col("mixed"), F.col("gram"))).alias("mixed"), F.collect_set(F.when(~F.col("mixed"), F.col("gram"))).alias("same"))
         .checkpoint()
     )
-    joined = source.join(own, "row", "left")
 
     def surroundings(with_text: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -275,9 +274,10 @@ def remove_repeated_strings(
         if held:
             yield pa.RecordBatch.from_pydict(compare_bucket(pa.Table.from_batches(held)))
 
-    marked = joined.filter("mixed is not null").select("row", "text", "mixed", "same")
+    marked = source.join(own, "row")
     contexts = (
-        marked.mapInArrow(surroundings(True), "gram long, around long, lead int, around_text binary")
+        marked.select("row", "text", "mixed", "same")
+        .mapInArrow(surroundings(True), "gram long, around long, lead int, around_text binary")
         .groupBy("gram", "around")
         .agg(F.count("gram").alias("times"), F.first("lead").alias("lead"), F.first("around_text").alias("around_text"))
     )
@@ -302,6 +302,7 @@ def remove_repeated_strings(
         .select("gram", "around", "first", F.col("first").alias("last"))
     )
     windows = found.filter("last >= 0").select("gram", "around", "first", "last").union(across)
+    # With all columns of the source, so that the last join below reads the same shuffled texts.
     places = marked.mapInArrow(surroundings(False), "row long, gram long, around long, start int, windows int")
     spans = (
         places.filter("windows > 0")
@@ -336,7 +337,7 @@ def remove_repeated_strings(
 
     schema = f"key {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
     schema += "".join(f", {c} {t}" for c, t in extra.items())
-    cleaned = joined.select("row", "key", "text", *extra).join(spans, "row", "left").select("key", "text", "spans", *extra)
+    cleaned = source.join(spans, "row", "left").select("key", "text", "spans", *extra)
     return cleaned.mapInArrow(remove, schema).toDF(
         key, "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept", *carry
     )
