@@ -261,6 +261,7 @@ class RosterModel:
     def __init__(self, inputs: Inputs, materialize: bool = False):
         self.inputs = inputs
         self.materialize = materialize
+        self._copies: list[str] = []
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, materialize: bool = False) -> RosterModel:
@@ -271,8 +272,21 @@ class RosterModel:
             return df
         path = storage.job_dir(df.sparkSession, "materialized", uuid.uuid4().hex)
         df.write.parquet(path)
+        self._copies.append(path)
         return df.sparkSession.read.parquet(path)
 
+    def remove_copies(self) -> None:
+        """Delete the frames that this model wrote; it and what was built on it are used up."""
+        while self._copies:
+            storage.remove_own(self.inputs.roster_ds.sparkSession, self._copies.pop())
+
+    def settle(self, result: DataFrame) -> DataFrame:
+        """``result`` computed and stored now, so that the written frames can go."""
+        path = storage.job_dir(result.sparkSession, "results", uuid.uuid4().hex)
+        result.write.parquet(path)
+        self.remove_copies()
+        return result.sparkSession.read.parquet(path)
+
     # --- keyed intermediates -------------------------------------------
     @cached_property
     def roster_lines(self) -> DataFrame:

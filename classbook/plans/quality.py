@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classbook.functions import MONTH_SHORT, map_values
-from classbook.plans.model import RosterModel, as_timestamp, cohort_key, grade_columns
-from classbook.plans.model_sql import over_model
+from classbook.functions.text import WHITESPACE
+from classbook.plans.model import RosterModel, as_timestamp, clean, cohort_key, grade_columns
+from classbook.plans.model_sql import WHITESPACE_SQL, over_model
 from classbook.schema import GRADES, LAYOUT_TRACK
 
 
@@ -68,6 +69,30 @@ def unmatched_staff_assignments_of(model: RosterModel) -> DataFrame:
     ).filter(F.col("reason").isNotNull())
 
 
+def staff_campus_conflicts_of(model: RosterModel) -> DataFrame:
+    """Staff lines and the cohorts of another campus that their cohort key reaches.
+
+    Campus names are compared without case and surrounding white space.
+    """
+    def folded(c: str) -> F.Column:
+        return F.btrim(F.lower(F.col(c)), F.lit(WHITESPACE))
+
+    lines = clean(model.inputs.staff_roster).dropDuplicates(["source_file", "line_no"])
+    cohorts = model.inputs.cohort_catalog.join(model.campus, "id_campus").select(
+        F.col("nombre_promocion").alias("cohort_key"), "id_promocion", "nombre_campus"
+    )
+    return (
+        lines.filter(F.col("Nombre").isNotNull())
+        .withColumn("cohort_key", cohort_key())
+        .join(cohorts, "cohort_key")
+        .filter(folded("Campus") != folded("nombre_campus"))
+        .select(
+            "source_file", "line_no", "id_promocion", F.col("Nombre").alias("nombre_profesor"),
+            F.col("Campus").alias("campus_profesor"), "nombre_campus",
+        )
+    )
+
+
 def repeated_staff_names_of(model: RosterModel) -> DataFrame:
     named = model.profesores.filter(F.col("nombre_profesor").isNotNull())
     ids = named.groupBy("nombre_profesor").agg(F.count(F.lit(1)).alias("staff_ids")).filter(
@@ -214,6 +239,11 @@ def unmatched_staff_assignments(spark: SparkSession, folder: str) -> DataFrame:
     return unmatched_staff_assignments_of(_model(spark, folder))
 
 
+def staff_campus_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Staff lines that the load links to a cohort on another campus."""
+    return staff_campus_conflicts_of(_model(spark, folder))
+
+
 def repeated_staff_names(spark: SparkSession, folder: str) -> DataFrame:
     """Staff names on several lines, and the links the name match multiplies."""
     return repeated_staff_names_of(_model(spark, folder))
@@ -258,7 +288,17 @@ FROM staff_keys s
 WHERE NOT EXISTS (SELECT 1 FROM matches m WHERE m.source_file = s.source_file AND m.line_no = s.line_no)
 """)
 
-REPEATED_STAFF_NAMES_SQL = over_model("""
+STAFF_CAMPUS_CONFLICTS_SQL = over_model(f"""
+SELECT s.source_file, s.line_no, c.id_promocion, s.Nombre AS nombre_profesor,
+       s.Campus AS campus_profesor, k.nombre_campus
+FROM staff_keys s
+JOIN cohort_catalog c ON c.nombre_promocion = s.cohort_key
+JOIN campus k ON k.id_campus = c.id_campus
+WHERE s.Nombre IS NOT NULL
+  AND lower(trim(s.Campus, {WHITESPACE_SQL})) <> lower(trim(k.nombre_campus, {WHITESPACE_SQL}))
+""")
+
+REPEATED_STAFF_NAMES_SQL =over_model("""
 SELECT p.nombre_profesor, p.staff_ids,
        (SELECT COUNT(DISTINCT pp.id_promocion) FROM profesor_promocion pp JOIN profesores x USING (id_profesor)
         WHERE x.nombre_profesor = p.nombre_profesor) AS cohorts,
