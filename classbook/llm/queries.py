@@ -51,9 +51,14 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
 
 
+def token_batches(docs: DataFrame) -> DataFrame:
+    """The training batch of each document, with lengths in tokens."""
+    return packing.pack(token_counts.count_tokens(docs, _vocabulary("byte_bpe_50k.json")), F.col("n_tokens"))
+
+
 def packed_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The training batch of each document, with lengths in words."""
-    return packing.pack(_table(spark, folder, "documents"), packing.n_words(F.col("text")))
+    """The training batch of each document of the folder."""
+    return token_batches(_table(spark, folder, "documents"))
 
 
 def dropout_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from classbook.llm import cotraining, ngram_join, packing, suffix_dedup
-from classbook.llm.queries import wanted_labels
+from classbook.llm import cotraining, ngram_join, suffix_dedup
+from classbook.llm.queries import token_batches, wanted_labels
 from classbook.sources.storage import job_dir
 
 
@@ -43,7 +43,7 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training batch of each document."""
-    return packing.pack(docs, packing.n_words(F.col("text")))
+    return token_batches(docs)
 
 
 STAGES = [

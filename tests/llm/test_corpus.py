@@ -15,6 +15,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from classbook.llm import (
     cotraining,
     embedding_links,
@@ -23,6 +24,7 @@ from classbook.llm import (
     minhash,
     ngram_join,
     packing,
+    queries,
     sentence_spans,
     suffix_dedup,
     token_counts,
@@ -202,6 +204,14 @@ def test_batches_fit_the_budget(docs, no_docs):
     assert packing.pack(no_docs, F.length("text")).count() == 0
 
 
+def test_batches_are_measured_in_tokens(spark, docs, tmp_path):
+    library = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    want = {i: len(library.encode(t or "", add_special_tokens=False)) for i, t in enumerate(odd_texts())}
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for batches in (queries.packed_batches(spark, str(tmp_path)), corpus_pipeline.pack_batches(spark, docs, str(tmp_path))):
+        assert {r["doc_id"]: r["length"] for r in batches.collect()} == want
+
+
 def test_later_copies_of_a_passage_go(spark):
     rng = random.Random(9)
     passage = " ".join(prose(rng, 12).replace(".", "") + "." for _ in range(5))
