@@ -1,10 +1,11 @@
 """Removal of passages that repeat across documents, by runs of sentences.
 
-From every sentence of every text starts a run: as many consecutive sentences
-as it takes to have ``MIN_SENTENCES`` and ``MIN_WORDS``, or ``LONG_WORDS`` in
-fewer sentences. Runs are hashed and grouped over all texts. The first place
-of a run (smallest key, then position) stays; sentences that any later place
-covers go.
+From every sentence of every text starts a run, and at every sentence ends one:
+as many consecutive sentences as it takes to have ``MIN_SENTENCES`` and
+``MIN_WORDS``, or ``LONG_WORDS`` in fewer sentences. Together they cover any
+repeated passage of that size up to both its ends. Runs are hashed and grouped
+over all texts. The first place of a run (smallest key, then position) stays;
+sentences that any later place covers go.
 """
 
 from __future__ import annotations
@@ -32,16 +33,17 @@ def runs(text: str) -> Iterator[tuple[int, int, int]]:
     sentences = SENTENCE.findall(text)
     marks = b"".join([xxhash.xxh64_digest(s.strip()) for s in sentences])
     sizes = [len(s.split()) for s in sentences]
-    end = total = 0
-    for start, size in enumerate(sizes):
-        while end < len(sizes) and not _enough(end - start, total):
-            total += sizes[end]
-            end += 1
-        if not _enough(end - start, total):
-            return
-        mark = xxhash.xxh64_intdigest(marks[8 * start : 8 * end])
-        yield mark - (1 << 63), start, end
-        total -= size
+    start = total = 0
+    for end, size in enumerate(sizes, 1):
+        total += size
+        first = start
+        while _enough(end - start, total):
+            total -= sizes[start]
+            start += 1
+        # Starts whose shortest run ends here, or else the nearest start that a run ending here reaches back to.
+        for begin in range(max(0, min(first, start - 1)), start):
+            mark = xxhash.xxh64_intdigest(marks[8 * begin : 8 * end])
+            yield mark - (1 << 63), begin, end
 
 
 def _enough(sentences: int, words: int) -> bool:

@@ -223,6 +223,31 @@ def test_later_copies_of_a_passage_go(spark):
     assert sentence_spans.remove_repeated_spans(df.limit(0)).count() == 0
 
 
+def test_repeated_passages_go_up_to_their_last_sentence(spark):
+    def sentence(name, n):
+        return " ".join(f"{name}{i}" for i in range(n)) + "."
+
+    passage = f"{sentence('a', 45)} {sentence('b', 44)}"
+    rows = [(1, f"{sentence('c', 9)} {passage} {sentence('d', 9)}"), (2, f"{sentence('e', 9)} {passage} {sentence('f', 9)}")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in sentence_spans.remove_repeated_spans(df).collect()}
+    assert got == {1: rows[0][1], 2: f"{sentence('e', 9)} {sentence('f', 9)}"}
+
+
+def test_runs_are_the_shortest_from_each_start_and_to_each_end():
+    rng = random.Random(4)
+    for _ in range(50):
+        sizes = [rng.choice([1, 5, 12, 30, 44, 45, 60]) for _ in range(rng.randint(0, 12))]
+        n = len(sizes)
+        long_enough = {
+            (a, b) for a in range(n) for b in range(a + 1, n + 1)
+            if sum(sizes[a:b]) >= 45 or b - a >= 3 and sum(sizes[a:b]) >= 25
+        }
+        want = {(a, b) for a, b in long_enough if (a, b - 1) not in long_enough or (a + 1, b) not in long_enough}
+        got = [(a, b) for _, a, b in sentence_spans.runs(" ".join("w " * (k - 1) + "w." for k in sizes))]
+        assert sorted(got) == sorted(want)
+
+
 def test_licences_by_phrase_and_by_notice(spark, no_docs):
     texts = [
         "Code. Released under the MIT-License; mit license", "Licensed under CC BY-NC 4.0.", "permit license", None, "",
