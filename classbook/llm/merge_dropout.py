@@ -2,19 +2,23 @@
 
 A merge agenda holds every pair of neighbouring symbols that forms a known
 piece; the best-scored pair merges first, the leftmost among equals. With
-dropout, a keyed hash of the candidate decides whether it is skipped, so one
-seed always gives the same segmentation and another seed a different one.
-Every segmentation decodes to the same text. Pieces never hold a word mark
-after another character, so text is cut into words and each distinct
-one is segmented once per task.
+dropout, each try to merge is skipped with the same probability. The skips are
+drawn along the text from the seed and the row's key and text, so a word is
+split anew wherever it stands, one seed always gives the same segmentation and
+another seed a different one. Every segmentation decodes to the same text.
+Pieces never hold a word mark after another character, so text is cut into
+words. How a word splits follows from which of its tries are skipped; each
+task remembers that, not what was drawn.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from math import log, log1p
+from random import Random
 
 import pyarrow as pa
 import sentencepiece
@@ -25,7 +29,8 @@ from pyspark.sql import functions as F
 from classbook.llm.texts import large_text
 
 MARK = "▁"  # stands for a space inside pieces
-KEPT_CHUNKS = 300_000
+KEPT_CHUNKS = 1_000_000
+REPEATED_CHUNK = 24  # longer ones rarely recur with the same skips
 LONG_CHUNK = 100
 NEVER = float("inf")
 LETTER = "[A-Za-zÀ-ÖØ-öø-ɏ]"
@@ -51,36 +56,39 @@ class DropoutCodec:
         self.bytes = [p.replace(MARK, " ").encode() for p in self.pieces]
         for byte, i in self.byte_ids.items():
             self.bytes[i] = bytes([byte])
-        self.limit = int(dropout * 2**64)
-        self.seed = seed
+        self.dropout, self.seed = dropout, seed
+        self.spread = 1 / log1p(-dropout) if 0 < dropout < 1 else 0.0
+        self.draws = Random()
         self.chunks = re.compile(f"\\n+|{MARK}*{LETTER}+(?![^{MARK}.,;:!?\\n])|{MARK}*[^{MARK}\\n]+|{MARK}+")
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str | tuple[str, tuple[int, ...]], tuple[list[int], int]] = {}
 
-    def skipped(self, at: int, pair: str) -> bool:
-        return self.limit > 0 and xxhash.xxh64_intdigest(f"{at}{pair}", self.seed) < self.limit
+    def until_skip(self) -> float:
+        """How many tries on the next skipped one is, at least 1."""
+        return int(log(1 - self.draws.random()) * self.spread) + 1 if self.dropout > 0 else NEVER
 
-    def merge_short(self, chunk: str) -> list[str]:
+    def merge_short(self, chunk: str, skips: Collection[int]) -> tuple[list[str], int]:
         """The agenda as a plain list of pair scores, which is fastest for words."""
         score = self.order.get
-        parts, at = list(chunk), list(range(len(chunk)))
+        parts, tries = list(chunk), 0
         agenda = [score(chunk[i : i + 2], NEVER) for i in range(len(chunk) - 1)]
         while agenda and (best := min(agenda)) < NEVER:
             i = agenda.index(best)
             pair = parts[i] + parts[i + 1]
-            if self.skipped(at[i], pair):
+            tries += 1
+            if tries in skips:
                 agenda[i] = NEVER
                 continue
             parts[i] = pair
-            del parts[i + 1], at[i + 1], agenda[i]
+            del parts[i + 1], agenda[i]
             if i:
                 agenda[i - 1] = score(parts[i - 1] + pair, NEVER)
             if i < len(agenda):
                 agenda[i] = score(pair + parts[i + 1], NEVER)
-        return parts
+        return parts, tries
 
-    def merge_long(self, chunk: str) -> list[str]:
+    def merge_long(self, chunk: str, skips: Collection[int]) -> tuple[list[str], int]:
         """The agenda as a heap, for chunks whose length would make scans slow."""
-        order = self.order
+        order, tries = self.order, 0
         parts: list[str | None] = list(chunk)
         end = len(parts)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
@@ -89,7 +97,10 @@ class DropoutCodec:
         while agenda:
             _, i, pair = heappop(agenda)
             j = after[i]
-            if parts[i] is None or j >= end or parts[i] + parts[j] != pair or self.skipped(i, pair):
+            if parts[i] is None or j >= end or parts[i] + parts[j] != pair:
+                continue
+            tries += 1
+            if tries in skips:
                 continue
             parts[i], parts[j] = pair, None
             k = after[i] = after[j]
@@ -100,33 +111,60 @@ class DropoutCodec:
             h = before[i]
             if h >= 0 and (wider := parts[h] + pair) in order:
                 heappush(agenda, (order[wider], h, wider))
-        return [p for p in parts if p is not None]
+        return [p for p in parts if p is not None], tries
 
-    def segment(self, chunk: str) -> list[int]:
-        """Ids of one chunk after running the agenda."""
-        parts = (self.merge_short if len(chunk) <= LONG_CHUNK else self.merge_long)(chunk)
+    def segment(self, chunk: str, skips: Collection[int]) -> tuple[list[int], int]:
+        """Ids of one chunk after running the agenda without the tries numbered in ``skips``, and the number of tries."""
+        parts, tries = (self.merge_short if len(chunk) <= LONG_CHUNK else self.merge_long)(chunk, skips)
         out: list[int] = []
         for part in parts:
             found = self.ids.get(part)
             out.extend([found] if found is not None else [self.byte_ids[b] for b in part.encode()])
-        return out
-
-    def encode(self, text: str) -> list[int]:
-        """Ids of the whole text. The mark itself, where a text holds it, becomes its bytes."""
+        return out, tries
+
+    def remembered(self, chunk: str, skips: tuple[int, ...]) -> tuple[list[int], int]:
+        entry = (chunk, skips) if skips else chunk
+        found = self.known.get(entry)
+        if found is None:
+            if len(self.known) > KEPT_CHUNKS:
+                self.known.clear()
+            found = self.known[entry] = self.segment(chunk, skips)
+        return found
+
+    def draw(self, chunk: str, skip: float) -> tuple[list[int], float]:
+        """Ids of a chunk whose first skipped try is number ``skip``, and that number for what follows it."""
+        if len(chunk) > REPEATED_CHUNK:
+            drawn = set()
+            while skip < 3 * len(chunk):  # each merge offers two new pairs at most
+                drawn.add(skip)
+                skip += self.until_skip()
+            return self.segment(chunk, drawn)[0], self.until_skip()
+        skips: tuple[int, ...] = ()
+        ids, tries = self.remembered(chunk, skips)
+        while skip <= tries:
+            skips += (skip,)
+            skip += self.until_skip()
+            ids, tries = self.remembered(chunk, skips)
+        return ids, skip - tries
+
+    def encode(self, text: str, row: int = 0) -> list[int]:
+        """Ids of the whole text, with the skips of that row. The mark itself, where a text holds it, becomes its bytes."""
         out: list[int] = []
         if not text:
             return out
-        known = self.known
+        self.draws.seed(xxhash.xxh64_intdigest(str(row), self.seed))
+        known, skip = self.known.get, self.until_skip()
         for k, part in enumerate(text.split(MARK)):
             if k:
                 out.extend(self.byte_ids[b] for b in MARK.encode())
             marked = part.replace(" ", MARK)
             for chunk in self.chunks.findall(marked if k else MARK + marked):
-                ids = known.get(chunk)
-                if ids is None:
-                    if len(known) > KEPT_CHUNKS:
-                        known.clear()
-                    ids = known[chunk] = self.segment(chunk)
+                found = known(chunk)
+                if found is not None and found[1] < skip:
+                    ids = found[0]
+                    skip -= found[1]
+                else:
+                    ids, skip = self.draw(chunk, skip)
                 out += ids
         return out
 
@@ -151,7 +189,8 @@ def encode_texts(
     """(key, n_tokens, tokens, lossless) for each whole text.
 
     One seed always gives the same tokens; a training job passes another seed
-    for each epoch to see other segmentations. Without dropout the tokens are
+    for each epoch to see other segmentations. Rows that differ in key or text
+    are segmented independently. Without dropout the tokens are
     the model's own. ``lossless`` says that the tokens
     decode to the same text. Null texts count as empty and have no tokens;
     repeated rows stay; other columns are not returned.
@@ -164,7 +203,7 @@ def encode_texts(
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
                 strings = large_text(part.column(1)).to_pylist()
-                tokens = [own.encode(s) for s in strings]
+                tokens = [own.encode(s, row) for s, row in zip(strings, part.column(2).to_pylist())]
                 same = [own.decode(t) == s for t, s in zip(tokens, strings)]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -177,7 +216,8 @@ def encode_texts(
                 )
 
     schema = f"key {kind}, n_tokens long, tokens array<int>, lossless boolean"
-    found = df.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).mapInArrow(run, schema)
+    source = df.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    found = source.withColumn("row", F.xxhash64("key", "text")).mapInArrow(run, schema)
     return found.withColumnRenamed("key", key)
 
 

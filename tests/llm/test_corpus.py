@@ -188,6 +188,31 @@ def test_dropout_tokens_decode_to_the_text(docs, no_docs):
     assert merge_dropout.encode_texts(no_docs, path).count() == 0
 
 
+def test_dropout_splits_a_word_anew_at_each_place(spark):
+    path = vocabulary("piece_bpe_32k.model")
+    df = spark.createDataFrame([(1, "department " * 2000), (2, "department " * 2000)], "doc_id long, text string")
+    first, second = (r["tokens"] for r in merge_dropout.encode_texts(df, path, dropout=0.1, seed=1).orderBy("doc_id").collect())
+    assert first != second
+    codec = merge_dropout.codec(path, 0.1, 1)
+    splits = Counter(" ".join(codec.pieces[i] for i in first).replace(" ▁", "\n▁").split("\n"))
+    whole, tries = codec.segment("▁department", ())
+    assert len(splits) > 10 and len(whole) == 1
+    # The whole word stays where no try is skipped, or where another order of merges leads to it.
+    assert splits["▁department"] > 0.9**tries * 2000 - 100
+
+
+def test_remembered_splits_equal_drawn_ones():
+    codec = merge_dropout.DropoutCodec(vocabulary("piece_bpe_32k.model"), 0.3, 1)
+    for row in range(200):
+        codec.draws.seed(row)
+        ids, _ = codec.draw("▁department", codec.until_skip())
+        codec.draws.seed(row)
+        skips = [codec.until_skip()]
+        while skips[-1] < 40:
+            skips.append(skips[-1] + codec.until_skip())
+        assert ids == codec.segment("▁department", skips)[0]
+
+
 def test_boundaries_have_the_least_padding():
     lengths, counts = np.array([8, 16, 24, 80, 88, 400]), np.array([5, 1, 7, 3, 9, 1])
     ends = packing.boundaries(lengths, counts, 3)
