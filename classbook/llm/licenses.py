@@ -1,6 +1,7 @@
-"""Licence notices found by position-aligned rare words, in SQL expressions only.
+"""Licence notices and texts found by position-aligned rare words, in SQL expressions only.
 
-An index holds the words of short licence notices with their positions. A text
+An index holds the words of short licence notices, and of passages that only
+one licence has, with their positions. A text
 that holds a notice has many of its words at one common offset, so hits are
 joined to the index by word and counted by (text, notice, offset). Words weigh
 by their rarity among all texts; an alignment must include one of the notice's
@@ -13,23 +14,73 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Wordings that projects commonly use to state their licence: label, notice, key phrase.
+# Wordings by which texts state a licence, and passages of the licences' own texts and headers: label,
+# wording, key phrase. In wordings _ stands for a word that varies; key phrases are regular expressions.
 NOTICES = [
     ("mit", "released under the mit license", "mit license"),
     ("mit", "licensed under the mit license", "mit license"),
-    ("apache", "licensed under the apache license version 2 0", "apache license"),
-    ("gpl", "this work is licensed under the gnu general public license version 3", "general public license"),
+    (
+        "mit",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software",
+        "hereby granted free of charge to any person obtaining a copy of this software",
+    ),
+    ("apache", "licensed under the apache license version _ 0", "apache license"),
+    (
+        "apache",
+        "you may not use this file except in compliance with the license you may obtain a copy of the license at "
+        "http www apache org licenses license",
+        "apache org licenses license",
+    ),
+    (
+        "apache",
+        "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable",
+        "each contributor hereby grants to you a perpetual",
+    ),
+    ("gpl", "this work is licensed under the gnu general public license version _", "general public license"),
+    (
+        "gpl",
+        "verbatim copies of the program s source code as you receive it in any medium provided that you conspicuously",
+        "verbatim copies of the program s source code",
+    ),
     ("lgpl", "licensed under the gnu lesser general public license", "lesser general public license"),
-    ("cc-by", "licensed under cc by 4 0", "cc by 4 0"),
-    ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
-    ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
-    ("bsd", "licensed under the bsd 3 clause license", "bsd 3 clause"),
+    (
+        "lgpl",
+        "verbatim copies of the library s complete source code as you receive it in any medium provided that you conspicuously",
+        "verbatim copies of the library s complete source code",
+    ),
+    ("cc-by", "cc by _", "cc by [0-9]+"),
+    ("cc-by", "creative commons attribution _", "creative commons attribution (?:[0-9]+|international|license)"),
+    ("cc-by-sa", "cc by sa", "cc by sa"),
+    ("cc-by-sa", "creative commons attribution sharealike", "creative commons attribution sharealike"),
+    ("cc-by-nc", "cc by nc", "cc by nc"),
+    ("cc-by-nc", "creative commons attribution noncommercial", "creative commons attribution noncommercial"),
+    ("bsd", "bsd _ clause", "bsd (?:[0-9]|two|three) clause"),
+    ("bsd", "_ clause bsd", "(?:[0-9]|two|three) clause bsd"),
+    ("bsd", "bsd license", "bsd license"),
+    (
+        "bsd",
+        "redistribution and use in source and binary forms with or without modification are permitted",
+        "redistribution and use in source and binary forms",
+    ),
     ("mpl", "subject to the terms of the mozilla public license", "mozilla public license"),
+    (
+        "mpl",
+        "each contributor hereby grants you a world wide royalty free non exclusive license",
+        "each contributor hereby grants you a world wide",
+    ),
+    (
+        "isc",
+        "for any purpose with or without fee is hereby granted provided that the above copyright notice",
+        "this software for any purpose with or without fee is hereby granted provided",
+    ),
 ]
 # Phrases that name a licence by themselves.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 # Left out of the index: they stand in most texts.
-COMMON_WORDS = ("by", "is", "of", "terms", "the", "this", "to", "under", "work")
+COMMON_WORDS = (
+    "_", "a", "above", "and", "any", "are", "as", "at", "by", "each", "for", "in", "is", "it", "no", "not", "of", "or", "s", "that",
+    "terms", "the", "this", "to", "under", "use", "with", "without", "work", "you",
+)
 MIN_SCORE = 0.6
 RARE_WORDS = 3
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F&&[^A-Z]]+"

@@ -286,6 +286,24 @@ def test_licences_by_phrase_and_by_notice(spark, no_docs):
     assert licenses.scan_licenses(no_docs).count() == 0
 
 
+def test_licences_by_their_own_text_and_in_other_versions(spark):
+    texts = {
+        "mit": "# Permission is hereby granted, free of charge, to any person obtaining\n# a copy of this software and associated files",
+        "bsd": "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that",
+        "apache": "You may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0",
+        "gpl": "You may convey verbatim copies of the Program's source code as you receive it, in any medium, provided that",
+        "lgpl": "distribute verbatim copies of the Library's complete source code as you receive it, in any medium, provided",
+        "mpl": "Each Contributor hereby grants You a world-wide, royalty-free, non-exclusive license",
+        "isc": "distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright",
+        "": "Permission is hereby granted to use the binary forms of this source.",
+    }
+    named = [("bsd", "BSD 2-Clause"), ("bsd", "Licensed under the BSD 3-Clause License"), ("cc-by", "CC BY 3.0"), ("cc-by-sa", "CC BY-SA 3.0")]
+    rows = [*texts.items(), *named]
+    df = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(df).collect()}
+    assert got == {i: label for i, (label, _) in enumerate(rows)}
+
+
 def test_classifier_tells_held_out_junk(spark, no_docs):
     rng = random.Random(2)
     rows = [(i, prose(rng, 60) + (" awful### stuff$$$" * 6 if i % 3 == 0 else ""), f"s{i % 4}", "en") for i in range(600)]
