@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,7 +83,7 @@ def page_rows(columns: Sequence[pa.Array], sizes: np.ndarray) -> Rows:
     codes = [np.floor(np.log2(np.maximum(sizes, 1)) * 2).astype(np.uint64)]
     for column in columns:
         values = column.cast(pa.large_string()).fill_null("").dictionary_encode()
-        marks = [hash_text(v) for v in values.dictionary.to_pylist()]
+        marks = [xxhash.xxh64_intdigest(v) for v in values.dictionary.to_pylist()]
         codes.append(np.array([*marks, 0], np.uint64)[values.indices.to_numpy()])
     features = [mix(c + np.uint64(i + 1)) for i, c in enumerate(codes)]
     features.append(mix(sum(codes[1:], np.zeros(len(sizes), np.uint64))))
@@ -90,10 +91,6 @@ def page_rows(columns: Sequence[pa.Array], sizes: np.ndarray) -> Rows:
     return Rows(index.astype(np.int64).ravel(), np.arange(len(sizes) + 1) * len(features))
 
 
-def hash_text(value: str) -> int:
-    return int.from_bytes(value.encode()[-8:].rjust(8, b"\0"), "big") ^ len(value) << 32
-
-
 def fit(rows: Rows, target: np.ndarray, weight: np.ndarray, telling: float = 3.5, epochs: int = 60) -> np.ndarray:
     """Weights of a regularised logistic model (last entry: bias), by adaptive gradient steps.
 

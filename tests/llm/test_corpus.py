@@ -11,6 +11,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -304,6 +305,12 @@ def test_licences_by_their_own_text_and_in_other_versions(spark):
     assert got == {i: label for i, (label, _) in enumerate(rows)}
 
 
+def test_sources_with_equal_endings_are_different_features():
+    rows = cotraining.page_rows([pa.array(["blog.example.com", "news.example.com"])], np.array([100, 100]))
+    first, second = (rows.index[a:b] for a, b in zip(rows.at, rows.at[1:]))
+    assert first[0] == second[0] and (first[1:] != second[1:]).all()
+
+
 def test_classifier_tells_held_out_junk(spark, no_docs):
     rng = random.Random(2)
     rows = [(i, prose(rng, 60) + (" awful### stuff$$$" * 6 if i % 3 == 0 else ""), f"s{i % 4}", "en") for i in range(600)]
