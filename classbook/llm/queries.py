@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from classbook.llm import (
     cotraining,
     embedding_links,
+    language_model,
+    lexical_search,
     licenses,
     merge_dropout,
     minhash,
@@ -95,3 +97,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each document is worth training on, and the verdict."""
     labels = wanted_labels(_table(spark, folder, "labels"))
     return cotraining.classify(_table(spark, folder, "documents"), labels).select("doc_id", "score", "kept")
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a model of four fifths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scored = language_model.score_texts(_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -7,6 +7,7 @@ cost per word is a few array operations. Slices are cut by size
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -16,7 +17,6 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-_ASCII_SPACE = [0x20, *range(0x09, 0x0E)]
 
 
 def large_text(column: pa.Array) -> pa.Array:
@@ -89,14 +89,16 @@ def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return (sums[ends] - sums[starts]) * _powers(len(sums))[1][starts]
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hashes, starts, first) of the words between ASCII white space.
+def byte_set(pattern: bytes) -> np.ndarray:
+    """Which of the 256 bytes match a one-byte pattern, as flags."""
+    return np.array([re.fullmatch(pattern, bytes([b]), re.DOTALL) is not None for b in range(256)])
 
-    A-Z count as a-z. ``first[i]`` is the number of words before text ``i``
-    (one more entry than texts).
-    """
-    inside = np.ones(256, bool)
-    inside[_ASCII_SPACE] = False
+
+NOT_SPACE = byte_set(rb"[^\x20\x09-\x0D]")
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """(starts, ends) of the maximal stretches of ``inside`` bytes; none reaches over two texts."""
     here = np.zeros(len(data) + 2, bool)
     here[1:-1] = inside[data]
     starts = here[1:-1] & ~here[:-2]
@@ -105,7 +107,18 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     starts[filled] = here[1:-1][filled]
     last = filled[filled > 0] - 1
     ends[last] = here[1:-1][last]
-    starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+    return np.flatnonzero(starts), np.flatnonzero(ends) + 1
+
+
+def words(
+    data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = NOT_SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes, starts, first) of the words, by default those between ASCII white space.
+
+    A-Z count as a-z. ``first[i]`` is the number of words before text ``i``
+    (one more entry than texts).
+    """
+    starts, ends = word_spans(data, offsets, inside)
     hashes = mix(span_hash(rolling(data, byte_codes(True)), starts, ends))
     return hashes, starts, np.searchsorted(starts, offsets)
 
