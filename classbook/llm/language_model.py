@@ -10,6 +10,8 @@ its texts with it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,20 +19,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classbook.llm.ngram_trie import Trie
-from classbook.llm.texts import buffers, large_text, mix, slices, words
+from classbook.llm.texts import buffers, distinct, large_text, mix, numbered, slices, words
 
 ORDER = 3
-GROUP_BYTES = 32 << 20
+GROUP_BYTES = 16 << 20
+SPREAD_BITS = 17  # of the hashes beyond those that number all bytes: one n-gram in 250,000 shares its count
 START, END = np.uint64(0x517CC1B727220A95), np.uint64(0x2545F4914F6CDD1D)
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Numbers as eight planes of bytes, of which the upper ones are mostly zero and compress away."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Numbers as eight planes of bytes, of which the upper ones are mostly zero, compressed."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * n, "zstd"), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
 def tokens(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -46,13 +52,16 @@ def tokens(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
 
 
-def levels(hashes: np.ndarray, place: np.ndarray, order: int):
-    """(n-gram that ends at each place as a hash, where there is one) for each length up to ``order``."""
+def levels(hashes: np.ndarray, place: np.ndarray, order: int, spare: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(n-gram that ends at each place as a hash, whether there is one) for each length up to ``order``.
+
+    Hashes of two and more tokens leave out the last ``spare`` bits.
+    """
     grams = hashes
     for level in range(order):
         if level:
             grams = mix(np.concatenate([grams[:1], grams[:-1]]) * np.uint64(0x9E3779B97F4A7C15) + hashes)
-        yield grams, place >= level
+        yield grams >> np.uint64(spare if level else 0), place >= level
 
 
 def score_texts(
@@ -71,7 +80,7 @@ def score_texts(
     kind = df.schema[key].dataType.simpleString()
     size = df.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
     n_groups = 1 + size // GROUP_BYTES
-    cuts = np.array([i * 2**64 // n_groups for i in range(1, n_groups)], np.uint64)
+    spare = max(0, 64 - SPREAD_BITS - int(size).bit_length())
     source = df.select(
         F.col(key).alias("key"), F.col(text).cast("string").alias("text"), F.coalesce(learn, F.lit(False)).alias("learn")
     ).withColumn("part", F.pmod(F.xxhash64("key", "text"), F.lit(n_groups)))
@@ -80,11 +89,12 @@ def score_texts(
         hashes, place = tokens(group)
         learnt = np.repeat(group["learn"].to_numpy(), np.diff(np.flatnonzero(place == 0), append=len(place)))
         rows = []
-        for level, (grams, there) in enumerate(levels(hashes, place, order)):
-            own, seen = np.unique(grams[there]), np.sort(grams[there & learnt])
+        for level, (grams, there) in enumerate(levels(hashes, place, order, spare)):
+            own, seen = distinct(grams[there]), np.sort(grams[there & learnt])
             times = np.searchsorted(seen, own, "right") - np.searchsorted(seen, own)
-            edges = [0, *np.searchsorted(own, cuts), len(own)]
-            for i, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
+            top = 64 - (spare if level else 0)
+            edges = np.searchsorted(own, np.array([i * 2**top // n_groups for i in range(1, n_groups)], np.uint64))
+            for i, (a, b) in enumerate(zip([0, *edges], [*edges, len(own)])):
                 if a < b:
                     rows.append((i, level, packed(np.diff(own[a:b], prepend=np.uint64(0))), packed(times[a:b])))
         bucket, level, grams, times = zip(*rows)
@@ -93,30 +103,26 @@ def score_texts(
 
     def add_up(group: pa.Table) -> pa.Table:
         grams = [np.cumsum(unpacked(g), dtype=np.uint64) for g in group["grams"].to_pylist()]
-        every, place = np.unique(np.concatenate(grams), return_inverse=True)
-        times = np.concatenate([unpacked(t) for t in group["times"].to_pylist()]).astype(np.int64)
-        total = np.bincount(place, times, len(every)).astype(np.int64)
-        ends = np.cumsum([len(g) for g in grams])
-        is_word = np.zeros(len(every), bool)
-        for level, g, end in zip(group["level"].to_pylist(), grams, ends):
-            if level == 0:
-                is_word[place[end - len(g) : end]] = True
-        words = np.flatnonzero(is_word & (total > 0) & (every != START))
+        every, _, number = numbered(np.concatenate(grams))
+        times = np.concatenate([unpacked(t) for t in group["times"].to_pylist()])
+        total = np.bincount(number, times, len(every)).astype(np.int64)
+        words = (total > 0) & (every != START) & (group["level"][0].as_py() == 0)
         first = np.arange(len(grams)) == 0
+        own = np.split(total[number], np.cumsum([len(g) for g in grams])[:-1])
         return pa.table(
             {
                 "part": group["part"],
                 "bucket": group["bucket"],
                 "level": group["level"],
-                "totals": [packed(total[place[e - len(g) : e]]) for g, e in zip(grams, ends)],
-                "n_words": np.where(first, len(words), 0),
+                "totals": [packed(t) for t in own],
+                "n_words": np.where(first, np.count_nonzero(words), 0),
                 "n_tokens": np.where(first, total[words].sum(), 0),
             }
         )
 
     sent = source.groupBy("part").applyInArrow(count, "bucket long, part long, level long, grams binary, times binary")
     totals = (
-        sent.groupBy("bucket")
+        sent.groupBy("level", "bucket")
         .applyInArrow(add_up, "part long, bucket long, level long, totals binary, n_words long, n_tokens long")
         .checkpoint()
     )
@@ -127,22 +133,22 @@ def score_texts(
         hashes, place = tokens(texts)
         totals = totals.sort_by([("level", "ascending"), ("bucket", "ascending")])
         trie = None
-        for level, (grams, there) in enumerate(levels(hashes, place, order)):
-            at = np.flatnonzero(there)
-            own, first = np.unique(grams[at], return_index=True)
+        for level, (grams, there) in enumerate(levels(hashes, place, order, spare)):
             held = totals.filter(pc.equal(totals["level"], level))["totals"].to_pylist()
-            times = np.concatenate([unpacked(t) for t in held]).astype(np.int64) if held else np.zeros(0, np.int64)
+            times = np.concatenate([unpacked(t) for t in held] or [np.zeros(0, np.uint64)]).astype(np.int64)
             known = times > 0
             if trie is None:
-                word = np.searchsorted(own, hashes)
+                _, _, word = numbered(grams)
                 base = np.log10((times + 0.5) / mass)[word]
-                number = np.where(known, np.cumsum(known) - 1, -1)[word]
-                trie = Trie(number, times[known], (times[known] + 0.5) / mass, 0.5 / mass)
+                word = np.where(known, np.cumsum(known) - 1, -1)[word]
+                trie = Trie(word, times[known], (times[known] + 0.5) / mass, 0.5 / mass)
             else:
+                at = np.flatnonzero(there)
+                _, first, _ = numbered(grams[at])
                 trie.add(at[first[known]], times[known], there)
         starts = np.flatnonzero(place == 0)
         counted = place > 0
-        sums = [np.add.reduceat(np.where(counted, v, 0), starts) for v in (counted, number >= 0, base, np.log10(trie.scores))]
+        sums = [np.add.reduceat(np.where(counted, v, 0), starts) for v in (counted, word >= 0, base, np.log10(trie.scores))]
         return pa.table(
             {
                 "key": texts["key"],

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from classbook.llm.components import components
 from classbook.llm.embedding_links import roots
-from classbook.llm.texts import buffers, large_text, mix, shingles, slices, words
+from classbook.llm.texts import buffers, distinct, large_text, mix, shingles, slices, words
 
 COUNTS = 256  # coordinates of a point in the tree; fewer would not tell long texts apart
 FANOUT = 16
@@ -134,7 +134,7 @@ def text_sets(texts: pa.Array, k: int) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     hashes, _, first = words(*buffers(texts))
     found, at = shingles(hashes, first, k)
-    return [np.unique(found[a:b]) for a, b in zip(at[:-1], at[1:])]
+    return [distinct(found[a:b]) for a, b in zip(at[:-1], at[1:])]
 
 
 def set_hashes(sets: list[np.ndarray]) -> np.ndarray:

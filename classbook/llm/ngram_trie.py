@@ -2,11 +2,11 @@
 
 Level ``k`` holds the n-grams of ``k`` tokens, as children of their first ``k - 1``.
 A child is named relative to its context: by its place among the tokens that follow
-the context without its first token, which are few. The names of all children of a
-level, shifted by where the names of their parent begin, are one rising
-sequence, as are the pointers from parents to children. Both are stored as
-Elias-Fano sequences: the low bits as they are, the high bits in unary. Smoothed
-probabilities are kept in 16 bits. All levels lie in one memory-mapped file.
+the context without its first token, which are few. Put after the number of its parent,
+these names are one rising sequence for each level, as are the pointers from parents
+to children. Both are stored as Elias-Fano sequences: the low bits as they are, the high
+bits in unary. Smoothed probabilities are kept in 16 bits. All levels lie in one
+memory-mapped file.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import numpy as np
 PROBABILITY_STEP = 1 / 2048  # of a decimal logarithm, so 16 bits reach down to 1e-32
 TRUST = 0.5  # largest weight of a context's own counts
 HALF_TRUST = 2.0  # occurrences of a context that give it half of that weight
+STEP = 1 << 14  # places looked up at a time, so that intermediate results stay in the processor's cache
 
 
 class RisingNumbers:
@@ -56,13 +57,21 @@ class RisingNumbers:
         return (self._select(places, True) - places << self.shift) | self.low[places].astype(np.int64)
 
     def find(self, values: np.ndarray) -> np.ndarray:
-        """The place of each value, or -1: of the numbers with its high part, the first whose low part is not below."""
-        top = values >> self.shift
-        inside = np.flatnonzero((top >= 0) & (top <= (len(self.high) * 64 - self.n - 2)))
-        top, out = top[inside], np.full(len(values), -1)
-        stop = self._select(top, False) - top
-        start = np.where(top > 0, self._select(np.maximum(top - 1, 0), False) - top + 1, 0)
-        low, end = (values[inside] & (1 << int(self.shift)) - 1), stop.copy()
+        """The place of each value, or -1.
+
+        Of the numbers with its high part, it is the first whose low part is not below.
+        """
+        top = np.minimum(values >> self.shift, len(self.high) * 64 - self.n - 65)
+        bit = np.where(top > 0, self._select(np.maximum(top - 1, 0), False) + 1, 0)
+        start = bit - top
+        # As many numbers have this high part as set bits follow.
+        word, at = bit >> 6, (bit & 63).astype(np.uint64)
+        clear = ~(self.high[word] >> at | self.high[word + 1] << np.uint64(1) << (np.uint64(63) - at))
+        size = np.bitwise_count((clear & -clear) - np.uint64(1)).astype(np.int64)
+        stop = start + size
+        full = np.flatnonzero(size == 64)
+        stop[full] = self._select(top[full], False) - top[full]
+        low, end = values & (1 << int(self.shift)) - 1, stop.copy()
         open_rows = np.flatnonzero(start < end)
         while len(open_rows):
             middle = start[open_rows] + end[open_rows] >> 1
@@ -70,10 +79,8 @@ class RisingNumbers:
             start[open_rows[below]] = middle[below] + 1
             end[open_rows[~below]] = middle[~below]
             open_rows = open_rows[start[open_rows] < end[open_rows]]
-        hit = np.flatnonzero(start < stop)
-        hit = hit[self.low[start[hit]] == low[hit]]
-        out[inside[hit]] = start[hit]
-        return out
+        held = self.low[np.minimum(start, self.n - 1)] if self.n else low + 1
+        return np.where((start < stop) & (held == low), start, -1)
 
 
 def mapped(values: np.ndarray, file) -> np.ndarray:
@@ -83,7 +90,7 @@ def mapped(values: np.ndarray, file) -> np.ndarray:
     at = file.seek(0, 2)
     file.write(values.tobytes())
     file.flush()
-    return np.memmap(file, values.dtype, "r", at, values.shape)
+    return np.memmap(file, values.dtype, "r", at, values.shape).view(np.ndarray)
 
 
 class Level(NamedTuple):
@@ -120,23 +127,23 @@ class Trie:
         self.file = tempfile.TemporaryFile()
         self.nodes = [words]
         codes = quantised(unigram)
-        self.levels = [Level(None, codes, counts, np.zeros(0, np.int64))]
-        self.pointers: list[RisingNumbers] = []
-        self.begin = np.arange(len(counts)) * len(counts)  # where the names under each n-gram begin
-        self.scores = np.full(len(words), unseen)
-        self.scores[words >= 0] = probability(codes[words[words >= 0]])
-
-    def names(self, at: np.ndarray) -> np.ndarray:
-        """The names of the n-grams of the next length that end at these places."""
-        parent, name = self.nodes[-1][at - 1], self.nodes[-1][at]
-        if self.pointers:
-            name = name - self.pointers[-1][self.levels[-1].shorter[parent]]
-        return self.begin[parent] + name
+        self.levels = [Level(None, codes, counts, np.zeros(len(counts), np.int64))]
+        self.starts = self.pointers = np.zeros(1, np.int64)  # the words follow the empty context
+        self.width = len(counts)
+        self.scores = np.where(words >= 0, probability(codes)[words] if len(codes) else unseen, unseen)
+
+    def names(self, at: np.ndarray, starts: np.ndarray | RisingNumbers) -> np.ndarray:
+        """The names of the n-grams of the next length that end at these places.
+
+        ``starts`` tells where the children of each shorter context begin.
+        """
+        parent = self.nodes[-1][at - 1]
+        return parent * self.width + self.nodes[-1][at] - starts[self.levels[-1].shorter[parent]]
 
     def add(self, at: np.ndarray, counts: np.ndarray, possible: np.ndarray) -> None:
         """The next level; ``possible`` marks the places with enough tokens before them."""
         top, last = self.levels[-1], self.nodes[-1]
-        names = self.names(at)
+        names = self.names(at, self.starts)
         order = np.argsort(names)
         at, counts = at[order], counts[order]
         parent, shorter = last[at - 1], last[at]
@@ -145,18 +152,17 @@ class Trie:
 
         asked = np.flatnonzero(possible)
         asked = asked[last[asked - 1] >= 0]
-        score = smoothed(0, top.counts[last[asked - 1]], self.scores[asked])
-        found = np.full(len(asked), -1)
-        named = np.flatnonzero(last[asked] >= 0)
-        found[named] = level.names.find(self.names(asked[named]))
-        score[found >= 0] = probability(level.codes[found[found >= 0]])
-        self.scores[asked] = score
         node = np.full(len(last), -1)
-        node[asked] = found
-
-        pointers = RisingNumbers(np.searchsorted(parent, np.arange(len(top.codes) + 1)), self.file)
-        followers = pointers[shorter + 1] - pointers[shorter]
-        self.begin = np.cumsum(followers) - followers
+        for i in range(0, len(asked), STEP):
+            part = asked[i : i + STEP]
+            self.scores[part] = smoothed(0, top.counts[last[part - 1]], self.scores[part])
+            part = part[last[part] >= 0]
+            found = level.names.find(self.names(part, self.pointers))
+            part, found = part[found >= 0], found[found >= 0]
+            self.scores[part], node[part] = probability(level.codes[found]), found
+
+        self.starts = np.searchsorted(parent, np.arange(len(top.codes) + 1))
+        self.pointers = RisingNumbers(self.starts, self.file)
+        self.width = int(np.diff(self.starts).max(initial=1))
         self.levels.append(level)
-        self.pointers.append(pointers)
         self.nodes.append(node)

@@ -77,6 +77,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct numbers."""
+    values = np.sort(values)
+    return values[np.concatenate([values[:1] == values[:1], values[1:] != values[:-1]])]
+
+
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(sorted distinct numbers, one place of each, which of them each value is)."""
+    order = np.argsort(values)
+    held = values[order]
+    new = np.concatenate([held[:1] == held[:1], held[1:] != held[:-1]])
+    number = np.empty(len(values), np.int64)
+    number[order] = np.cumsum(new) - 1
+    return held[new], order[new], number
+
+
 def rolling(data: np.ndarray, table: np.ndarray) -> np.ndarray:
     """Prefix sums from which :func:`span_hash` takes the hash of any span."""
     sums = np.zeros(len(data) + 1, np.uint64)
