@@ -22,7 +22,8 @@ from classbook.llm.ngram_trie import Trie
 from classbook.llm.texts import buffers, distinct, large_text, mix, numbered, slices, words
 
 ORDER = 3
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
+GROUPS_A_RANGE = 4  # a range of hashes is added up from about as much text as so many groups hold
 SPREAD_BITS = 17  # of the hashes beyond those that number all bytes: one n-gram in 250,000 shares its count
 START, END = np.uint64(0x517CC1B727220A95), np.uint64(0x2545F4914F6CDD1D)
 
@@ -64,6 +65,34 @@ def levels(hashes: np.ndarray, place: np.ndarray, order: int, spare: int) -> Ite
         yield grams >> np.uint64(spare if level else 0), place >= level
 
 
+def vocabulary(texts: DataFrame) -> tuple[int, int]:
+    """(distinct tokens, tokens) of all texts, each with an end."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+
+        def own_words() -> pa.RecordBatch:
+            found = distinct(np.concatenate(held))
+            found = found[found != START]
+            times = np.zeros(len(found), np.int64)
+            times[0] = n
+            return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], names=["word", "n"])
+
+        for batch in batches:
+            if len(batch):
+                hashes, place = tokens(pa.Table.from_batches([batch]))
+                held.append(distinct(hashes))
+                n += np.count_nonzero(place)
+            if sum(map(len, held)) > 1 << 20:
+                yield own_words()
+                held, n = [], 0
+        if held:
+            yield own_words()
+
+    found = texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return tuple(found.agg(F.count("word"), F.coalesce(F.sum("n"), F.lit(0))).first())
+
+
 def score_texts(
     df: DataFrame, learn: Column, *, key: str = "doc_id", text: str = "text", order: int = ORDER
 ) -> DataFrame:
@@ -80,6 +109,7 @@ def score_texts(
     kind = df.schema[key].dataType.simpleString()
     size = df.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
     n_groups = 1 + size // GROUP_BYTES
+    n_ranges = -(-n_groups // GROUPS_A_RANGE)
     spare = max(0, 64 - SPREAD_BITS - int(size).bit_length())
     source = df.select(
         F.col(key).alias("key"), F.col(text).cast("string").alias("text"), F.coalesce(learn, F.lit(False)).alias("learn")
@@ -93,7 +123,7 @@ def score_texts(
             own, seen = distinct(grams[there]), np.sort(grams[there & learnt])
             times = np.searchsorted(seen, own, "right") - np.searchsorted(seen, own)
             top = 64 - (spare if level else 0)
-            edges = np.searchsorted(own, np.array([i * 2**top // n_groups for i in range(1, n_groups)], np.uint64))
+            edges = np.searchsorted(own, np.array([i * 2**top // n_ranges for i in range(1, n_ranges)], np.uint64))
             for i, (a, b) in enumerate(zip([0, *edges], [*edges, len(own)])):
                 if a < b:
                     rows.append((i, level, packed(np.diff(own[a:b], prepend=np.uint64(0))), packed(times[a:b])))
@@ -103,11 +133,9 @@ def score_texts(
 
     def add_up(group: pa.Table) -> pa.Table:
         grams = [np.cumsum(unpacked(g), dtype=np.uint64) for g in group["grams"].to_pylist()]
-        every, _, number = numbered(np.concatenate(grams))
+        _, _, number = numbered(np.concatenate(grams))
         times = np.concatenate([unpacked(t) for t in group["times"].to_pylist()])
-        total = np.bincount(number, times, len(every)).astype(np.int64)
-        words = (total > 0) & (every != START) & (group["level"][0].as_py() == 0)
-        first = np.arange(len(grams)) == 0
+        total = np.bincount(number, times).astype(np.int64)
         own = np.split(total[number], np.cumsum([len(g) for g in grams])[:-1])
         return pa.table(
             {
@@ -115,18 +143,12 @@ def score_texts(
                 "bucket": group["bucket"],
                 "level": group["level"],
                 "totals": [packed(t) for t in own],
-                "n_words": np.where(first, np.count_nonzero(words), 0),
-                "n_tokens": np.where(first, total[words].sum(), 0),
             }
         )
 
     sent = source.groupBy("part").applyInArrow(count, "bucket long, part long, level long, grams binary, times binary")
-    totals = (
-        sent.groupBy("level", "bucket")
-        .applyInArrow(add_up, "part long, bucket long, level long, totals binary, n_words long, n_tokens long")
-        .checkpoint()
-    )
-    n_words, n_tokens = totals.agg(F.coalesce(F.sum("n_words"), F.lit(0)), F.coalesce(F.sum("n_tokens"), F.lit(0))).first()
+    totals = sent.groupBy("level", "bucket").applyInArrow(add_up, "part long, bucket long, level long, totals binary")
+    n_words, n_tokens = vocabulary(source.filter("learn"))
     mass = n_tokens + 0.5 * (n_words + 1)
 
     def score(texts: pa.Table, totals: pa.Table) -> pa.Table:

@@ -148,7 +148,7 @@ class Trie:
         at, counts = at[order], counts[order]
         parent, shorter = last[at - 1], last[at]
         codes = quantised(smoothed(counts, top.counts[parent], probability(top.codes[shorter])))
-        level = Level(RisingNumbers(names[order], self.file), *(mapped(a, self.file) for a in (codes, counts, shorter)))
+        level = Level(RisingNumbers(names[order], self.file), *(mapped(a, self.file) for a in (codes, counts.astype(np.uint32), shorter.astype(np.uint32))))
 
         asked = np.flatnonzero(possible)
         asked = asked[last[asked - 1] >= 0]
