@@ -158,16 +158,16 @@ def score_texts(
         for level, (grams, there) in enumerate(levels(hashes, place, order, spare)):
             held = totals.filter(pc.equal(totals["level"], level))["totals"].to_pylist()
             times = np.concatenate([unpacked(t) for t in held] or [np.zeros(0, np.uint64)]).astype(np.int64)
-            known = times > 0
             if trie is None:
+                known = times > 0
                 _, _, word = numbered(grams)
                 base = np.log10((times + 0.5) / mass)[word]
                 word = np.where(known, np.cumsum(known) - 1, -1)[word]
                 trie = Trie(word, times[known], (times[known] + 0.5) / mass, 0.5 / mass)
             else:
                 at = np.flatnonzero(there)
-                _, first, _ = numbered(grams[at])
-                trie.add(at[first[known]], times[known], there)
+                _, first, number = numbered(grams[at])
+                trie.add(at, number, at[first], times)
         starts = np.flatnonzero(place == 0)
         counted = place > 0
         sums = [np.add.reduceat(np.where(counted, v, 0), starts) for v in (counted, word >= 0, base, np.log10(trie.scores))]

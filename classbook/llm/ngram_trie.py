@@ -117,8 +117,8 @@ def probability(codes: np.ndarray) -> np.ndarray:
 class Trie:
     """The probability of each token of a sequence after the longest known context.
 
-    Built level by level: :meth:`add` takes one place of each known n-gram of the
-    next length, and how often it occurs. Then ``nodes[-1]`` tells the n-gram of that
+    Built level by level: :meth:`add` takes the n-grams of the next length and how
+    often each occurs. Then ``nodes[-1]`` tells the n-gram of that
     length that ends at each place, or -1, and ``scores`` the probabilities so far.
     """
 
@@ -140,9 +140,15 @@ class Trie:
         parent = self.nodes[-1][at - 1]
         return parent * self.width + self.nodes[-1][at] - starts[self.levels[-1].shorter[parent]]
 
-    def add(self, at: np.ndarray, counts: np.ndarray, possible: np.ndarray) -> None:
-        """The next level; ``possible`` marks the places with enough tokens before them."""
+    def add(self, ends: np.ndarray, number: np.ndarray, first: np.ndarray, counts: np.ndarray) -> None:
+        """The next level.
+
+        N-grams of its length end at the places ``ends``: at each the one of this ``number``,
+        which occurs ``counts`` times and ends at the place ``first``.
+        """
         top, last = self.levels[-1], self.nodes[-1]
+        known = counts > 0
+        at, counts = first[known], counts[known]
         names = self.names(at, self.starts)
         order = np.argsort(names)
         at, counts = at[order], counts[order]
@@ -150,9 +156,10 @@ class Trie:
         codes = quantised(smoothed(counts, top.counts[parent], probability(top.codes[shorter])))
         level = Level(RisingNumbers(names[order], self.file), *(mapped(a, self.file) for a in (codes, counts.astype(np.uint32), shorter.astype(np.uint32))))
 
-        asked = np.flatnonzero(possible)
-        asked = asked[last[asked - 1] >= 0]
+        # One place of each n-gram is looked up, neighbours in the trie together, and tells the others.
         node = np.full(len(last), -1)
+        asked = np.concatenate([at, first[~known]])
+        asked = asked[last[asked - 1] >= 0]
         for i in range(0, len(asked), STEP):
             part = asked[i : i + STEP]
             self.scores[part] = smoothed(0, top.counts[last[part - 1]], self.scores[part])
@@ -160,6 +167,7 @@ class Trie:
             found = level.names.find(self.names(part, self.pointers))
             part, found = part[found >= 0], found[found >= 0]
             self.scores[part], node[part] = probability(level.codes[found]), found
+        self.scores[ends], node[ends] = self.scores[first][number], node[first][number]
 
         self.starts = np.searchsorted(parent, np.arange(len(top.codes) + 1))
         self.pointers = RisingNumbers(self.starts, self.file)
