@@ -28,12 +28,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classbook.llm.hot_keys import look_up
-from classbook.llm.texts import buffers, byte_codes, large_text, mix, rolling, slices, span_hash
+from classbook.llm.texts import buffers, byte_codes, large_text, mix, numbered, rolling, slices, span_hash
 
 LENGTH = 200
 GRAM = 64
 REACH = LENGTH - GRAM + 1  # grams in a window
 STRIP = 16
+ROWS = 1 << 11  # contexts whose windows are compared at a time
+BUCKET_BYTES = 32 << 20  # of the input for each bucket of suffixes
 _SIDE = np.uint64(0xFFFFFFFF)
 
 
@@ -116,32 +118,42 @@ def compare_bucket(held: pa.Table) -> dict[str, np.ndarray | pa.Array]:
     """
     data, offsets = buffers(held["around_text"].cast(pa.large_binary()).combine_chunks())
     lead, times = held["lead"].to_numpy().astype(np.int64), held["times"].to_numpy()
-    padded = np.concatenate([data, np.zeros(LENGTH, np.uint8)])
-    begin = offsets[:-1] + lead
-    suffix = padded[begin[:, None] + np.arange(LENGTH)]
-    suffix[np.arange(LENGTH) >= (offsets[1:] - begin)[:, None]] = 0
-    order = multikey_order(suffix.view(">u8").astype(np.uint64))
-    lead, times, suffix = lead[order], times[order], suffix[order]
-    start, size = offsets[:-1][order], np.diff(offsets)[order]
-
-    near = common_prefix(suffix[1:], suffix[:-1])
-    best = np.maximum(np.concatenate([[0], near]), np.concatenate([near, [0]]))
+    begin, size = offsets[:-1] + lead, np.diff(offsets)
+    suffix = np.zeros((len(lead), LENGTH), np.uint8)
+    for i in range(LENGTH):
+        inside = begin + i < offsets[1:]
+        suffix[inside, i] = data[begin[inside] + i]
+    order = multikey_order(suffix.view(">u8"))
+    suffix = suffix[order]
+    near = np.concatenate([common_prefix(suffix[i + 1 : i + 1 + ROWS], suffix[i : i + ROWS][: len(suffix) - i - 1]) for i in range(0, len(suffix), ROWS)])
+    best, edge = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+    best[order] = np.maximum(np.concatenate([[0], near]), np.concatenate([near, [0]]))
     best[times > 1] = LENGTH
-    edge = np.maximum(
+    edge[order] = np.maximum(
         np.minimum.accumulate(np.concatenate([[LENGTH], near])),
         np.minimum.accumulate(np.concatenate([[LENGTH], near[::-1]]))[::-1],
     )
-    n_windows = size - LENGTH + 1
-    row = np.repeat(np.arange(len(order)), n_windows)
-    window = np.arange(len(row)) - np.repeat(np.cumsum(n_windows) - n_windows, n_windows)
-    right = LENGTH - (lead[row] - window)  # bytes of the window from the anchor on
-    outer = edge[row] >= right
-    wanted = (best[row] >= right) | outer
-    row, window, outer = row[wanted], window[wanted], outer[wanted]
-    at = start[row] + window
-    sums = rolling(data, byte_codes(False))
-    marks = mix(span_hash(sums, at, at + LENGTH))
-    _, one, code = np.unique(marks, return_index=True, return_inverse=True)
+
+    def windows(a: int, b: int) -> tuple[np.ndarray, ...]:
+        """(context, place, hash, hash of the strip's common string) of the windows of some contexts that need a look."""
+        n_windows = size[a:b] - LENGTH + 1
+        row = np.repeat(np.arange(a, b), n_windows)
+        window = np.arange(len(row)) - np.repeat(np.cumsum(n_windows) - n_windows, n_windows)
+        right = LENGTH - (lead[row] - window)  # bytes of the window from the anchor on
+        wanted = np.maximum(best, edge)[row] >= right
+        row, window, right = row[wanted], window[wanted], right[wanted]
+        at = offsets[row] - offsets[a] + window
+        sums = rolling(data[offsets[a] : offsets[b]], byte_codes(False))
+        core = at + (LENGTH - right) % STRIP
+        outer = edge[row] >= right
+        cores = np.zeros(len(row), np.uint64)
+        cores[outer] = mix(span_hash(sums, core[outer], core[outer] + LENGTH - STRIP + 1))
+        return row, window.astype(np.int32), mix(span_hash(sums, at, at + LENGTH)), cores, outer
+
+    row, window, marks, cores, outer = (
+        np.concatenate(c) for c in zip(*[windows(a, min(a + ROWS, len(size))) for a in range(0, len(size), ROWS)])
+    )
+    _, one, code = numbered(marks)
     count = np.bincount(code, times[row]).astype(np.int64) if len(code) else np.zeros(0, np.int64)
 
     repeated = np.flatnonzero(count[code] > 1)
@@ -155,9 +167,8 @@ def compare_bucket(held: pa.Table) -> dict[str, np.ndarray | pa.Array]:
     asked = np.sort(one[outer[one]])
     left = lead[row[asked]] - window[asked]
     strip = np.flatnonzero(np.diff(row[asked] * LENGTH + left // STRIP, prepend=-1))
-    core = at[asked][strip] + left[strip] % STRIP
-    cores = mix(span_hash(sums, core, core + LENGTH - STRIP + 1)) if len(strip) else marks[:0]
-    owner = np.concatenate([order[r[firsts]], order[row[asked[strip]]]]).astype(np.int64)
+    cores = cores[asked[strip]]
+    owner = np.concatenate([r[firsts], row[asked[strip]]]).astype(np.int64)
     ends = np.append(strip, len(asked))
 
     def listed(values: np.ndarray) -> pa.Array:
@@ -206,6 +217,8 @@ def remove_repeated_strings(
         *[F.col(c).alias(n) for c, n in zip(carry, extra)],
     ).withColumn("row", F.xxhash64("key", "text"))
 
+    n_buckets = 1 + (source.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
+
     def elect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
@@ -283,7 +296,7 @@ def remove_repeated_strings(
     )
     suffix = F.expr(f"substring(around_text, lead + 1, {LENGTH})")
     found = (
-        contexts.repartitionByRange(suffix, F.col("around"))
+        contexts.repartitionByRange(n_buckets, suffix, F.col("around"))
         .mapInArrow(sort_bucket, "gram long, around long, first int, last int, core long, marks array<long>, places array<int>, times array<long>")
         .checkpoint()
     )
