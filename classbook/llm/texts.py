@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18  # the arrays over a slice then stay in the processor's cache
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
@@ -57,7 +57,7 @@ def byte_codes(fold: bool) -> np.ndarray:
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, for at least ``n`` positions."""
     size = 1 << max(16, (n - 1).bit_length())
-    return _power_table(size) if size <= 4 * SLICE_BYTES else _power_table.__wrapped__(size)
+    return _power_table(size) if size <= 1 << 22 else _power_table.__wrapped__(size)
 
 
 @lru_cache(maxsize=4)
