@@ -63,13 +63,17 @@ def read_inputs(spark: SparkSession, folder: str) -> Inputs:
 def read_csv_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The ``;``-separated files under ``{folder}/{name}/`` as the input table ``name``.
 
-    ``source_file`` is the name of a line's file and ``line_no`` its line, the
-    header being line 1. Columns that the files do not have are null.
+    ``source_file`` is the name of a line's file, or of its folder where that is
+    called ``source_file=<name>``; ``line_no`` is its line, the header being line 1.
+    Columns that the files do not have are null.
     """
     header = CSV_HEADERS[name]
     lines = read_delimited(spark, f"{folder.rstrip('/')}/{name}", header)
+    parts = F.split("file_path", "/")
+    named = F.filter(parts, lambda part: part.startswith("source_file="))
+    file = F.coalesce(F.substring_index(F.get(named, F.lit(0)), "source_file=", -1), F.element_at(parts, -1))
     known = {
-        "source_file": F.url_decode(F.element_at(F.split("file_path", "/"), -1)),
+        "source_file": F.url_decode(file),
         "line_no": F.col("line_in_file") + 1,
         **{c: F.col(c) for c in header},
     }

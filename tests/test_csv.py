@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 import pytest
@@ -67,12 +68,13 @@ def test_layouts_stack_by_name(spark):
     assert got == [("A", "ana", "1", None), ("B", "bea", None, "2")]
 
 
+@pytest.mark.parametrize("columns", [["*"], ["Email"]])
 @pytest.mark.parametrize("line", ["a;b;c;lost", "a;b"])
-def test_line_of_wrong_width_fails(spark, line):
+def test_line_of_wrong_width_fails(spark, line, columns):
     folder = tempfile.mkdtemp(prefix="classbook-csv-")
     write(folder, "a.csv", f"Nombre;Email;Nota\n{line}\n")  # an invented broken line
     with pytest.raises(Exception):
-        read_delimited(spark, folder, HEADER).collect()
+        read_delimited(spark, folder, HEADER).select(*columns).collect()
 
 
 def test_quoted_line_break_stays_in_its_cell(spark):
@@ -80,3 +82,38 @@ def test_quoted_line_break_stays_in_its_cell(spark):
     write(folder, "a.csv", 'Nombre;Email;Nota\n"Ana\nUno";a@x;Apto\nBea;b@x;Apto\n')
     got = sorted((r["line_in_file"], r["Nombre"]) for r in read_delimited(spark, folder, HEADER).collect())
     assert got == [(1, "Ana\nUno"), (2, "Bea")]
+
+
+def test_cells_of_any_text_survive_many_splits(spark):
+    rng = random.Random(8)
+    # Made-up cells with everything that could end a cell or a line early.
+    texts = ["plain", "", " ", "a;b", '"', '""', ';"', "two\nlines", "\n\n", "carriage\r", "\r\n", "\ufeffmark", "ñ 漢字", '"\n";\n"', "\\"]
+    rows = [[rng.choice(texts) + rng.choice(texts) for _ in HEADER] for _ in range(3000)]
+    folder = tempfile.mkdtemp(prefix="classbook-csv-")
+
+    def cell(text):
+        return '"' + text.replace('"', '""') + '"' if set(text) & set(';"\r\n') else text
+
+    lines = [";".join(map(cell, row)) for row in [HEADER, *rows]]
+    for name, end in (("unix.csv", "\n"), ("windows.csv", "\r\n")):
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as file:
+            file.write("\ufeff" + end.join(lines) + end)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        read = read_delimited(spark, folder, HEADER)
+        assert spark.read.option("lineSep", "\n").text(folder).rdd.getNumPartitions() > 20
+        got = {(os.path.basename(r["file_path"]), r["line_in_file"]): tuple(r[2:]) for r in read.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = [tuple(c or None for c in row) for row in rows]
+    for name in ("unix.csv", "windows.csv"):
+        assert [got[name, i] for i in range(1, len(rows) + 1)] == want
+    assert len(got) == 2 * len(rows)
+
+
+def test_open_quote_fails(spark):
+    folder = tempfile.mkdtemp(prefix="classbook-csv-")
+    write(folder, "a.csv", 'Nombre;Email;Nota\n"a;b;c\nd;e;f\n')  # invented: the quote is never closed
+    with pytest.raises(Exception, match="never closed"):
+        read_delimited(spark, folder, HEADER).collect()
