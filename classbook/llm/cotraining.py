@@ -2,17 +2,18 @@
 
 One logistic model sees the words and characters of a text, the other only
 what is known about the page: its source, language and size. In each round
-both label the pool of unlabelled documents, and each adds the documents it is
-most sure of to the training rows of the other. A held-out part of the labels
-then calibrates both views and weighs them into one probability.
+both judge all unlabelled documents where they lie, and count the features of those they
+are sure of for the other view. Only these counts, one row a feature, come back;
+with the counts of the labelled rows they say how telling each feature is. A
+held-out part of the labels then calibrates both views and weighs them into one
+probability.
 
-Training reads at most ``MAX_LABELLED`` labelled and ``MAX_POOL`` unlabelled
-documents, chosen by the hash of their ids; every document is scored.
+At most ``MAX_LABELLED`` labelled documents are trained on, chosen by the hash of their ids.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,13 +22,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classbook.llm.texts import buffers, large_text, mix, slices, words
+from classbook.llm.texts import SLICE_BYTES, buffers, distinct, large_text, mix, slices, words
 
 MAX_LABELLED = 12_000
-MAX_POOL = 6_000
 ROUNDS = 3
 SURE = 0.98
+TAUGHT = 0.3  # what a document labelled by the other view counts
+TELLING = 3.5  # standard errors at which a feature gets half of its log odds
 FEATURES = 1 << 18
+PIECES = 32  # in which feature counts are added up
 SHAPES = 9
 _CLASSES = [b"0123456789", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"#$%&*@^~=|<>{}[]_\\+", b"!?", b".,;:", b" ", b"\n"]
 
@@ -71,9 +74,8 @@ def text_rows(texts: pa.Array) -> Rows:
     n = np.diff(first)
     owner = np.repeat(np.arange(len(n)), n).astype(np.uint64)
     place = (hashes >> np.uint64(40)).astype(np.int64) % (FEATURES - 512) + 512
-    pairs = np.unique(owner.astype(np.int64) * FEATURES + place)
-    distinct = np.bincount(pairs // FEATURES, minlength=len(n))
-    shape = _shape_features(data, offsets, n, distinct)
+    pairs = distinct(owner.astype(np.int64) * FEATURES + place)
+    shape = _shape_features(data, offsets, n, np.bincount(pairs // FEATURES, minlength=len(n)))
     both = np.sort(np.concatenate([pairs, (np.arange(len(n))[:, None] * FEATURES + shape).ravel()]))
     return Rows(both % FEATURES, np.searchsorted(both, np.arange(len(n) + 1) * FEATURES))
 
@@ -91,22 +93,24 @@ def page_rows(columns: Sequence[pa.Array], sizes: np.ndarray) -> Rows:
     return Rows(index.astype(np.int64).ravel(), np.arange(len(sizes) + 1) * len(features))
 
 
-def fit(rows: Rows, target: np.ndarray, weight: np.ndarray, telling: float = 3.5, epochs: int = 60) -> np.ndarray:
+def fit(rows: Rows, target: np.ndarray, taught: np.ndarray, epochs: int = 60) -> np.ndarray:
     """Weights of a regularised logistic model (last entry: bias), by adaptive gradient steps.
 
-    Features are scaled by their smoothed log odds, so that rare but telling
-    words count from the first step. Those whose log odds are under ``telling``
-    standard errors are left out: most rare words differ by chance alone.
+    ``taught`` counts the features of documents of either class that the other view
+    labelled. Features are scaled by their smoothed log odds over all documents, so that
+    rare but telling words count from the first step; the less these differ from chance, the
+    more they are shrunk.
     """
+    weight = np.ones(len(target))
     owner = np.repeat(np.arange(len(target)), np.diff(rows.at))
-    positive = np.bincount(rows.index, (target * weight)[owner], FEATURES)
-    negative = np.bincount(rows.index, ((1 - target) * weight)[owner], FEATURES)
-    total = max((target * weight).sum(), 1), max(((1 - target) * weight).sum(), 1)
+    negative, positive = (
+        np.bincount(rows.index, (target == c)[owner], FEATURES) + TAUGHT * taught[c][:-1] for c in (0, 1)
+    )
+    total = [max((target == c).sum() + TAUGHT * taught[c][-1], 1) for c in (1, 0)]
     odds = np.log((positive + 1) / (total[0] + 2)) - np.log((negative + 1) / (total[1] + 2))
-    known = np.abs(odds) >= telling * np.sqrt(1 / (positive + 1) + 1 / (negative + 1))
-    # Log odds scale the features; the model learns a factor for each.
-    scale = np.where(known, odds, 0.0)
-    factors, bias = np.full(FEATURES, 0.1), float(np.log(total[0] / total[1]))
+    surprise = odds**2 / (1 / (positive + 1) + 1 / (negative + 1))
+    scale = odds * surprise / (surprise + TELLING**2)
+    factors, bias = np.full(FEATURES, 0.1), float(np.log(max(target.sum(), 1) / max((1 - target).sum(), 1)))
     squares, bias_square = np.full(FEATURES, 1e-8), 1e-8
     for _ in range(epochs):
         margin = rows.score(factors * scale) + bias
@@ -144,35 +148,37 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(self.margins(text, page) @ self.blend[:-1] + self.blend[-1], -30, 30)))
 
 
-def cotrain(text: Rows, page: Rows, target: np.ndarray) -> Model | None:
-    """Train on rows whose target is 0 or 1; rows of target -1 are the pool.
+def count_sure(views: Sequence[Rows], weights: Sequence[np.ndarray], scales: Sequence[np.ndarray], found: np.ndarray) -> None:
+    """Add to ``found`` (view, class, feature; last: documents) what the other view is sure of."""
+    for other, (view, w, scale) in enumerate(zip(views, weights, scales)):
+        p = 1 / (1 + np.exp(-np.clip((view.score(w[:-1]) + w[-1]) * scale[0] + scale[1], -30, 30)))
+        for c, sure in enumerate((p <= 1 - SURE, p >= SURE)):
+            rows = np.flatnonzero(sure)
+            if len(rows):
+                found[1 - other, c] += np.bincount(views[1 - other].take(rows).index, minlength=FEATURES + 1).astype(np.uint32)
+                found[1 - other, c, -1] += len(rows)
+
+
+def cotrain(
+    text: Rows, page: Rows, target: np.ndarray, teach: Callable[[list[np.ndarray], list[np.ndarray]], np.ndarray], rounds: int = ROUNDS
+) -> Model | None:
+    """Train on labelled rows; ``teach`` returns the counts of :func:`count_sure` over all unlabelled ones.
 
     None if the labels do not hold both classes.
     """
-    labelled, pool = np.flatnonzero(target >= 0), np.flatnonzero(target < 0)
-    if len(np.unique(target[labelled])) < 2:
+    if len(np.unique(target)) < 2:
         return None
-    held = labelled[::5] if len(labelled) >= 50 else labelled
-    own = np.setdiff1d(labelled, held) if len(labelled) >= 50 else labelled
+    every = np.arange(len(target))
+    held = every[::5] if len(every) >= 50 else every
+    own = np.setdiff1d(every, held) if len(every) >= 50 else every
     if len(np.unique(target[own])) < 2:
-        own = labelled
-    views = [text, page]
-    taught = [(np.zeros(0, np.int64), np.zeros(0)) for _ in views]
-    for turn in range(ROUNDS + 1):
-        weights = []
-        for view, (more, guess) in zip(views, taught):
-            rows = np.concatenate([own, more])
-            known = np.concatenate([target[own], guess]).astype(np.float64)
-            weights.append(fit(view.take(rows), known, np.concatenate([np.ones(len(own)), np.full(len(more), 0.3)])))
-        if turn == ROUNDS or not len(pool):
-            break
-        told = []
-        for view, w in zip(views, weights):
-            scale = _calibrate((view.take(held).score(w[:-1]) + w[-1])[:, None], target[held])
-            p = 1 / (1 + np.exp(-np.clip((view.take(pool).score(w[:-1]) + w[-1]) * scale[0] + scale[1], -30, 30)))
-            sure = np.maximum(p, 1 - p) >= SURE
-            told.append((pool[sure], (p[sure] > 0.5).astype(np.float64)))
-        taught = told[::-1]  # each view learns from the other
+        own = every
+    views, taught = [text, page], np.zeros((2, 2, FEATURES + 1))
+    for turn in range(rounds + 1):
+        weights = [fit(view.take(own), target[own], more) for view, more in zip(views, taught)]
+        if turn < rounds:
+            scales = [_calibrate((v.take(held).score(w[:-1]) + w[-1])[:, None], target[held]) for v, w in zip(views, weights)]
+            taught = teach(weights, scales)
     model = Model(*weights, np.zeros(3))
     model.blend = _calibrate(model.margins(text.take(held), page.take(held)), target[held])
     return model
@@ -187,6 +193,7 @@ def classify(
     page: Sequence[str] = ("source", "lang"),
     label: str = "label",
     threshold: float = 0.5,
+    rounds: int = ROUNDS,
 ) -> DataFrame:
     """``df`` with ``score`` (probability of label 1) and ``kept`` (score >= threshold).
 
@@ -203,16 +210,13 @@ def classify(
         .filter("label = other")
         .select("key", F.col("label").cast("int").alias("label"))
     )
-    # Both samples are bounded by their parameters, so they can be broadcast and trained on in one place.
+    # The sample is bounded by its parameter, so it can be broadcast and trained on in one place.
     chosen = rated.orderBy(F.xxhash64("key"), "key").limit(MAX_LABELLED)
     source = df.select(
         F.col(key).alias("key"), F.col(text).cast("string").alias("text"), *[F.col(c).cast("string").alias(f"p{i}") for i, c in enumerate(page)]
     )
     known = source.join(F.broadcast(chosen), "key").limit(2 * MAX_LABELLED)
-    ids = df.select(F.col(key).alias("key")).join(rated, "key", "left_anti").distinct()
-    free = ids.orderBy(F.xxhash64("key"), "key").limit(MAX_POOL)
-    pool = source.join(F.broadcast(free), "key").withColumn("label", F.lit(-1)).limit(2 * MAX_POOL)
-    model = _train(known.unionByName(pool), len(page))
+    model = _train(known, source.join(rated.select("key"), "key", "left_anti"), len(page), rounds)
 
     fields = df.schema
     names = [f"c{i}" for i in range(len(fields))]
@@ -239,28 +243,60 @@ def classify(
     return scored.select(*[F.col(names[df.columns.index(c)]).alias(c) for c in own], "score", "kept")
 
 
-def _train(sample: DataFrame, n_page: int) -> Model | None:
-    """Fit on the bounded sample; executors turn its texts into feature numbers first."""
+def _views(part: pa.RecordBatch, n_page: int) -> list[Rows]:
+    texts = large_text(part.column("text"))
+    return [text_rows(texts), page_rows([part.column(f"p{i}") for i in range(n_page)], np.diff(buffers(texts)[1]))]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _train(labelled: DataFrame, unlabelled: DataFrame, n_page: int, rounds: int) -> Model | None:
+    """Fit on the bounded sample of labelled rows and on all unlabelled ones.
+
+    Executors turn texts into feature numbers, and sum up the features of unlabelled ones.
+    """
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                texts = large_text(part.column("text"))
-                found = [
-                    text_rows(texts),
-                    page_rows([part.column(f"p{i}") for i in range(n_page)], np.diff(buffers(texts)[1])),
+                lists = [
+                    pa.ListArray.from_arrays(pa.array(r.at, pa.int32()), pa.array(r.index, pa.int32())) for r in _views(part, n_page)
                 ]
-                lists = [pa.ListArray.from_arrays(pa.array(r.at, pa.int32()), pa.array(r.index, pa.int32())) for r in found]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("key").cast(pa.string()), part.column("label").cast(pa.int32()), *lists],
                     names=["key", "label", "words", "page"],
                 )
 
-    table = sample.mapInArrow(run, "key string, label int, words array<int>, page array<int>").toArrow()
+    def teach(weights: list[np.ndarray], scales: list[np.ndarray]) -> np.ndarray:
+        shared = unlabelled.sparkSession.sparkContext.broadcast((weights, scales))
+
+        def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = np.zeros((2, 2, FEATURES + 1), np.uint32)
+            for batch in batches:
+                for part in slices(batch, "text", 4 * SLICE_BYTES):
+                    count_sure(_views(part, n_page), *shared.value, found)
+            pieces = [p.tobytes() for p in np.array_split(found.ravel(), PIECES)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(PIECES), pa.int32()), pa.array(pieces)], names=["piece", "counts"])
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = {}
+            for batch in batches:
+                for piece, counts in zip(batch.column("piece").to_pylist(), batch.column("counts").to_pylist()):
+                    sums[piece] = sums.get(piece, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(sums, pa.int32()), pa.array([n.tobytes() for n in sums.values()], pa.binary())], names=["piece", "counts"]
+            )
+
+        schema = "piece int, counts binary"
+        told = unlabelled.mapInArrow(judge, schema).repartition(PIECES, "piece").mapInArrow(add_up, schema).toArrow()
+        pieces = dict(zip(told["piece"].to_pylist(), told["counts"].to_pylist()))
+        if not pieces:
+            return np.zeros((2, 2, FEATURES + 1))
+        return np.frombuffer(b"".join(pieces[i] for i in range(PIECES)), np.int64).reshape(2, 2, -1)
+
+    table = labelled.mapInArrow(describe, "key string, label int, words array<int>, page array<int>").toArrow()
     table = table.sort_by([("key", "ascending"), ("label", "ascending")])
     views = []
     for name in ("words", "page"):
         lists = table[name].combine_chunks()
         size = np.array([len(x) for x in lists] if len(lists) else [], np.int64)
         views.append(Rows(lists.flatten().to_numpy().astype(np.int64), np.concatenate([[0], np.cumsum(size)])))
-    return cotrain(*views, table["label"].to_numpy())
+    return cotrain(*views, table["label"].to_numpy(), teach, rounds)

@@ -323,3 +323,23 @@ def test_classifier_tells_held_out_junk(spark, no_docs):
     unknown = cotraining.classify(df, labels.filter("label = 1")).select("kept").distinct().collect()
     assert [r["kept"] for r in unknown] == [True]
     assert cotraining.classify(no_docs, labels).count() == 0
+
+
+def test_views_teach_each_other(spark):
+    # Few labels, all of one subject: words of the others are only learnt through their source.
+    rng = random.Random(12)
+    rows = []
+    for i in range(3000):
+        good, subject = i % 2, 0 if i < 60 else rng.randint(0, 9)
+        marks = " ".join(rng.choice([f"{'fine' if good else 'poor'}{subject}x{j}" for j in range(6)]) for _ in range(4))
+        source = f"s{good}{rng.randint(0, 2)}" if i < 2000 else f"new{i}"
+        rows.append((i, f"{prose(rng, 20)} {marks}", source, "en"))
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, label int")
+
+    def right(rounds):
+        got = cotraining.classify(df, labels, rounds=rounds).filter("doc_id >= 2000").collect()
+        return sum(r["kept"] == bool(r["doc_id"] % 2) for r in got) / len(got)
+
+    alone, together = right(0), right(3)
+    assert together > 0.9 and together > alone + 0.2, (alone, together)
