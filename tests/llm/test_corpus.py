@@ -343,3 +343,32 @@ def test_views_teach_each_other(spark):
 
     alone, together = right(0), right(3)
     assert together > 0.9 and together > alone + 0.2, (alone, together)
+
+
+def test_stages_keep_any_table_whole(spark, tmp_path):
+    rng = random.Random(13)
+    texts = [prose(rng, 120) for _ in range(6)]
+    passage = prose(rng, 60)
+    # Two documents share id 1, two rows are equal, 5 is a near copy of 4, and 6 and 7 share a passage.
+    rows = [(1, texts[0]), (1, texts[1]), (2, texts[2]), (2, texts[2]), (3, None), (4, texts[3]), (5, texts[3] + " more"),
+            (6, f"{texts[4]} {passage}"), (7, f"{passage} {texts[5]}"), (None, ""), (None, texts[0])]
+    own = ["kept", "copy", "score", "row", "key", "first"]
+    df = spark.createDataFrame(
+        [(i, t, "en", "s", 1, *own) for i, t in rows],
+        "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{c} string" for c in own),
+    )
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        assert stage(spark, df.limit(0), str(tmp_path)).count() == 0
+        df = stage(spark, df, str(tmp_path)).cache()
+        assert df.select(*own).distinct().collect() == [tuple(own)]
+        if stage is corpus_pipeline.drop_rejected:
+            assert df.count() == len(rows)  # labels of one kind tell nothing apart
+        if stage is corpus_pipeline.drop_near_copies:
+            left = sorted(((r["doc_id"] or 99, r["text"] or "") for r in df.collect()))
+            gone = [(2, texts[2]), (5, texts[3] + " more"), (None, texts[0])]
+            want = [r for r in dict.fromkeys(rows) if r not in gone[1:]]
+            assert left == sorted((i or 99, t or "") for i, t in want)
+    cut = {r["doc_id"]: r for r in df.filter("doc_id > 5").collect()}
+    assert all(passage[5:-5] not in r["text"] and r["n_chars"] == len(r["text"]) for r in cut.values())
+    assert texts[4][:-3] in cut[6]["text"] and texts[5][3:] in cut[7]["text"]
