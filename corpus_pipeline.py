@@ -16,29 +16,53 @@ from classbook.llm.queries import token_batches, wanted_labels
 from classbook.sources.storage import job_dir
 
 
+def plain_names(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The documents with names that no stage uses itself, and the new name of each column."""
+    names = {c: f"column{i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
 def drop_rejected(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier keeps."""
+    """Documents that the quality classifier keeps.
+
+    Null texts are judged as empty ones. Without labels of both kinds all documents stay.
+    """
     labels = wanted_labels(spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return cotraining.classify(docs, labels).filter("kept").select(docs.columns)
+    plain, names = plain_names(docs)
+    judged = cotraining.classify(
+        plain, labels.withColumnRenamed("doc_id", names["doc_id"]),
+        key=names["doc_id"], text=names["text"], page=[names["source"], names["lang"]],
+    )
+    return judged.filter("kept").select(*names.values()).toDF(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of smallest id of each group of similar ones.
+    """The document of smallest id of each group of similar ones; documents without an id come last.
 
-    Of several rows with one id the first text stays; rows without an id all do.
+    Rows that share an id but not their text are documents of their own. Of rows equal in both
+    one stays. Null texts and texts without words are similar to nothing.
     """
-    groups = ngram_join.jaccard_groups(docs)
-    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    copies = Window.partitionBy("doc_id").orderBy("text")
-    first = docs.join(kept, "doc_id").withColumn("copy", F.row_number().over(copies)).filter("copy = 1")
-    return first.select(docs.columns).union(docs.filter("doc_id is null"))
+    plain, names = plain_names(docs)
+    key, text = names["doc_id"], names["text"]
+    rows = plain.withColumn("row", F.xxhash64(key, text))
+    groups = ngram_join.jaccard_groups(rows, key="row", text=text).select("row", "component_id").distinct()
+    place = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("id"), "row")
+    first = rows.select(key, "row").join(groups, "row").groupBy("component_id").agg(F.min(place).alias("first"))
+    copies = Window.partitionBy("row", key).orderBy("row")
+    kept = rows.join(first.select("first.row"), "row").withColumn("copy", F.row_number().over(copies)).filter("copy = 1")
+    return kept.select(*names.values()).toDF(*docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the strings that repeat among them."""
-    carried = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    left = suffix_dedup.remove_repeated_strings(docs, carry=carried)
-    return left.withColumns({"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}).select(docs.columns)
+    """All documents, without the strings that repeat among them; null texts become empty."""
+    plain, names = plain_names(docs)
+    text = names["text"]
+    carried = [c for c in names.values() if c not in (names["doc_id"], text)]
+    left = suffix_dedup.remove_repeated_strings(plain, key=names["doc_id"], text=text, carry=carried)
+    left = left.withColumnRenamed("kept", text)
+    if "n_chars" in names:
+        left = left.withColumn(names["n_chars"], F.char_length(text).cast("long"))
+    return left.select(*names.values()).toDF(*docs.columns)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
