@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEYS = 512
+SMALL_ROWS = 1 << 20  # rows of a few numbers that are sent to every task
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, *, count: str) -> DataFrame:
@@ -21,3 +22,8 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, *, count: str) -> DataF
     hot = table.filter(F.col(count) > total // HOT_KEYS).drop(count)
     rest = rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(table.drop(count), key)
     return rest.unionByName(rows.join(F.broadcast(hot), key))
+
+
+def narrow(table: DataFrame) -> DataFrame:
+    """A written table of few number columns, marked for broadcast if it has at most ``SMALL_ROWS`` rows."""
+    return F.broadcast(table) if table.count() <= SMALL_ROWS else table

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from classbook.llm.components import components
 from classbook.llm.embedding_links import roots
+from classbook.llm.hot_keys import narrow
 from classbook.llm.texts import buffers, distinct, large_text, mix, shingles, slices, words
 
 COUNTS = 256  # coordinates of a point in the tree; fewer would not tell long texts apart
@@ -148,22 +149,9 @@ def links_of(ids: np.ndarray, i: np.ndarray, j: np.ndarray) -> pa.Table:
     return pa.table({"id": ids[linked], "root": ids[roots(i, j, len(ids))[linked]]})
 
 
-def _deal(rows: DataFrame, total: int, cells: DataFrame | None = None) -> DataFrame:
-    """Rows of cells dealt to tasks such that any two rows of a cell meet in one.
-
-    Small cells share a task. A large cell is cut into blocks, and every pair of
-    blocks is a task, so that no task holds more than two blocks.
-    """
-    sizes = (rows if cells is None else cells).groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
-    bundle = F.pmod(F.xxhash64("cell"), F.lit(max(1, total // BLOCK_ROWS)))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = (
-        rows.join(sizes, "cell")
-        .withColumn("block", block)
-        .withColumn("cell", F.when(F.col("blocks") == 1, bundle).otherwise(F.col("cell")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int"))))
-    )
-    return dealt.withColumns({"a": F.least("block", "other"), "b": F.greatest("block", "other")}).drop("block", "other")
+def _deal(rows: DataFrame, total: int) -> DataFrame:
+    """Rows of cells of at most ``BLOCK_ROWS`` rows dealt to tasks ``bundle``, of about as many rows each."""
+    return rows.withColumn("bundle", F.pmod(F.xxhash64("cell"), F.lit(max(1, total // BLOCK_ROWS))))
 
 
 def jaccard_groups(
@@ -225,10 +213,10 @@ def jaccard_groups(
     filed = source.filter("id is not null").mapInArrow(file, "shingle long, h long")
     met = (
         filed.groupBy("shingle")
-        .agg(F.count("h").alias("n"), F.min("h").alias("low"), F.max("h").alias("high"), F.sum(F.col("h").bitwiseAND(0xFFFFFFFF)).alias("sum"))
+        .agg(F.count("h").alias("n"), F.min("h").alias("low"), F.max("h").alias("high"), F.sum(F.col("h").cast("decimal(20,0)")).alias("sum"), F.bit_xor(F.xxhash64("h")).alias("mark"))
         .filter("low != high")
         # Shingles of one passage bring the same sets together; one of them is enough.
-        .groupBy("n", "low", "high", "sum")
+        .groupBy("n", "low", "high", "sum", "mark")
         .agg(F.min("shingle").alias("shingle"))
         .select("shingle")
     )
@@ -253,7 +241,7 @@ def jaccard_groups(
     small = sizes.filter(F.col("rows") <= BLOCK_ROWS).select("cell")
     near = (
         _deal(held.join(small, "cell"), buckets.count())
-        .groupBy("cell", "blocks", "a", "b")
+        .groupBy("bundle")
         .applyInArrow(bound, "id long, root long")
         .union(held.join(large, "cell").select("id", "root"))
     )
@@ -267,29 +255,44 @@ def verified_groups(source: DataFrame, base: DataFrame, classes: DataFrame, near
     ``classes`` the ``member`` that stands for all equal sets. ``near`` links (id, root) members
     that may be similar; only what hangs together in it is compared.
     """
+    # The cell of a member is the smallest one that hangs together with it: its leader.
     members = components(near, "id", "root").select(F.col("id").alias("member"), F.col("component").alias("cell")).checkpoint()
-
-    def keep_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                sets = text_sets(large_text(part.column("text")), k)
-                at = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
-                held = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column("cell"), part.column("id"), held], names=["cell", "id", "shingles"])
+    sizes = members.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
+    members = members.join(sizes, "cell").withColumn("block", F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")).checkpoint()
 
     def compare(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks().sort_by("id")
-        held = group["shingles"].combine_chunks()
-        flat, at = held.flatten().to_numpy().view(np.uint64), np.concatenate([[0], np.cumsum(held.value_lengths().to_numpy())])
-        return links_of(group["id"].to_numpy(), *similar_pairs([flat[a:b] for a, b in zip(at[:-1], at[1:])], percent))
-
-    with_sets = (
-        source.join(members, F.col("id") == F.col("member"))
-        .select("cell", "id", "text")
-        .mapInArrow(keep_sets, "cell long, id long, shingles array<long>")
+        group = group.select(["id", "text"]).combine_chunks().sort_by("id")
+        sets = [s for part in group.to_batches() for cut in slices(part, "text") for s in text_sets(large_text(cut.column("text")), k)]
+        return links_of(group["id"].to_numpy(), *similar_pairs(sets, percent))
+
+    def links_in(tasks: DataFrame) -> DataFrame:
+        """Links among the members that meet in a task (member, a, b, c)."""
+        texts = source.join(narrow(tasks.checkpoint()), F.col("id") == F.col("member")).select("a", "b", "c", "id", "text")
+        return texts.groupBy("a", "b", "c").applyInArrow(compare, "id long, root long").checkpoint()
+
+    # Small cells share a task and are compared in full. A large one is cut into blocks, and its leader joins each.
+    bundle = F.pmod(F.xxhash64("cell"), F.lit(max(1, members.count() // BLOCK_ROWS)))
+    at = F.when(F.col("member") == F.col("cell"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
+    links = links_in(
+        members.select("member", F.when(F.col("blocks") == 1, bundle).otherwise(F.col("cell")).alias("a"), F.col("blocks").alias("b"), F.explode(at).alias("c"))
+    )
+    groups = components(links, "id", "root").select(F.col("id").alias("member"), "component").checkpoint()
+    # Whoever hangs on the leader of a large cell is placed. The others may still be similar to any member.
+    open_rows = (
+        members.filter("blocks > 1")
+        .join(groups, "member", "left")
+        .withColumn("free", F.coalesce("component", "member") != F.col("cell"))
+        .select("member", "cell", "blocks", "block", "free")
+        .checkpoint()
     )
-    links = _deal(with_sets, members.count(), members).groupBy("cell", "blocks", "a", "b").applyInArrow(compare, "id long, root long")
-    groups = components(links, "id", "root").select(F.col("id").alias("member"), "component")
+    free = open_rows.filter("free").groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("free_blocks"))
+    if not free.isEmpty():
+        paired = open_rows.join(free, "cell")
+        own = F.pmod(F.xxhash64("member", F.lit(1)), F.col("free_blocks")).cast("int")
+        every = paired.select("member", F.col("cell").alias("a"), F.col("block").alias("b"), F.explode(F.sequence(F.lit(0), F.col("free_blocks") - 1)).alias("c"))
+        asking = paired.filter("free").select("member", F.col("cell").alias("a"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("b"), own.alias("c"))
+        links = links.union(links_in(every.union(asking).distinct()))
+        groups = components(links, "id", "root").select(F.col("id").alias("member"), "component")
     grouped = classes.join(groups, "member", "left").select("h", "g", F.coalesce("component", "member").alias("component"))
     return base.join(grouped, ["h", "g"], "left").select(
         "id", "n", F.when((F.col("n") > 0) & F.col("id").isNotNull(), F.col("component")).otherwise(F.col("id")).alias("component")

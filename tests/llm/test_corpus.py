@@ -372,3 +372,26 @@ def test_stages_keep_any_table_whole(spark, tmp_path):
     cut = {r["doc_id"]: r for r in df.filter("doc_id > 5").collect()}
     assert all(passage[5:-5] not in r["text"] and r["n_chars"] == len(r["text"]) for r in cut.values())
     assert texts[4][:-3] in cut[6]["text"] and texts[5][3:] in cut[7]["text"]
+
+
+def test_large_group_of_near_copies_matches_brute_force(spark):
+    # Made-up variants that drift away from one text: far ones are only linked through others.
+    rng = random.Random(21)
+    words, texts = [f"w{i}" for i in range(150)], []
+    for i in range(1100):
+        if i % 3 == 0:
+            words = [*words]
+            words[rng.randrange(150)] = f"x{i}"
+        texts.append(" ".join(w if rng.random() > 0.005 else f"y{rng.randint(0, 9999)}" for w in words))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    parts = [{tuple(t.split()[i : i + 3]) for i in range(148)} for t in texts]
+    number = {s: i for i, s in enumerate(set().union(*parts))}
+    held = np.zeros((len(parts), len(number)), np.float32)
+    for i, part in enumerate(parts):
+        held[i, [number[s] for s in part]] = 1
+    overlap, size = held @ held.T, held.sum(axis=1)
+    linked = 100 * overlap >= 90 * (size[:, None] + size - overlap)
+    want = groups_of([(a, b) for a, b in zip(*np.nonzero(linked)) if a < b], range(len(texts)))
+    assert 1 < len(set(want.values())) < 700
+    got = ngram_join.jaccard_groups(df, k=3, percent=90).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == want
