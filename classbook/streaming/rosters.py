@@ -196,10 +196,3 @@ ROSTER_ARRIVALS_DAILY_SQL = over_model(
 STREAM_STUDENTS_PER_COHORT_SQL = over_model(
     "SELECT id_promocion, COUNT(*) AS students FROM keyed GROUP BY id_promocion"
 )
-STREAM_RESULT_SUMMARY_SQL = over_model("""
-SELECT pr.nombre_proyecto, COUNT(*) AS total_resultados,
-       COUNT(*) FILTER (WHERE r.resultado_final = 'Apto') AS total_aptos,
-       COUNT(*) FILTER (WHERE r.resultado_final = 'No Apto') AS total_no_aptos
-FROM resultados r JOIN proyectos pr ON pr.id_proyecto = r.id_proyecto
-GROUP BY pr.nombre_proyecto
-""")

@@ -31,8 +31,8 @@ def test_valid_model_loads_once(spark):
 def test_invalid_model_rolls_back_every_table(spark):
     url = embedded_url(f"t{uuid.uuid4().hex}")
     # Made-up rows: one staff line has no role, which the database refuses.
-    staff = [staff_row("claustro.csv", 2, "Profe", None, "DS", "Septiembre", "Online")]
-    ds = [ds_row("clase_1.csv", 2, "Ana", "ana@example.org", ["Apto"] * 5)]
+    staff = [staff_row("equipo.csv", 2, "Profe", None, "DS", "Septiembre", "Online")]
+    ds = [ds_row("grupo_1.csv", 2, "Ana", "ana@example.org", ["Apto"] * 5)]
     got = load_model_jdbc(spark, RosterModel(make_inputs(spark, ds, [], staff)), url, DERBY_DRIVER, "bad")
     out = got.collect()
     assert all(not r["loaded"] and r["rows_in_database"] == 0 for r in out)
@@ -42,7 +42,7 @@ def test_invalid_model_rolls_back_every_table(spark):
 def test_overlong_text_is_refused_not_cut(spark):
     url = embedded_url(f"t{uuid.uuid4().hex}")
     # Made-up row: the name is longer than the column.
-    ds = [ds_row("clase_1.csv", 2, "A" * 150, "ana@example.org", ["Apto"] * 5)]
-    staff = [staff_row("claustro.csv", 2, "Profe", "LI", "DS", "Septiembre", "Online")]
+    ds = [ds_row("grupo_1.csv", 2, "A" * 150, "ana@example.org", ["Apto"] * 5)]
+    staff = [staff_row("equipo.csv", 2, "Profe", "LI", "DS", "Septiembre", "Online")]
     out = load_model_jdbc(spark, RosterModel(make_inputs(spark, ds, [], staff)), url, DERBY_DRIVER, "long").collect()
     assert all(not r["loaded"] and r["rows_in_database"] == 0 for r in out)

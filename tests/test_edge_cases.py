@@ -16,22 +16,22 @@ APTO5 = ["Apto"] * 5
 def model(spark):
     # Every person, email and file here is made up for the test.
     ds = [
-        ds_row("clase_1.csv", 2, "Ana", "ana@example.org", ["Apto", None, "apto", "Pendiente", "Apto "],
+        ds_row("grupo_1.csv", 2, "Ana", "ana@example.org", ["Apto", None, "apto", "Pendiente", "Apto "],
                received=None),
-        ds_row("clase_1.csv", 3, "ñ" * 100, "n100@example.org", APTO5),
-        ds_row("clase_1.csv", 4, "ñ" * 101, "n101@example.org", APTO5),
+        ds_row("grupo_1.csv", 3, "ñ" * 100, "n100@example.org", APTO5),
+        ds_row("grupo_1.csv", 4, "ñ" * 101, "n101@example.org", APTO5),
         ds_row("sin_manifiesto.csv", 2, "Sin Lista", "sl@example.org", APTO5),
         ds_row("cohorte_99.csv", 2, "Cohorte Rara", "c99@example.org", APTO5),
         ds_row("cohorte_nula.csv", 2, "Cohorte Nula", "cn@example.org", APTO5),
         ds_row("ds_en_fs.csv", 2, "Mal Archivada", "ma@example.org", APTO5),
     ]
-    fs = [fs_row("clase_3.csv", 2, "Dani", "dani@example.org", APTO5)]
+    fs = [fs_row("grupo_3.csv", 2, "Dani", "dani@example.org", APTO5)]
     staff = [
-        staff_row("claustro.csv", 2, "Repetida", "LI", "DS", "Septiembre", "Online"),
-        staff_row("claustro.csv", 3, "Repetida", "TA", "FS", "Septiembre", "Presencial"),
-        staff_row("claustro.csv", 4, "Sin Mes", "LI", "DS", None, "Online"),
-        staff_row("claustro.csv", 5, "Mayo", "LI", "DS", "Mayo", "Online"),
-        staff_row("claustro.csv", 6, None, "LI", "DS", "Febrero", "Online"),
+        staff_row("equipo.csv", 2, "Repetida", "LI", "DS", "Septiembre", "Online"),
+        staff_row("equipo.csv", 3, "Repetida", "TA", "FS", "Septiembre", "Presencial"),
+        staff_row("equipo.csv", 4, "Sin Mes", "LI", "DS", None, "Online"),
+        staff_row("equipo.csv", 5, "Mayo", "LI", "DS", "Mayo", "Online"),
+        staff_row("equipo.csv", 6, None, "LI", "DS", "Febrero", "Online"),
     ]
     manifest = [*MANIFEST, ("cohorte_99.csv", 99, None), ("cohorte_nula.csv", None, None),
                 ("ds_en_fs.csv", 3, None)]
@@ -101,11 +101,11 @@ def test_cohort_drift_fields(model):
         (r["source_file"], r["field"]): (r["line_value"], r["cohort_value"])
         for r in quality.roster_cohort_drift_of(model).collect()
     }
-    # DS lines say Septiembre, Madrid, 18/09/2023, which also fits cohort 3 (FS_Sept, Madrid,
+    # DS lines say Septiembre, Costa, 04/09/2028, which also fits cohort 3 (FS_Sept, Costa,
     # same day), so even the DS file filed there shows no drift. The FS line filed under
-    # cohort 3 says Febrero, Valencia, 12/02/2024: all three cells drift.
+    # cohort 3 says Febrero, Sierra, 05/02/2029: all three cells drift.
     assert got == {
-        ("clase_3.csv", "Promocion"): ("Febrero", "Sept"),
-        ("clase_3.csv", "Campus"): ("Valencia", "Madrid"),
-        ("clase_3.csv", "Fecha_inicio"): ("12/02/2024", "2023-09-18"),
+        ("grupo_3.csv", "Promocion"): ("Febrero", "Sept"),
+        ("grupo_3.csv", "Campus"): ("Sierra", "Costa"),
+        ("grupo_3.csv", "Fecha_inicio"): ("05/02/2029", "2028-09-04"),
     }

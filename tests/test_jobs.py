@@ -38,12 +38,12 @@ def test_load_job_reads_text_files(spark):
     # Invented students and staff, in both roster layouts.
     common = "Nombre;Email;Promocion;Fecha_inicio;Campus;"
     texts = {
-        "roster_ds/clase_1.csv": common + "Proyecto_HLF;Proyecto_EDA;Proyecto_BBDD;Proyecto_ML;Proyecto_Deployment\n"
-        "Ana Uno;Ana_Uno@example.org;Septiembre;18/09/2023;Madrid;Apto;No Apto;Apto;NA;Apto\n"
-        "Bea Dos;bea@example.org;Septiembre;18/09/2023;Madrid;Apto;;;;\n",
-        "roster_fs/clase_3.csv": common + "Proyecto_WebDev;Proyecto_FrontEnd;Proyecto_Backend;Proyecto_React;Proyecto_FullSatck\n"
-        "Dani Tres;dani@example.org;Septiembre;18/09/2023;Madrid;Apto;Apto;Apto;Apto;No Apto\n",
-        "staff_roster/claustro.csv": "Nombre;Rol;Vertical;Promocion;Campus;Modalidad\nProfe Uno;TA;DS;Septiembre;Madrid;Online\n",
+        "roster_ds/grupo_1.csv": common + "Proyecto_HLF;Proyecto_EDA;Proyecto_BBDD;Proyecto_ML;Proyecto_Deployment\n"
+        "Ana Uno;Ana_Uno@example.org;Septiembre;04/09/2028;Costa;Apto;No Apto;Apto;NA;Apto\n"
+        "Bea Dos;bea@example.org;Septiembre;04/09/2028;Costa;Apto;;;;\n",
+        "roster_fs/grupo_3.csv": common + "Proyecto_WebDev;Proyecto_FrontEnd;Proyecto_Backend;Proyecto_React;Proyecto_FullSatck\n"
+        "Dani Tres;dani@example.org;Septiembre;04/09/2028;Costa;Apto;Apto;Apto;Apto;No Apto\n",
+        "staff_roster/equipo.csv": "Nombre;Rol;Vertical;Promocion;Campus;Modalidad\nProfe Uno;TA;DS;Septiembre;Costa;Online\n",
     }
     for name, text in texts.items():
         os.makedirs(os.path.dirname(os.path.join(files, name)), exist_ok=True)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from classbook.plans import analytics, reports
 from classbook.plans.model import RosterModel
-from tests.builders import clean_inputs
+from tests.builders import MANIFEST, clean_inputs, ds_row, fs_row, make_inputs, staff_row
 
 
 @pytest.fixture(scope="module")
@@ -43,3 +45,51 @@ def test_totals_read_each_roster_once_and_number_nothing(spark, small_dir, repor
     plan = report(RosterModel.from_folder(spark, small_dir))._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" not in plan
     assert plan.count("Union") == 1
+
+
+@pytest.fixture(scope="module")
+def drifting(spark):
+    """A load of invented people where the lines of two files belong to odd cohorts."""
+    ds = [
+        ds_row("grupo_1.csv", 2, "Ana", "ana@example.org", ["Apto", None, "No Apto", None, None]),  # 1
+        ds_row("grupo_4.csv", 2, "Bea", "bea@example.org", ["No Apto", None, None, None, "Apto"]),  # 3, in a cohort of FS
+        ds_row("grupo_9.csv", 2, "Carla", "carla@example.org", ["Apto"] * 5),  # 4, in no cohort
+    ]
+    fs = [fs_row("grupo_3.csv", 2, "Dani", "dani@example.org", [None, "Apto", "pending", None, None])]  # 2
+    staff = [staff_row("equipo.csv", 2, "Profe", "LI", "FS", "Febrero", "Online")]
+    return RosterModel(make_inputs(spark, ds, fs, staff, manifest=[*MANIFEST, ("grupo_9.csv", 77, None)]))
+
+
+def test_result_details_follow_the_students_cohort(drifting):
+    want = [
+        (1, "Ana", "DS_Sept", "DS", "Proyecto_HLF", "Apto"),
+        (1, "Ana", "DS_Sept", "DS", "Proyecto_BBDD", "No Apto"),
+        (2, "Dani", "FS_Sept", "FS", "Proyecto_FrontEnd", "Apto"),
+        (3, "Bea", "FS_Feb", "FS", "Proyecto_HLF", "No Apto"),
+        (3, "Bea", "FS_Feb", "FS", "Proyecto_Deployment", "Apto"),
+    ]
+    assert [tuple(r) for r in reports.result_details_report(drifting).collect()] == want
+    assert [tuple(r) for r in reports.result_details_report(drifting, limit=2).collect()] == want[:2]
+
+
+def test_track_mismatches_name_both_tracks(drifting):
+    assert sorted(tuple(r) for r in reports.track_mismatches_report(drifting).collect()) == [
+        (3, "Bea", "FS_Feb", "FS", "Proyecto_Deployment", "DS"),
+        (3, "Bea", "FS_Feb", "FS", "Proyecto_HLF", "DS"),
+    ]
+
+
+def test_cohort_details_name_campus_and_track(drifting):
+    assert [tuple(r) for r in reports.cohort_details_report(drifting).collect()] == [
+        (1, "DS_Sept", dt.date(2028, 9, 4), "Costa", "DS"),
+        (2, "DS_Feb", dt.date(2029, 2, 5), "Sierra", "DS"),
+        (3, "FS_Sept", dt.date(2028, 9, 4), "Costa", "FS"),
+        (4, "FS_Feb", dt.date(2029, 2, 5), "Sierra", "FS"),
+    ]
+
+
+def test_run_of_all_reports_counts_their_rows(spark, drifting, tmp_path):
+    for name, df in drifting.inputs.tables().items():
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = {r["run_order"]: r["rows"] for r in reports.report_run_all(spark, str(tmp_path)).collect()}
+    assert rows == {1: 8, 2: 4, 3: 4, 4: 1, 5: 5, 6: 6, 7: 2, 8: 1}

@@ -17,6 +17,7 @@ from classbook.streaming.rosters import (
     staged_lines,
     start_append,
     start_snapshot,
+    stream_result_summary,
 )
 from tests.builders import clean_inputs, ds_row
 
@@ -51,8 +52,8 @@ def test_copies_in_later_batches_and_restarts_count_once(spark, copy_delay):
     os.makedirs(os.path.join(landing, "fs"))
     land(spark, inputs, os.path.join(landing, "fs"), "none", [], table="roster_fs")
     # Made-up lines; the second batch repeats one line of the first (a captured copy).
-    first = [ds_row("clase_1.csv", i, f"Alumno {i}", f"a{i}@example.org", ["Apto"] * 5) for i in (2, 3)]
-    second = [first[1], ds_row("clase_1.csv", 4, "Alumno 4", "a4@example.org", ["No Apto"] * 5)]
+    first = [ds_row("grupo_1.csv", i, f"Alumno {i}", f"a{i}@example.org", ["Apto"] * 5) for i in (2, 3)]
+    second = [first[1], ds_row("grupo_1.csv", 4, "Alumno 4", "a4@example.org", ["No Apto"] * 5)]
     os.makedirs(os.path.join(landing, "ds"))
     land(spark, inputs, os.path.join(landing, "ds"), "b1", [r[:-1] + (None,) for r in first])
     run_ingest(spark, landing, os.path.join(root, "manifest"), out, ckpt, copy_delay)
@@ -62,3 +63,13 @@ def test_copies_in_later_batches_and_restarts_count_once(spark, copy_delay):
     got = sorted((r["line_no"], r["id_promocion"]) for r in spark.read.parquet(out).collect())
     assert got == [(2, 1), (3, 1), (4, 1)]
     assert sum(r["lines"] for r in spark.read.parquet(out + "_daily").collect()) == 3
+
+
+def test_streamed_totals_count_each_line_once(spark, tmp_path):
+    inputs = clean_inputs(spark)
+    copied = inputs.replace(roster_ds=inputs.roster_ds.union(inputs.roster_ds.limit(1)))
+    for name, df in copied.tables().items():
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    got = {r["nombre_proyecto"]: tuple(r)[1:] for r in stream_result_summary(spark, str(tmp_path)).collect()}
+    assert got["Proyecto_HLF"] == (3, 2, 1) and got["Proyecto_EDA"] == (3, 0, 3) and got["Proyecto_FullStack"] == (2, 2, 0)
+    assert len(got) == 10
