@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from classbook.llm.hot_keys import narrow
 from classbook.llm.texts import SLICE_BYTES, buffers, distinct, large_text, mix, slices, words
 
 MAX_LABELLED = 12_000
@@ -216,7 +217,7 @@ def classify(
         F.col(key).alias("key"), F.col(text).cast("string").alias("text"), *[F.col(c).cast("string").alias(f"p{i}") for i, c in enumerate(page)]
     )
     known = source.join(F.broadcast(chosen), "key").limit(2 * MAX_LABELLED)
-    model = _train(known, source.join(rated.select("key"), "key", "left_anti"), len(page), rounds)
+    model = _train(known, source.join(narrow(rated.select("key").checkpoint()), "key", "left_anti"), len(page), rounds)
 
     fields = df.schema
     names = [f"c{i}" for i in range(len(fields))]

@@ -30,6 +30,7 @@ COUNTS = 256  # coordinates of a point in the tree; fewer would not tell long te
 FANOUT = 16
 STEP_ROWS = 1 << 12
 BLOCK_ROWS = 256
+FREE_ROWS = 1024  # members in a block of those that their leader does not place
 COLUMNS = 8192
 SAMPLE_ROWS = 4000  # documents that show which shingles are common
 COMMON_ROWS = 5  # texts of the sample that a common shingle stands in, at least
@@ -257,7 +258,7 @@ def verified_groups(source: DataFrame, base: DataFrame, classes: DataFrame, near
     """
     # The cell of a member is the smallest one that hangs together with it: its leader.
     members = components(near, "id", "root").select(F.col("id").alias("member"), F.col("component").alias("cell")).checkpoint()
-    sizes = members.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
+    sizes = members.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"), F.ceil(F.count(F.lit(1)) / FREE_ROWS).cast("int").alias("wide"))
     members = members.join(sizes, "cell").withColumn("block", F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")).checkpoint()
 
     def compare(group: pa.Table) -> pa.Table:
@@ -282,15 +283,15 @@ def verified_groups(source: DataFrame, base: DataFrame, classes: DataFrame, near
         members.filter("blocks > 1")
         .join(groups, "member", "left")
         .withColumn("free", F.coalesce("component", "member") != F.col("cell"))
-        .select("member", "cell", "blocks", "block", "free")
+        .select("member", "cell", "wide", F.pmod(F.xxhash64("member"), F.col("wide")).cast("int").alias("block"), "free")
         .checkpoint()
     )
-    free = open_rows.filter("free").groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("free_blocks"))
+    free = open_rows.filter("free").groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / FREE_ROWS).cast("int").alias("free_blocks"))
     if not free.isEmpty():
         paired = open_rows.join(free, "cell")
         own = F.pmod(F.xxhash64("member", F.lit(1)), F.col("free_blocks")).cast("int")
         every = paired.select("member", F.col("cell").alias("a"), F.col("block").alias("b"), F.explode(F.sequence(F.lit(0), F.col("free_blocks") - 1)).alias("c"))
-        asking = paired.filter("free").select("member", F.col("cell").alias("a"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("b"), own.alias("c"))
+        asking = paired.filter("free").select("member", F.col("cell").alias("a"), F.explode(F.sequence(F.lit(0), F.col("wide") - 1)).alias("b"), own.alias("c"))
         links = links.union(links_in(every.union(asking).distinct()))
         groups = components(links, "id", "root").select(F.col("id").alias("member"), "component")
     grouped = classes.join(groups, "member", "left").select("h", "g", F.coalesce("component", "member").alias("component"))
