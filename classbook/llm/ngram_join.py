@@ -6,8 +6,9 @@ an R-tree over the points drops whole branches that cannot be similar.
 
 Points meet in buckets. Under any fixed order of all shingles, two similar sets
 share one among their first few, so a set enters one bucket for each of those.
-The order puts shingles that a sample shows to be common last, which keeps
-stock phrases from filling buckets; the result does not depend on it. Pairs
+The order puts shingles that a sample shows to be common last, the commonest at
+the very end, which keeps shared passages from filling buckets at any size of
+the input; the result does not depend on it. Pairs
 that pass the bound hang together in small cells, and inside a cell the full
 sets are compared.
 """
@@ -32,19 +33,29 @@ STEP_ROWS = 1 << 12
 BLOCK_ROWS = 256
 FREE_ROWS = 1024  # members in a block of those that their leader does not place
 COLUMNS = 8192
-SAMPLE_ROWS = 4000  # documents that show which shingles are common
+SAMPLE_ROWS = 4000  # documents that show which shingles are common, at least
+SAMPLE_SHARE = 0.04  # of all documents, so that what fills a bucket shows in the sample of any input
 COMMON_ROWS = 5  # texts of the sample that a common shingle stands in, at least
+COMMON_SHINGLES = 1 << 20  # the most frequent ones are sent to all tasks, 16 bytes each
 
 
-def leading(sets: list[np.ndarray], common: np.ndarray, percent: int) -> list[np.ndarray]:
-    """The shingles of each set of which every similar set has one among its own."""
+def leading(sets: list[np.ndarray], common: np.ndarray, rank: np.ndarray, percent: int) -> list[np.ndarray]:
+    """The shingles of each set of which every similar set has one among its own.
+
+    ``common`` shingles, which are sorted, come after all others, by their ``rank``.
+    """
     every = np.concatenate(sets)
-    last = common[np.minimum(np.searchsorted(common, every), len(common) - 1)] == every if len(common) else every < every
+    place = np.minimum(np.searchsorted(common, every), max(len(common) - 1, 0))
+    last = common[place] == every if len(common) else np.zeros(len(every), bool)
     out, end = [], 0
     for own in sets:
         start, end = end, end + len(own)
-        ordered = np.concatenate([own[~last[start:end]], own[last[start:end]]])
-        out.append(ordered[: len(own) - -(-percent * len(own) // 100) + 1] if len(own) else own)
+        wanted = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
+        late = last[start:end]
+        first = own[~late][:wanted]
+        if len(first) < wanted:
+            first = np.concatenate([first, own[late][np.argsort(rank[place[start:end][late]])[: wanted - len(first)]]])
+        out.append(first)
     return out
 
 
@@ -194,18 +205,20 @@ def jaccard_groups(
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = text_sets(large_text(part.column("text")), k)
-                first = leading(sets, common.value, percent)
+                first = leading(sets, *common.value, percent)
                 own = np.repeat(set_hashes(sets), [len(f) for f in first])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(first).view(np.int64)), pa.array(own)], names=["shingle", "h"]
                 )
 
     base = source.mapInArrow(describe, "id long, n long, h long, g long, point binary").checkpoint()
-    share = SAMPLE_ROWS / max(base.count(), SAMPLE_ROWS)
+    share = max(SAMPLE_SHARE, SAMPLE_ROWS / max(base.count(), SAMPLE_ROWS))
     chosen = source.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
     often = chosen.mapInArrow(sample, "shingle long").groupBy("shingle").count().filter(F.col("count") >= COMMON_ROWS)
-    found = often.select("shingle").toArrow()["shingle"].to_numpy()  # bounded by the sample
-    common = df.sparkSession.sparkContext.broadcast(np.sort(found.astype(np.int64).view(np.uint64)))
+    found = often.orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).toArrow()["shingle"].to_numpy()
+    found = found.astype(np.int64).view(np.uint64)
+    order = np.argsort(found)
+    common = df.sparkSession.sparkContext.broadcast((found[order], len(found) - order))
 
     # Equal sets are one class, which its smallest key stands for.
     named = base.filter("n > 0 and id is not null")
