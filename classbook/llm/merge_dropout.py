@@ -2,13 +2,14 @@
 
 A merge agenda holds every pair of neighbouring symbols that forms a known
 piece; the best-scored pair merges first, the leftmost among equals. With
-dropout, each try to merge is skipped with the same probability. The skips are
-drawn along the text from the seed and the row's key and text, so a word is
-split anew wherever it stands, one seed always gives the same segmentation and
-another seed a different one. Every segmentation decodes to the same text.
-Pieces never hold a word mark after another character, so text is cut into
-words. How a word splits follows from which of its tries are skipped; each
-task remembers that, not what was drawn.
+dropout, each candidate that comes up is skipped if its keyed hash is small
+enough. The key is made of the seed, the row, the word and how often the word
+stood in the text before, so a word is split anew wherever it stands, an edit
+leaves the splits of all other words alone, one seed always gives the same
+segmentation and another seed a different one. Every segmentation decodes to
+the same text. Pieces never hold a word mark after another character, so text
+is cut into words. Each task remembers how a word splits when given candidates
+are skipped.
 """
 
 from __future__ import annotations
@@ -17,20 +18,22 @@ import re
 from collections.abc import Collection, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from math import log, log1p
-from random import Random
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classbook.llm.texts import large_text
+from classbook.llm.texts import large_text, mix
 
 MARK = "▁"  # stands for a space inside pieces
 KEPT_CHUNKS = 1_000_000
-REPEATED_CHUNK = 24  # longer ones rarely recur with the same skips
+REPEATED_CHUNK = 22  # longer ones rarely recur; up to here, 64 bits hold all candidates of a word
+TRIES = 3  # candidates a character, at most: each merge offers two new pairs
+STEP = np.uint64(0x9E3779B97F4A7C15)  # between the keys of neighbouring candidates
 LONG_CHUNK = 100
 NEVER = float("inf")
 LETTER = "[A-Za-zÀ-ÖØ-öø-ɏ]"
@@ -56,15 +59,30 @@ class DropoutCodec:
         self.bytes = [p.replace(MARK, " ").encode() for p in self.pieces]
         for byte, i in self.byte_ids.items():
             self.bytes[i] = bytes([byte])
-        self.dropout, self.seed = dropout, seed
-        self.spread = 1 / log1p(-dropout) if 0 < dropout < 1 else 0.0
-        self.draws = Random()
+        self.seed = seed
+        self.limit = np.uint64(min(int(dropout * 2**64), 2**64 - 1))
         self.chunks = re.compile(f"\\n+|{MARK}*{LETTER}+(?![^{MARK}.,;:!?\\n])|{MARK}*[^{MARK}\\n]+|{MARK}+")
-        self.known: dict[str | tuple[str, tuple[int, ...]], tuple[list[int], int]] = {}
+        self.forget()
 
-    def until_skip(self) -> float:
-        """How many tries on the next skipped one is, at least 1."""
-        return int(log(1 - self.draws.random()) * self.spread) + 1 if self.dropout > 0 else NEVER
+    def forget(self) -> None:
+        """Start with no words but the two special ones: any long chunk, and a mark that the text itself holds."""
+        self.numbers = {"": 1}
+        self.whole: list[list[int]] = [[], [self.byte_ids[b] for b in MARK.encode()]]
+        self.tries, self.hashes = [0, 0], [0, 0]
+        self.splits: dict[tuple[str, int], tuple[list[int], int]] = {}
+
+    def number(self, chunk: str) -> int:
+        """The number of a word, which is segmented without skips when it first comes up."""
+        if len(chunk) > REPEATED_CHUNK:
+            return 0
+        found = self.numbers.get(chunk)
+        if found is None:
+            found = self.numbers[chunk] = len(self.whole)
+            ids, tries = self.segment(chunk, ())
+            self.whole.append(ids)
+            self.tries.append(tries)
+            self.hashes.append(xxhash.xxh64_intdigest(chunk))
+        return found
 
     def merge_short(self, chunk: str, skips: Collection[int]) -> tuple[list[str], int]:
         """The agenda as a plain list of pair scores, which is fastest for words."""
@@ -122,51 +140,62 @@ class DropoutCodec:
             out.extend([found] if found is not None else [self.byte_ids[b] for b in part.encode()])
         return out, tries
 
-    def remembered(self, chunk: str, skips: tuple[int, ...]) -> tuple[list[int], int]:
-        entry = (chunk, skips) if skips else chunk
-        found = self.known.get(entry)
-        if found is None:
-            if len(self.known) > KEPT_CHUNKS:
-                self.known.clear()
-            found = self.known[entry] = self.segment(chunk, skips)
-        return found
+    def skipped(self, keys: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(place in ``keys``, number from 0) of each skipped one among the first ``sizes`` candidates of each key."""
+        owner = np.repeat(np.arange(len(keys)), sizes)
+        turn = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        hit = np.flatnonzero(mix(keys[owner] + turn.astype(np.uint64) * STEP) < self.limit)
+        return owner[hit], turn[hit]
 
-    def draw(self, chunk: str, skip: float) -> tuple[list[int], float]:
-        """Ids of a chunk whose first skipped try is number ``skip``, and that number for what follows it."""
-        if len(chunk) > REPEATED_CHUNK:
-            drawn = set()
-            while skip < 3 * len(chunk):  # each merge offers two new pairs at most
-                drawn.add(skip)
-                skip += self.until_skip()
-            return self.segment(chunk, drawn)[0], self.until_skip()
-        skips: tuple[int, ...] = ()
-        ids, tries = self.remembered(chunk, skips)
-        while skip <= tries:
-            skips += (skip,)
-            skip += self.until_skip()
-            ids, tries = self.remembered(chunk, skips)
-        return ids, skip - tries
+    def split(self, chunk: str, skips: int, tries: int) -> list[int]:
+        """Ids of a word of which the candidates in the bits of ``skips`` are skipped, where they come up."""
+        used = skips & ((1 << tries) - 1)
+        while True:
+            found = self.splits.get((chunk, used))
+            if found is None:
+                found = self.splits[chunk, used] = self.segment(chunk, [i + 1 for i in range(used.bit_length()) if used >> i & 1])
+            ids, tries = found
+            more = skips & ((1 << tries) - 1) & ~used
+            if not more:
+                return ids
+            used |= more
 
     def encode(self, text: str, row: int = 0) -> list[int]:
         """Ids of the whole text, with the skips of that row. The mark itself, where a text holds it, becomes its bytes."""
-        out: list[int] = []
         if not text:
-            return out
-        self.draws.seed(xxhash.xxh64_intdigest(str(row), self.seed))
-        known, skip = self.known.get, self.until_skip()
+            return []
+        if max(len(self.whole), len(self.splits)) > KEPT_CHUNKS:
+            self.forget()
+        chunks: list[str] = []
         for k, part in enumerate(text.split(MARK)):
-            if k:
-                out.extend(self.byte_ids[b] for b in MARK.encode())
             marked = part.replace(" ", MARK)
-            for chunk in self.chunks.findall(marked if k else MARK + marked):
-                found = known(chunk)
-                if found is not None and found[1] < skip:
-                    ids = found[0]
-                    skip -= found[1]
-                else:
-                    ids, skip = self.draw(chunk, skip)
-                out += ids
-        return out
+            chunks += [""] if k else []
+            chunks += self.chunks.findall(marked if k else MARK + marked)
+        known = self.numbers.get
+        numbers = [known(c) or self.number(c) for c in chunks]
+        out = [self.whole[n] for n in numbers]
+        # The key of each word: how often it stood in the text before, its own hash, the row and the seed.
+        place = np.array(numbers)
+        order = np.argsort(place, kind="stable")
+        first = np.flatnonzero(np.diff(place[order], prepend=-1))
+        before = np.empty(len(place), np.uint64)
+        before[order] = np.arange(len(place)) - np.repeat(first, np.diff(first, append=len(place)))
+        own = np.array([self.hashes[n] for n in numbers], np.uint64)
+        keys = mix(mix(own + np.uint64(xxhash.xxh64_intdigest(str(row), self.seed))) + before)
+
+        for at in np.flatnonzero(place == 0).tolist():
+            turns = self.skipped(keys[at : at + 1], np.array([TRIES * len(chunks[at])]))[1] if self.limit else ()
+            out[at] = self.segment(chunks[at], set((turns + 1).tolist()) if self.limit else ())[0]
+        if self.limit:
+            tries = np.array([self.tries[n] for n in numbers])
+            hit = np.unique(self.skipped(keys, tries)[0])
+            sizes = np.array([TRIES * (len(chunks[at]) - 1) for at in hit.tolist()], np.int64)
+            owner, turn = self.skipped(keys[hit], sizes)
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            bits = np.bitwise_or.reduceat(np.uint64(1) << turn.astype(np.uint64), starts) if len(starts) else starts
+            for at, skips in zip(hit.tolist(), bits.tolist()):
+                out[at] = self.split(chunks[at], skips, self.tries[numbers[at]])
+        return list(chain.from_iterable(out))
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes.__getitem__, ids))[1:].decode()
@@ -189,7 +218,7 @@ def encode_texts(
     """(key, n_tokens, tokens, lossless) for each whole text.
 
     One seed always gives the same tokens; a training job passes another seed
-    for each epoch to see other segmentations. Rows that differ in key or text
+    for each epoch to see other segmentations. Rows that differ in key
     are segmented independently. Without dropout the tokens are
     the model's own. ``lossless`` says that the tokens
     decode to the same text. Null texts count as empty and have no tokens;
@@ -217,7 +246,7 @@ def encode_texts(
 
     schema = f"key {kind}, n_tokens long, tokens array<int>, lossless boolean"
     source = df.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    found = source.withColumn("row", F.xxhash64("key", "text")).mapInArrow(run, schema)
+    found = source.withColumn("row", F.xxhash64("key")).mapInArrow(run, schema)
     return found.withColumnRenamed("key", key)
 
 

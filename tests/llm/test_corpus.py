@@ -202,16 +202,47 @@ def test_dropout_splits_a_word_anew_at_each_place(spark):
     assert splits["▁department"] > 0.9**tries * 2000 - 100
 
 
-def test_remembered_splits_equal_drawn_ones():
-    codec = merge_dropout.DropoutCodec(vocabulary("piece_bpe_32k.model"), 0.3, 1)
-    for row in range(200):
-        codec.draws.seed(row)
-        ids, _ = codec.draw("▁department", codec.until_skip())
-        codec.draws.seed(row)
-        skips = [codec.until_skip()]
-        while skips[-1] < 40:
-            skips.append(skips[-1] + codec.until_skip())
-        assert ids == codec.segment("▁department", skips)[0]
+def test_each_candidate_merge_is_skipped_by_its_own_hash():
+    codec = merge_dropout.DropoutCodec(vocabulary("piece_bpe_32k.model"), 0.3, 7)
+
+    def mixed(x):
+        for _ in range(2):
+            x = (x ^ x >> 32) * 0xD6E8FEB86659FD93 % 2**64
+        return x ^ x >> 32
+
+    def plain(text, row):
+        """One agenda a word, read from the start for each candidate."""
+        out, before = [], Counter()
+        for word in codec.chunks.findall("▁" + text.replace(" ", "▁")):
+            own = word if len(word) <= merge_dropout.REPEATED_CHUNK else None
+            hashed = merge_dropout.xxhash.xxh64_intdigest(word) if own else 0
+            key = mixed((mixed((hashed + merge_dropout.xxhash.xxh64_intdigest(str(row), 7)) % 2**64) + before[own]) % 2**64)
+            before[own] += 1
+            parts, passed, turn = [(c, i) for i, c in enumerate(word)], set(), 0
+            while True:
+                pairs = [(codec.order[a + b], i, a + b, j) for (a, i), (b, j) in zip(parts, parts[1:]) if a + b in codec.order]
+                pairs = [p for p in pairs if p[1:] not in passed]
+                if not pairs:
+                    break
+                _, i, pair, j = min(pairs)
+                if mixed((key + turn * 0x9E3779B97F4A7C15) % 2**64) < int(0.3 * 2**64):
+                    passed.add((i, pair, j))
+                else:
+                    parts = [(pair, i) if at == i else (c, at) for c, at in parts if at != j]
+                turn += 1
+            for part, _ in parts:
+                out += [codec.ids[part]] if part in codec.ids else [codec.byte_ids[b] for b in part.encode()]
+        return out
+
+    rng = random.Random(3)
+    words = ["department", "international", "of", "a", "naïve", "漢字", "uncharacteristically-overlong", "x" * 40, "aaaaaaa"]
+    for row in range(60):
+        text = " ".join(rng.choice(words) for _ in range(rng.randint(1, 40)))
+        assert codec.encode(text, row) == plain(text, row), text
+    # An edit at the start leaves the splits of the words behind it alone.
+    tail = "the department of international affairs " * 5
+    first, second = codec.encode("Yesterday " + tail, 1), codec.encode("Unexpectedly " + tail, 1)
+    assert first[-20:] == second[-20:]
 
 
 def test_boundaries_have_the_least_padding():
