@@ -59,3 +59,10 @@ def test_numbering_restarts_per_group(spark):
     for r in got:
         first = 1 if r["g"] == "a" else 5
         assert r["n"] == r["p"] - first + 1
+
+
+def test_a_table_ahead_leads_the_order_and_adds_its_columns(spark):
+    lines = spark.createDataFrame([("a", 2), ("a", 1), ("b", 1), ("b", 1), ("c", 1)], "f string, l long")
+    cohorts = spark.createDataFrame([("a", 9), ("b", 4)], "f string, c long")
+    got = dense_ids(lines, "id", ["f", "l"], [F.col("f"), block_of("l")], collapse_copies=True, ahead=cohorts)
+    assert sorted(tuple(r) for r in got.collect()) == [(1, "b", 1, 4), (2, "a", 1, 9), (3, "a", 2, 9), (4, "c", 1, None)]

@@ -30,6 +30,18 @@ def large_tables(spark):
         spark.conf.set(n, value)
 
 
+def test_roster_lines_move_once_with_a_large_manifest(spark, large_tables):
+    moves = [line for line in plan(RosterModel(clean_inputs(spark)).alumnos).splitlines() if "Exchange hashpartitioning(source_file" in line]
+    assert not [m for m in moves if "__bucket" not in m and "id_promocion" not in m]
+
+
+def test_a_second_attempt_goes_on_from_the_written_lines(spark):
+    work = storage.job_dir(spark, "test_attempts", os.urandom(8).hex())
+    first, second = (RosterModel(clean_inputs(spark), materialize=True, work=work) for _ in range(2))
+    assert first.roster_lines.inputFiles() == second.roster_lines.inputFiles()
+    assert second.alumnos.count() == 5
+
+
 def test_files_with_a_carried_column_are_read_once(spark, large_tables, tmp_path):
     os.mkdir(tmp_path / "source_file=a")
     (tmp_path / "source_file=a" / "lines.csv").write_text("Nombre\nAna\n")
