@@ -35,6 +35,12 @@ def test_roster_lines_move_once_with_a_large_manifest(spark, large_tables):
     assert not [m for m in moves if "__bucket" not in m and "id_promocion" not in m]
 
 
+def test_transcript_lines_move_to_their_person_only(spark, large_tables):
+    text = plan(identity.student_transcripts_of(RosterModel(clean_inputs(spark))))
+    assert text.count("Exchange hashpartitioning(person") == 1
+    assert "hashpartitioning(source_file" not in text and "hashpartitioning(id_promocion" not in text
+
+
 def test_a_second_attempt_goes_on_from_the_written_lines(spark):
     work = storage.job_dir(spark, "test_attempts", os.urandom(8).hex())
     first, second = (RosterModel(clean_inputs(spark), materialize=True, work=work) for _ in range(2))
