@@ -41,6 +41,16 @@ def test_transcript_lines_move_to_their_person_only(spark, large_tables):
     assert "hashpartitioning(source_file" not in text and "hashpartitioning(id_promocion" not in text
 
 
+def test_prediction_fits_on_examples_written_once(spark):
+    grades = [["Apto"] * 5, ["No Apto"] * 5, ["Apto"] * 4 + ["No Apto"], ["No Apto"] * 4 + ["Apto"]]
+    ds = [ds_row("grupo_1.csv", i + 2, f"Ana {i}", f"ana{i}@example.org", grades[i // 2 % 4]) for i in range(16)]
+    fs = [(*r[:-2], r[-1]) for r in ds]
+    model = RosterModel(make_inputs(spark, ds, [("grupo_3.csv", *r[1:]) for r in fs], []))
+    scored = predict.predict_last_project_of(model)
+    assert scored.count() == 16
+    assert scored.inputFiles() and all("/materialized/" in f for f in scored.inputFiles())
+
+
 def test_a_second_attempt_goes_on_from_the_written_lines(spark):
     work = storage.job_dir(spark, "test_attempts", os.urandom(8).hex())
     first, second = (RosterModel(clean_inputs(spark), materialize=True, work=work) for _ in range(2))
