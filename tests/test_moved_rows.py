@@ -51,6 +51,19 @@ def test_prediction_fits_on_examples_written_once(spark):
     assert scored.inputFiles() and all("/materialized/" in f for f in scored.inputFiles())
 
 
+def test_lines_with_one_key_need_no_rounds(spark, monkeypatch):
+    monkeypatch.setattr(graph, "spread_labels", None)
+    links = spark.createDataFrame([("x", 3), ("x", 1), ("y", 2)], "k string, id long")
+    got = graph.bipartite_components(links, "k", "id")
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 1, 2), (2, 2, 1), (3, 1, 2)]
+
+
+def test_keys_joined_by_a_line_take_the_smallest_line_of_all(spark):
+    links = spark.createDataFrame([("x", 5), ("x", 4), ("y", 5), ("y", 1), ("z", 2)], "k string, id long")
+    got = graph.bipartite_components(links, "k", "id")
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 1, 3), (2, 2, 1), (4, 1, 3), (5, 1, 3)]
+
+
 def test_a_second_attempt_goes_on_from_the_written_lines(spark):
     work = storage.job_dir(spark, "test_attempts", os.urandom(8).hex())
     first, second = (RosterModel(clean_inputs(spark), materialize=True, work=work) for _ in range(2))
