@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from classbook.sources.delimited import read_delimited, read_layouts
+from classbook.sources.delimited import LISTING_TASKS, read_delimited, read_layouts, read_lines
 
 HEADER = ["Nombre", "Email", "Nota"]
 
@@ -117,3 +117,22 @@ def test_open_quote_fails(spark):
     write(folder, "a.csv", 'Nombre;Email;Nota\n"a;b;c\nd;e;f\n')  # invented: the quote is never closed
     with pytest.raises(Exception, match="never closed"):
         read_delimited(spark, folder, HEADER).collect()
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
+    for i in range(40):
+        (tmp_path / f"source_file={i}").mkdir()
+        (tmp_path / f"source_file={i}" / "a.csv").write_text("Nombre\nAna\n")
+    context = spark.sparkContext
+    before = spark.conf.get(LISTING_TASKS)
+    context.setJobGroup("listing", "folders of text files")
+    try:
+        lines = read_lines(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    tasks = [tracker.getStageInfo(s).numTasks for s in stages]
+    assert tasks and max(tasks) <= 4 * context.defaultParallelism < 40
+    assert spark.conf.get(LISTING_TASKS) == before
+    assert lines.count() == 80
