@@ -5,9 +5,10 @@ first split into pieces that never share a token, so counts add up over
 pieces. Inside a piece, the encoding of a prefix is the encoding of a shorter
 prefix plus one last token, and that last token is the only one that can
 follow the shorter prefix's last token unmerged. A dynamic programme over the
-prefixes of a piece therefore finds the count at every prefix in one pass, and
-questions about truncation and budgets read those counts instead of encoding
-the cut text again. Pieces repeat across texts and are counted once per task.
+prefixes of a piece therefore finds the count at every prefix in one pass over
+its bytes, with an automaton that knows which tokens end at each of them.
+Questions about truncation and budgets read those counts instead of encoding
+the cut text again. Words repeat across texts and are counted once per task.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 # The same split in the faster standard engine, for the characters on which both agree.
 PLAIN_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?[0-9]+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
 NOT_PLAIN = r"[^\t\n\r -~¡-±´-¸º»¿-ɏ‐-‧]"
+# A space inside white space, which is split as a whole. Any other space begins a piece.
+INNER_SPACE = r" (?<=\s )(?!\S)"
 KEPT_PIECES = 1_000_000
 NO_MERGE = (1 << 60, -1)
 
@@ -40,6 +43,34 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class WordCounter(dict):
+    """Text between two spaces -> number of tokens with the space before it, filled on demand."""
+
+    def __init__(self, pieces: PrefixCounter):
+        super().__init__()
+        self.pieces = pieces
+
+    def __missing__(self, word: str) -> int:
+        if len(self) > KEPT_PIECES:
+            self.clear()
+        n = self[word] = self.pieces.count_pieces(" " + word)
+        return n
+
+
+class TokenEnds(dict):
+    """The tokens that end at a place in a piece, longest first; next byte -> the state after it."""
+
+    def __init__(self, counter: PrefixCounter, read: bytes):
+        super().__init__()
+        self.counter, self.read = counter, read
+        ends = [(len(read) - i, counter.ids.get(read[i:])) for i in range(len(read))]
+        self.tokens = [(size, token) for size, token in ends if token is not None]
+
+    def __missing__(self, byte: int) -> TokenEnds:
+        found = self[byte] = self.counter.state(self.read + bytes([byte]))
+        return found
+
+
 class PrefixCounter(dict):
     """Piece -> number of tokens, filled on demand by the prefix programme."""
 
@@ -54,7 +85,9 @@ class PrefixCounter(dict):
 
         self.ids = {plain(t): i for t, i in spec["model"]["vocab"].items() if all(c in letters for c in t)}
         self.tokens = {i: t for t, i in self.ids.items()}
-        self.longest = max(map(len, self.ids))
+        self.begun = {t[:n] for t in self.ids for n in range(len(t) + 1)}
+        self.states: dict[bytes, TokenEnds] = {}
+        self.start = self.state(b"")
         self.merges: dict[tuple[int, int], tuple[int, int]] = {}
         for rank, pair in enumerate(spec["model"]["merges"]):
             a, b = map(plain, pair.split(" ") if isinstance(pair, str) else pair)
@@ -63,19 +96,28 @@ class PrefixCounter(dict):
         special = [t["content"] for t in spec.get("added_tokens", [])]
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.pieces, self.plain, self.odd = regex.compile(PIECES), re.compile(PLAIN_PIECES), re.compile(NOT_PLAIN)
+        self.inner_space, self.words = re.compile(INNER_SPACE), WordCounter(self)
+
+    def state(self, read: bytes) -> TokenEnds:
+        """The state after some bytes, of which only the longest end that begins a token matters."""
+        while read not in self.begun:
+            read = read[1:]
+        if read not in self.states:
+            self.states[read] = TokenEnds(self, read)
+        return self.states[read]
 
     def merged(self, out: list[int]) -> list[int]:
         """The encoding of adjacent symbols, by merging the best pair again and again."""
-        merges = self.merges
-        while len(out) > 1:
-            best = NO_MERGE
-            for i in range(len(out) - 1):
-                found = merges.get((out[i], out[i + 1]), NO_MERGE)
-                if found < best:
-                    best, at = found, i
-            if best is NO_MERGE:
-                break
+        merge = self.merges.get
+        agenda = [merge(pair, NO_MERGE) for pair in zip(out, out[1:])]
+        while agenda and (best := min(agenda)) is not NO_MERGE:
+            at = agenda.index(best)
             out[at : at + 2] = [best[1]]
+            del agenda[at]
+            if at:
+                agenda[at - 1] = merge((out[at - 1], out[at]), NO_MERGE)
+            if at < len(agenda):
+                agenda[at] = merge((out[at], out[at + 1]), NO_MERGE)
         return out
 
     def stays(self, last: int, token: int) -> bool:
@@ -91,16 +133,16 @@ class PrefixCounter(dict):
     def prefixes(self, piece: bytes) -> list[int]:
         """Token counts of ``piece[:0]``, ``piece[:1]``, ... ``piece``."""
         counts, last = [0], [-1]
-        token_of, follows, longest = self.ids.get, self.follows.get, self.longest
-        for end in range(1, len(piece) + 1):
-            for start in range(end - longest if end > longest else 0, end):
-                token = token_of(piece[start:end])
-                if token is not None:
-                    known = follows((last[start], token))
-                    if known or known is None and self.stays(last[start], token):
-                        counts.append(counts[start] + 1)
-                        last.append(token)
-                        break
+        follows, state = self.follows.get, self.start
+        for end, byte in enumerate(piece, 1):
+            state = state[byte]
+            for size, token in state.tokens:
+                before = last[end - size]
+                known = follows((before, token))
+                if known or known is None and self.stays(before, token):
+                    counts.append(counts[end - size] + 1)
+                    last.append(token)
+                    break
         return counts
 
     def __missing__(self, piece: str) -> int:
@@ -112,10 +154,20 @@ class PrefixCounter(dict):
     def split(self, text: str) -> list[str]:
         return (self.pieces if self.odd.search(text) else self.plain).findall(text)
 
+    def count_pieces(self, text: str) -> int:
+        return sum(map(self.__getitem__, self.split(text)))
+
+    def count_words(self, text: str) -> int:
+        """Tokens of a text without special strings, cut at spaces where that cuts no piece."""
+        if self.inner_space.search(text):
+            return self.count_pieces(text)
+        first, space, others = text.partition(" ")
+        return self.count_pieces(first) + (sum(map(self.words.__getitem__, others.split(" "))) if space else 0)
+
     def count(self, text: str) -> int:
         """Tokens of the whole text; a special string in it is one token."""
         parts = self.special.split(text) if "<" in text else [text]
-        return len(parts) - 1 + sum(sum(map(self.__getitem__, self.split(p))) for p in parts)
+        return len(parts) - 1 + sum(map(self.count_words, parts))
 
     def truncation(self, text: str, budget: int) -> int:
         """Characters of the longest prefix before which no prefix exceeds ``budget`` tokens."""

@@ -159,6 +159,17 @@ def test_fingerprints_estimate_similarity(docs, no_docs):
     assert minhash.fingerprints(no_docs, {"text": "mark"}).count() == 0
 
 
+def test_known_words_are_counted_without_splitting_them_again():
+    counter = token_counts.PrefixCounter(vocabulary("byte_bpe_50k.json"))
+    library = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    texts = ["", " ", "   a", "a  b", "a\n b", "a \n b", "a\n \nb", "a\n ", "a ", "it's 's\t x", "a \x1c b", "é  ü \n\n  z"]
+    assert [counter.count(t) for t in texts] == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
+    split, read = counter.split, []
+    counter.split = lambda text: read.append(text) or split(text)
+    counter.count("Some words, and " + "some words, and " * 1000)
+    assert sum(map(len, read)) < 100
+
+
 def test_token_counts_and_cuts_equal_the_library(docs, no_docs):
     path = vocabulary("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
