@@ -8,8 +8,9 @@ stood in the text before, so a word is split anew wherever it stands, an edit
 leaves the splits of all other words alone, one seed always gives the same
 segmentation and another seed a different one. Every segmentation decodes to
 the same text. Pieces never hold a word mark after another character, so text
-is cut into words. Each task remembers how a word splits when given candidates
-are skipped.
+is cut into words. Each task remembers how a word splits when no candidate is
+skipped; the agendas of all other words run side by side, one candidate of each
+a turn.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ import re
 from collections.abc import Collection, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +27,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classbook.llm.texts import large_text, mix
+from classbook.llm.texts import large_text, mix, slices
 
 MARK = "▁"  # stands for a space inside pieces
 KEPT_CHUNKS = 1_000_000
-REPEATED_CHUNK = 22  # longer ones rarely recur; up to here, 64 bits hold all candidates of a word
+SLICE_BYTES = 1 << 21
+REPEATED_CHUNK = 22  # longer ones rarely recur
+PLACE_BITS = 5  # enough for the place of a pair in such a word
+SIDE_BY_SIDE = 4096  # words whose agendas then stay in the processor's cache
+NO_PAIR = np.int32(2**31 - 1)
 TRIES = 3  # candidates a character, at most: each merge offers two new pairs
 STEP = np.uint64(0x9E3779B97F4A7C15)  # between the keys of neighbouring candidates
 LONG_CHUNK = 100
@@ -39,6 +43,11 @@ NEVER = float("inf")
 LETTER = "[A-Za-zÀ-ÖØ-öø-ɏ]"
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges of the given starts and sizes, one range after another."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 class DropoutCodec:
     """Encoder and decoder for one merge-type model file."""
 
@@ -62,27 +71,102 @@ class DropoutCodec:
         self.seed = seed
         self.limit = np.uint64(min(int(dropout * 2**64), 2**64 - 1))
         self.chunks = re.compile(f"\\n+|{MARK}*{LETTER}+(?![^{MARK}.,;:!?\\n])|{MARK}*[^{MARK}\\n]+|{MARK}+")
+        self.letters = {p for p in self.ids if len(p) == 1}
+        self.letter_parts = np.zeros(max(map(ord, self.letters), default=0) + 1, np.int32)
+        for letter in self.letters:
+            self.letter_parts[ord(letter)] = self.ids[letter] + 1
+        # All pairs of pieces that form a piece, sorted, with their rank in the agenda and the part that they become.
+        names = list(self.ids)
+        ranks = np.unique([self.order[p] for p in names], return_inverse=True)[1].tolist()
+        pairs = sorted(
+            ((self.ids[p[:i]] + 1) * (len(self.pieces) + 1) + self.ids[p[i:]] + 1, rank << PLACE_BITS, self.ids[p] + 1)
+            for p, rank in zip(names, ranks) for i in range(1, len(p)) if p[:i] in self.ids and p[i:] in self.ids
+        )
+        self.pairs, self.pair_ranks, self.pair_parts = np.array([*pairs, (2**63 - 1, NO_PAIR, 0)], np.int64).T.copy()
         self.forget()
 
     def forget(self) -> None:
         """Start with no words but the two special ones: any long chunk, and a mark that the text itself holds."""
         self.numbers = {"": 1}
-        self.whole: list[list[int]] = [[], [self.byte_ids[b] for b in MARK.encode()]]
-        self.tries, self.hashes = [0, 0], [0, 0]
-        self.splits: dict[tuple[str, int], tuple[list[int], int]] = {}
-
-    def number(self, chunk: str) -> int:
-        """The number of a word, which is segmented without skips when it first comes up."""
-        if len(chunk) > REPEATED_CHUNK:
-            return 0
-        found = self.numbers.get(chunk)
-        if found is None:
-            found = self.numbers[chunk] = len(self.whole)
-            ids, tries = self.segment(chunk, ())
-            self.whole.append(ids)
-            self.tries.append(tries)
-            self.hashes.append(xxhash.xxh64_intdigest(chunk))
-        return found
+        mark = [self.byte_ids[b] for b in MARK.encode()]
+        self.whole = np.array(mark, np.int32)  # the ids of all words, one after another
+        self.starts, self.sizes, self.tries = np.zeros(2, np.int64), np.array([0, len(mark)]), np.zeros(2, np.int64)
+        self.hashes, self.plain = np.zeros(2, np.uint64), np.zeros(2, bool)
+
+    def learn(self, chunks: list[str]) -> None:
+        """Number new words and segment them without skips."""
+        plain = np.array([self.letters.issuperset(c) for c in chunks], bool)
+        ids, sizes, tries = self.merge_together([c for c, p in zip(chunks, plain) if p], None)
+        odd = [self.segment(c, ()) for c, p in zip(chunks, plain) if not p]
+        for own, kind in (([c for c, p in zip(chunks, plain) if p], True), ([c for c, p in zip(chunks, plain) if not p], False)):
+            self.numbers.update(zip(own, range(len(self.numbers) + 1, len(self.numbers) + 1 + len(own))))
+            self.hashes = np.append(self.hashes, np.array([xxhash.xxh64_intdigest(c) for c in own], np.uint64))
+            self.plain = np.append(self.plain, np.full(len(own), kind))
+        sizes = np.append(sizes, np.array([len(i) for i, _ in odd], np.int64))
+        self.starts = np.append(self.starts, len(self.whole) + np.cumsum(sizes) - sizes)
+        self.sizes = np.append(self.sizes, sizes)
+        self.tries = np.append(self.tries, np.append(tries, np.array([t for _, t in odd], np.int64)))
+        self.whole = np.concatenate([self.whole, ids, *[np.array(i, np.int32) for i, _ in odd]])
+
+    def merge_together(self, chunks: list[str], keys: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(ids of all words, number of ids of each, number of tries) for words made of known letters.
+
+        With ``keys``, each candidate is skipped by the hash of its word's key and its turn.
+        """
+        order = np.argsort([len(c) for c in chunks], kind="stable")  # like lengths finish together
+        found, sizes, tries = [], np.zeros(len(chunks), np.int64), np.zeros(len(chunks), np.int64)
+        for start in range(0, len(chunks), SIDE_BY_SIDE):
+            rows = order[start : start + SIDE_BY_SIDE]
+            parts, tries[rows] = self._merge_block([chunks[i] for i in rows.tolist()], None if keys is None else keys[rows])
+            sizes[rows] = np.count_nonzero(parts, axis=1)
+            found.append(parts[parts > 0] - 1)
+        ids = np.concatenate([*found, np.zeros(0, np.int32)])
+        held = sizes[order]
+        starts = np.empty(len(chunks), np.int64)
+        starts[order] = np.cumsum(held) - held
+        return ids[ranges(starts, sizes)], sizes, tries
+
+    def _merge_block(self, chunks: list[str], keys: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """(parts of each word, 0 between them; number of tries).
+
+        Row ``i`` of the arrays is the ``i``-th letter of all words; the last row stands for what is outside of them.
+        """
+        n, width = len(chunks), max(map(len, chunks))
+        letters = np.array(chunks, f"U{width}").view(np.uint32).reshape(n, width)
+        parts = np.zeros((width + 1, n), np.int32)
+        parts[:width] = self.letter_parts[letters].T
+        after = np.repeat(np.minimum(np.arange(1, width + 2), width)[:, None], n, axis=1)
+        before = np.repeat(np.append(width, np.arange(width))[:, None], n, axis=1)
+        agenda, joined = np.full((width + 1, n), NO_PAIR), np.zeros((width + 1, n), np.int32)
+
+        def offer(place: np.ndarray, word: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+            pair = left.astype(np.int64) * (len(self.pieces) + 1) + right
+            at = np.searchsorted(self.pairs, pair)
+            known = self.pairs[at] == pair
+            agenda[place, word] = np.where(known, self.pair_ranks[at] + place, NO_PAIR)
+            joined[place, word] = self.pair_parts[at]
+
+        place, word = np.nonzero(parts[1:])
+        offer(place, word, parts[place, word], parts[place + 1, word])
+        tries, turn = np.zeros(n, np.int64), 0
+        while True:
+            best = agenda.min(axis=0)
+            word = np.flatnonzero(best != NO_PAIR)
+            if not len(word):
+                return parts[:width].T, tries
+            place = best[word] & ((1 << PLACE_BITS) - 1)
+            tries[word] += 1
+            if keys is not None:
+                skip = self.skips(keys[word], turn)
+                agenda[place[skip], word[skip]] = NO_PAIR
+                place, word = place[~skip], word[~skip]
+            turn += 1
+            own, gone = joined[place, word], after[place, word]
+            following, leading = after[gone, word], before[place, word]
+            parts[place, word], parts[gone, word], agenda[gone, word] = own, 0, NO_PAIR
+            after[place, word], before[following, word] = following, place
+            offer(place, word, own, parts[following, word])
+            offer(leading, word, parts[leading, word], own)
 
     def merge_short(self, chunk: str, skips: Collection[int]) -> tuple[list[str], int]:
         """The agenda as a plain list of pair scores, which is fastest for words."""
@@ -140,62 +224,64 @@ class DropoutCodec:
             out.extend([found] if found is not None else [self.byte_ids[b] for b in part.encode()])
         return out, tries
 
-    def skipped(self, keys: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(place in ``keys``, number from 0) of each skipped one among the first ``sizes`` candidates of each key."""
-        owner = np.repeat(np.arange(len(keys)), sizes)
-        turn = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        hit = np.flatnonzero(mix(keys[owner] + turn.astype(np.uint64) * STEP) < self.limit)
-        return owner[hit], turn[hit]
+    def skips(self, keys: np.ndarray, turn: int | np.ndarray) -> np.ndarray:
+        """Whether the candidate of that turn, from 0, is skipped for each key."""
+        return mix(keys + np.asarray(turn).astype(np.uint64) * STEP) < self.limit
 
-    def split(self, chunk: str, skips: int, tries: int) -> list[int]:
-        """Ids of a word of which the candidates in the bits of ``skips`` are skipped, where they come up."""
-        used = skips & ((1 << tries) - 1)
-        while True:
-            found = self.splits.get((chunk, used))
-            if found is None:
-                found = self.splits[chunk, used] = self.segment(chunk, [i + 1 for i in range(used.bit_length()) if used >> i & 1])
-            ids, tries = found
-            more = skips & ((1 << tries) - 1) & ~used
-            if not more:
-                return ids
-            used |= more
-
-    def encode(self, text: str, row: int = 0) -> list[int]:
-        """Ids of the whole text, with the skips of that row. The mark itself, where a text holds it, becomes its bytes."""
-        if not text:
-            return []
-        if max(len(self.whole), len(self.splits)) > KEPT_CHUNKS:
-            self.forget()
+    def cut(self, text: str) -> list[str]:
+        """The words of a text. The mark itself, where a text holds it, is an empty one."""
         chunks: list[str] = []
-        for k, part in enumerate(text.split(MARK)):
+        for k, part in enumerate(text.split(MARK) if text else ()):
             marked = part.replace(" ", MARK)
             chunks += [""] if k else []
             chunks += self.chunks.findall(marked if k else MARK + marked)
+        return chunks
+
+    def encode_all(self, texts: list[str], rows: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all texts, one after another; where each text starts, and the end), with the skips of their rows."""
+        if len(self.starts) > KEPT_CHUNKS:
+            self.forget()
+        cut = [self.cut(t) for t in texts]
+        chunks = [c for own in cut for c in own]
+        self.learn([c for c in dict.fromkeys(chunks) if c not in self.numbers and len(c) <= REPEATED_CHUNK])
         known = self.numbers.get
-        numbers = [known(c) or self.number(c) for c in chunks]
-        out = [self.whole[n] for n in numbers]
+        number = np.array([known(c, 0) for c in chunks], np.int64)
+        first = np.cumsum([0, *map(len, cut)])
+        text = np.repeat(np.arange(len(texts)), np.diff(first))
         # The key of each word: how often it stood in the text before, its own hash, the row and the seed.
-        place = np.array(numbers)
+        place = text * len(self.starts) + number
         order = np.argsort(place, kind="stable")
-        first = np.flatnonzero(np.diff(place[order], prepend=-1))
+        new = np.flatnonzero(np.diff(place[order], prepend=-1))
         before = np.empty(len(place), np.uint64)
-        before[order] = np.arange(len(place)) - np.repeat(first, np.diff(first, append=len(place)))
-        own = np.array([self.hashes[n] for n in numbers], np.uint64)
-        keys = mix(mix(own + np.uint64(xxhash.xxh64_intdigest(str(row), self.seed))) + before)
-
-        for at in np.flatnonzero(place == 0).tolist():
-            turns = self.skipped(keys[at : at + 1], np.array([TRIES * len(chunks[at])]))[1] if self.limit else ()
-            out[at] = self.segment(chunks[at], set((turns + 1).tolist()) if self.limit else ())[0]
-        if self.limit:
-            tries = np.array([self.tries[n] for n in numbers])
-            hit = np.unique(self.skipped(keys, tries)[0])
-            sizes = np.array([TRIES * (len(chunks[at]) - 1) for at in hit.tolist()], np.int64)
-            owner, turn = self.skipped(keys[hit], sizes)
-            starts = np.flatnonzero(np.diff(owner, prepend=-1))
-            bits = np.bitwise_or.reduceat(np.uint64(1) << turn.astype(np.uint64), starts) if len(starts) else starts
-            for at, skips in zip(hit.tolist(), bits.tolist()):
-                out[at] = self.split(chunks[at], skips, self.tries[numbers[at]])
-        return list(chain.from_iterable(out))
+        before[order] = np.arange(len(place)) - np.repeat(new, np.diff(new, append=len(place)))
+        row_keys = np.array([xxhash.xxh64_intdigest(str(row), self.seed) for row in rows], np.uint64)
+        keys = mix(mix(self.hashes[number] + row_keys[text]) + before)
+
+        # Words keep their whole segmentation unless one of its candidates is skipped.
+        changed = number == 0
+        open_words, turn = np.flatnonzero(self.tries[number] > 0), 0
+        while self.limit and len(open_words):
+            skip = self.skips(keys[open_words], turn)
+            changed[open_words[skip]] = True
+            turn += 1
+            open_words = open_words[~skip]
+            open_words = open_words[self.tries[number[open_words]] > turn]
+        starts, sizes = self.starts[number], self.sizes[number]
+        together = np.flatnonzero(changed & self.plain[number])
+        ids, sizes[together], _ = self.merge_together([chunks[i] for i in together.tolist()], keys[together])
+        starts[together] = len(self.whole) + np.cumsum(sizes[together]) - sizes[together]
+        source, end = [self.whole, ids], len(self.whole) + len(ids)
+        for at in np.flatnonzero(changed & ~self.plain[number]).tolist():
+            turns = np.flatnonzero(self.skips(keys[at], np.arange(TRIES * len(chunks[at])))) + 1
+            own = self.segment(chunks[at], set(turns.tolist()))[0]
+            starts[at], sizes[at] = end, len(own)
+            source.append(np.array(own, np.int32))
+            end += len(own)
+        return np.concatenate(source)[ranges(starts, sizes)], np.append(0, np.cumsum(sizes))[first]
+
+    def encode(self, text: str, row: int = 0) -> list[int]:
+        """Ids of the whole text, with the skips of that row."""
+        return self.encode_all([text], [row])[0].tolist()
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes.__getitem__, ids))[1:].decode()
@@ -229,18 +315,13 @@ def encode_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(model, dropout, seed)
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            for part in slices(batch, "text", SLICE_BYTES):
                 strings = large_text(part.column(1)).to_pylist()
-                tokens = [own.encode(s, row) for s, row in zip(strings, part.column(2).to_pylist())]
-                same = [own.decode(t) == s for t, s in zip(tokens, strings)]
+                ids, starts = own.encode_all(strings, part.column(2).to_pylist())
+                tokens = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32()))
+                same = [own.decode(ids[a:b].tolist()) == s for a, b, s in zip(starts, starts[1:], strings)]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column(0),
-                        pa.array(map(len, tokens), pa.int64()),
-                        pa.array(tokens, pa.list_(pa.int32())),
-                        pa.array(same, pa.bool_()),
-                    ],
+                    [part.column(0), pa.array(np.diff(starts), pa.int64()), tokens, pa.array(same, pa.bool_())],
                     names=["key", "n_tokens", "tokens", "lossless"],
                 )
 

@@ -213,6 +213,16 @@ def test_dropout_splits_a_word_anew_at_each_place(spark):
     assert splits["▁department"] > 0.9**tries * 2000 - 100
 
 
+def test_new_words_are_segmented_together():
+    codec = merge_dropout.DropoutCodec(vocabulary("piece_bpe_32k.model"), 0.3, 7)
+    segment, single = codec.segment, []
+    codec.segment = lambda word, skips: single.append(word) or segment(word, skips)
+    ids, starts = codec.encode_all(["the department of international departments " * 20, "", "of 漢字"], [1, 2, 3])
+    assert codec.decode(ids[: starts[1]].tolist()) == "the department of international departments " * 20
+    assert starts[1] == starts[2] and codec.decode(ids[starts[2] :].tolist()) == "of 漢字"
+    assert set(single) <= {"▁漢字"}
+
+
 def test_each_candidate_merge_is_skipped_by_its_own_hash():
     codec = merge_dropout.DropoutCodec(vocabulary("piece_bpe_32k.model"), 0.3, 7)
 
