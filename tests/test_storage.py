@@ -31,3 +31,9 @@ def test_input_digest_follows_the_files(spark):
 
 def test_shared_folder_comes_from_the_session(spark):
     assert storage.job_dir(spark, "x").startswith(storage.shared_dir(spark))
+
+
+def test_ids_in_sequence_take_little_room(spark, tmp_path):
+    storage.write_table(spark.range(1_000_000, numPartitions=1).withColumnRenamed("id", "id_alumno"), f"{tmp_path}/ids")
+    assert sum(f.stat().st_size for f in (tmp_path / "ids").glob("*.parquet")) < 100_000
+    assert spark.read.parquet(f"{tmp_path}/ids").distinct().count() == 1_000_000
