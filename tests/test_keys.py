@@ -66,3 +66,10 @@ def test_a_table_ahead_leads_the_order_and_adds_its_columns(spark):
     cohorts = spark.createDataFrame([("a", 9), ("b", 4)], "f string, c long")
     got = dense_ids(lines, "id", ["f", "l"], [F.col("f"), block_of("l")], collapse_copies=True, ahead=cohorts)
     assert sorted(tuple(r) for r in got.collect()) == [(1, "b", 1, 4), (2, "a", 1, 9), (3, "a", 2, 9), (4, "c", 1, None)]
+
+
+def test_no_task_sums_all_of_many_buckets(spark):
+    rows = spark.range(0, 3000, 3).select(F.col("id").alias("line"))
+    buckets = [block_of("line", 100), F.col("line")]
+    ids = dense_ids(rows, "n", order_by=["line"], bucket_by=buckets, many_buckets=True)
+    assert {r["line"]: r["n"] for r in ids.collect()} == {3 * i: i + 1 for i in range(1000)}
