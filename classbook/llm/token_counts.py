@@ -8,7 +8,8 @@ follow the shorter prefix's last token unmerged. A dynamic programme over the
 prefixes of a piece therefore finds the count at every prefix in one pass over
 its bytes, with an automaton that knows which tokens end at each of them.
 Questions about truncation and budgets read those counts instead of encoding
-the cut text again. Words repeat across texts and are counted once per task.
+the cut text again. Words repeat across texts and are counted once per task,
+and the new ones of many texts are merged side by side.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -34,6 +36,8 @@ NOT_PLAIN = r"[^\t\n\r -~¡-±´-¸º»¿-ɏ‐-‧]"
 INNER_SPACE = r" (?<=\s )(?!\S)"
 KEPT_PIECES = 1_000_000
 NO_MERGE = (1 << 60, -1)
+TEXTS = 1024  # whose new words are merged side by side
+SHORT_PIECE = 64  # bytes; longer pieces need too many rounds
 
 
 def byte_letters() -> dict[str, int]:
@@ -93,6 +97,9 @@ class PrefixCounter(dict):
             a, b = map(plain, pair.split(" ") if isinstance(pair, str) else pair)
             self.merges[self.ids[a], self.ids[b]] = (rank, self.ids[a + b])
         self.follows: dict[tuple[int, int], bool] = {}
+        pairs = sorted((a << 32 | b, *merged) for (a, b), merged in self.merges.items())
+        self.pairs, self.ranks, self.results = np.array(pairs, np.int64).reshape(-1, 3).T.copy()
+        self.letters = np.array([self.ids.get(bytes([b]), -1) for b in range(256)], np.int64)
         special = [t["content"] for t in spec.get("added_tokens", [])]
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.pieces, self.plain, self.odd = regex.compile(PIECES), re.compile(PLAIN_PIECES), re.compile(NOT_PLAIN)
@@ -151,6 +158,53 @@ class PrefixCounter(dict):
         n = self[piece] = self.prefixes(piece.encode())[-1]
         return n
 
+    def ranked(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(rank, merged token) of each pair of tokens; pairs that do not merge come last."""
+        pair = a << 32 | b
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        found = self.pairs[at] == pair
+        return np.where(found, self.ranks[at], NO_MERGE[0]), self.results[at]
+
+    def merged_sizes(self, pieces: list[bytes]) -> np.ndarray:
+        """Number of tokens of each piece, none empty. A round merges the best pair of every piece."""
+        size = np.array([len(p) for p in pieces], np.int64)
+        tokens, piece = self.letters[np.frombuffer(b"".join(pieces), np.uint8)], np.repeat(np.arange(len(pieces)), size)
+        rank, result = self.ranked(tokens, np.append(tokens[1:], 0))
+        rank[np.append(piece[1:] != piece[:-1], True)] = NO_MERGE[0]
+        while len(tokens):
+            starts = np.flatnonzero(np.diff(piece, prepend=-1))
+            held = np.diff(starts, append=len(piece))
+            best = np.repeat(np.minimum.reduceat(rank, starts), held)
+            hits = np.flatnonzero((rank == best) & (best < NO_MERGE[0]))
+            hits = hits[np.diff(piece[hits], prepend=-1) != 0]
+            size[piece[hits]] -= 1
+            tokens[hits] = result[hits]
+            # The second token of a merged pair goes, as do pieces without a pair to merge.
+            keep = best < NO_MERGE[0]
+            keep[hits + 1] = False
+            hits = (np.cumsum(keep) - 1)[hits]
+            tokens, piece, rank, result = tokens[keep], piece[keep], rank[keep], result[keep]
+            changed = np.concatenate([hits, hits[hits > 0] - 1])
+            after = np.minimum(changed + 1, len(tokens) - 1)
+            rank[changed], result[changed] = self.ranked(tokens[changed], tokens[after])
+            rank[changed[(piece[after] != piece[changed]) | (after == changed)]] = NO_MERGE[0]
+        return size
+
+    def learn(self, texts: list[str]) -> None:
+        """Count the words of some texts that are new, all their pieces side by side."""
+        for known in (self, self.words):
+            if len(known) > KEPT_PIECES:
+                known.clear()
+        found = set()
+        for text in texts:
+            found.update(text.split(" "))
+        split = {word: self.split(" " + word) for word in found if word not in self.words}
+        new = {piece: piece.encode() for pieces in split.values() for piece in pieces if piece not in self}
+        new = {piece: data for piece, data in new.items() if len(data) <= SHORT_PIECE}
+        if new:
+            self.update(zip(new, self.merged_sizes(list(new.values())).tolist()))
+        self.words.update((word, sum(map(self.__getitem__, pieces))) for word, pieces in split.items())
+
     def split(self, text: str) -> list[str]:
         return (self.pieces if self.odd.search(text) else self.plain).findall(text)
 
@@ -212,10 +266,14 @@ def count_tokens(
         for batch in batches:
             texts = large_text(batch.column(1))
             strings = texts.to_pylist()
+            found = []
+            for at in range(0, len(strings), TEXTS):
+                counts.learn(strings[at : at + TEXTS])
+                found += map(counts.count, strings[at : at + TEXTS])
             out = [
                 batch.column(0),
                 pa.array([len(s.encode()) for s in strings], pa.int64()),
-                pa.array(map(counts.count, strings), pa.int64()),
+                pa.array(found, pa.int64()),
             ]
             names = ["key", "n_bytes", "n_tokens"]
             if budget is not None:

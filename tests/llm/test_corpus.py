@@ -447,3 +447,13 @@ def test_large_group_of_near_copies_matches_brute_force(spark):
     assert 1 < len(set(want.values())) < 700
     got = ngram_join.jaccard_groups(df, k=3, percent=90).collect()
     assert {r["doc_id"]: r["component_id"] for r in got} == want
+
+
+def test_new_words_of_many_texts_are_merged_side_by_side():
+    counter = token_counts.PrefixCounter(vocabulary("byte_bpe_50k.json"))
+    # Words are made up for the test.
+    texts = ["aaaaaaa éèaé thationing", "x" * 100 + " ----==== thationing", "", "zwei  Leerzeichen\n und\tTab"]
+    counter.learn(texts)
+    assert {" thationing", " éèaé", " aaaaaaa"} <= set(counter)
+    assert all(n == counter.prefixes(piece.encode())[-1] for piece, n in counter.items())
+    assert {"thationing", "----===="} <= set(counter.words)
