@@ -73,3 +73,14 @@ def test_no_task_sums_all_of_many_buckets(spark):
     buckets = [block_of("line", 100), F.col("line")]
     ids = dense_ids(rows, "n", order_by=["line"], bucket_by=buckets, many_buckets=True)
     assert {r["line"]: r["n"] for r in ids.collect()} == {3 * i: i + 1 for i in range(1000)}
+
+
+def test_copies_and_null_keys_are_counted_once_for_the_bucket_sizes(spark):
+    # Files and lines are made up for the test.
+    rows = [("a", 1), ("a", 1), ("a", 70), ("a", None), ("a", None), ("b", 2), ("b", 2), ("c", 5)]
+    df = spark.createDataFrame(rows, "file string, line long").repartition(4)
+    numbered = dense_ids(df, "id", ["file", "line"], [F.col("file")], collapse_copies=True)
+    assert sorted((r["id"], r["file"], r["line"]) for r in numbered.collect()) == [
+        (1, "a", 1), (2, "a", 70), (3, "a", None), (4, "b", 2), (5, "c", 5)
+    ]
+    assert numbered._jdf.queryExecution().optimizedPlan().toString().count("dense_rank") == 1
